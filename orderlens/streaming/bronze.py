@@ -53,7 +53,7 @@ def append_new_lines(spark: SparkSession, batch: DataFrame, location: str) -> No
     """
     incoming = batch.dropDuplicates(LINE_VERSION_KEY).withColumn(PARTITION, F.date_format("ingested_at", "yyyy-MM"))
     if _path_exists(spark, location):
-        dates = [r[PARTITION] for r in incoming.select(PARTITION).distinct().collect()]  # days in one batch
+        dates = [r[PARTITION] for r in incoming.select(PARTITION).distinct().collect()]  # months in one batch
         landed = spark.read.parquet(location).where(F.col(PARTITION).isin(dates)).select(*LINE_VERSION_KEY, PARTITION)
         incoming = incoming.join(landed, [*LINE_VERSION_KEY, PARTITION], "left_anti")
     incoming.write.mode("append").partitionBy(PARTITION).parquet(location)
