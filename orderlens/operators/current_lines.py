@@ -28,25 +28,36 @@ def _bucket(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def merge_latest(
-    spark: SparkSession, table: str, batch: DataFrame, key: str = "line_id", version: str = "ingested_at",
+    spark: SparkSession, location: str, batch: DataFrame, key: str = "line_id", version: str = "ingested_at",
     buckets: int = BUCKETS,
 ) -> None:
-    """Upsert ``batch`` into ``table`` keeping the latest version of each key."""
+    """Upsert ``batch`` into the current-lines table at ``location``, keeping the latest version of each key."""
     cols = batch.columns
     incoming = latest_versions(batch, key, version).withColumn("_bucket", _bucket(key, buckets))
-    if not spark.catalog.tableExists(table):
-        incoming.write.mode("overwrite").format("parquet").partitionBy("_bucket").saveAsTable(table)
+    if not _exists(spark, location):
+        incoming.write.mode("overwrite").partitionBy("_bucket").parquet(location)
         return
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]  # at most `buckets` values
     if not touched:
         return
-    current = spark.table(table).where(F.col("_bucket").isin(touched)).select(*cols, "_bucket")
+    current = spark.read.parquet(location).where(F.col("_bucket").isin(touched)).select(*cols, "_bucket")
     merged = latest_versions(current.unionByName(incoming), key, version)
-    # Cut lineage from the table before overwriting the partitions it was read from.
+    # Cut lineage from the files before overwriting the partitions they were read from.
     merged = reliable_checkpoint(merged.select(*cols, _bucket(key, buckets).alias("_bucket")))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_bucket")
+        .parquet(location)
+    )
 
 
-def read_current(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    return spark.table(table).select(*columns)
+def read_current(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(location).select(*columns)

@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators.current_lines import merge_latest, read_current
 from orderlens.session import prepare, source_tag, stream_state_dir
 from orderlens.sources.order_lines import ORDER_LINE_COLUMNS
+from orderlens.sources.tables import table_location
 from orderlens.streaming.bronze import read_landed_stream
 
 
-def current_table_name(source: str) -> str:
-    return f"stream_current_order_lines_{source_tag(source)}"
+def current_location(spark: SparkSession, source: str) -> str:
+    return table_location(spark, f"stream_current_order_lines_{source_tag(source)}")
 
 
 def upsert_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> str:
-    """Merge every available batch into the current-lines table; return the table name."""
+    """Merge every available batch into the current-lines table; return its location."""
     prepare(spark)
-    table = current_table_name(source)
+    table = current_location(spark, source)
     stream = read_landed_stream(spark, source, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(lambda df, _id: merge_latest(spark, table, df))
