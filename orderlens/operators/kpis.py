@@ -123,3 +123,52 @@ def approx_median_margin(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.count("profit_margin_pct").alias("margin_rows"),
         F.percentile_approx("profit_margin_pct", 0.5, accuracy).alias("median_margin_pct"),
     )
+
+
+def approx_delay_quantiles_by_market(fact: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Median, 90th and 99th percentile of whole-day delays per market from a mergeable sketch.
+
+    Rank error is at most n / accuracy (0.1% of a market's delays by default).
+    """
+    q = F.percentile_approx("delivery_delay_days", [0.5, 0.9, 0.99], accuracy)
+    g = fact.groupBy("market").agg(F.count("delivery_delay_days").alias("delayed_lines"), q.alias("_q"))
+    return g.select(
+        "market",
+        "delayed_lines",
+        F.col("_q")[0].cast("int").alias("p50"),
+        F.col("_q")[1].cast("int").alias("p90"),
+        F.col("_q")[2].cast("int").alias("p99"),
+    ).orderBy("market")
+
+
+EXACT_BELOW = 1_000
+
+
+def approx_distinct_by_market(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Lines (exact) and distinct orders and customers per market from HyperLogLog++ sketches.
+
+    Sketch estimates have a relative standard deviation of ``rsd``.  Markets
+    whose estimate is below EXACT_BELOW are recounted exactly: their distinct
+    (market, id) pairs are few by definition, so the recount is cheap and
+    small counts are never off.
+    """
+    approx = lines.groupBy("market").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.approx_count_distinct("order_id", rsd).alias("_ao"),
+        F.approx_count_distinct("customer_id", rsd).alias("_ac"),
+    )
+    small = approx.where((F.col("_ao") < EXACT_BELOW) | (F.col("_ac") < EXACT_BELOW)).select("market")
+    exact = (
+        lines.join(small, lines["market"].eqNullSafe(small["market"]), "left_semi")
+        .groupBy("market")
+        .agg(F.count_distinct("order_id").alias("_eo"), F.count_distinct("customer_id").alias("_ec"))
+    )
+    joined = approx.join(exact, approx["market"].eqNullSafe(exact["market"]), "left").select(
+        approx["market"], "lines", "_ao", "_ac", "_eo", "_ec"
+    )
+    return joined.select(
+        "market",
+        "lines",
+        F.coalesce("_eo", "_ao").cast("long").alias("approx_orders"),
+        F.coalesce("_ec", "_ac").cast("long").alias("approx_customers"),
+    ).orderBy("market")

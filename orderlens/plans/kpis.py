@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import kpis
-from orderlens.plans.flows import fact_rows
+from orderlens.plans.flows import clean_lines, fact_rows
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +26,11 @@ def regional_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_median_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.approx_median_margin(fact_rows(spark, data_dir))
+
+
+def approx_delay_quantiles_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.approx_delay_quantiles_by_market(fact_rows(spark, data_dir))
+
+
+def approx_distinct_orders_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.approx_distinct_by_market(clean_lines(spark, data_dir))
