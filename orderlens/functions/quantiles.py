@@ -63,11 +63,45 @@ def _join_targets(values: DataFrame, targets: DataFrame, by: Sequence[str]) -> D
     )
 
 
+def column_profile(df: DataFrame, columns: Sequence[str]) -> list[dict]:
+    """One pass over ``df``: per column the non-null count n, nulls, min, max, and exact sum and sum of squares.
+
+    Sums are decimals (values taken to 6 places), so moments derived from them
+    do not depend on partitioning.
+    """
+    aggs = []
+    for c in columns:
+        v = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
+        d = v.cast("decimal(28,6)")
+        aggs += [
+            F.count(v).alias(f"{c}__n"),
+            F.count_if(v.isNull()).alias(f"{c}__nulls"),
+            F.min(v).alias(f"{c}__lo"),
+            F.max(v).alias(f"{c}__hi"),
+            F.sum(d).alias(f"{c}__sum"),
+            F.sum(d * d).alias(f"{c}__sumsq"),
+        ]
+    row = df.agg(*aggs).first()
+    return [
+        {
+            "column": c,
+            "n": row[f"{c}__n"],
+            "nulls": row[f"{c}__nulls"],
+            "lo": row[f"{c}__lo"],
+            "hi": row[f"{c}__hi"],
+            "sum": row[f"{c}__sum"],
+            "sumsq": row[f"{c}__sumsq"],
+        }
+        for c in columns
+    ]
+
+
 def exact_medians(
     df: DataFrame,
     columns: Sequence[str],
     by: Sequence[str] = (),
     *,
+    profile: list[dict] | None = None,
     final_rows: int = 250_000,
     max_targets: int = 100_000,
     max_bucket_rows: int = 2_000_000,
@@ -76,19 +110,23 @@ def exact_medians(
     """Interpolated median of each column's non-null, non-NaN values per group.
 
     Returns one row per (group, column) with at least one value:
-    ``*by, column, median``.  Groups are compared null-safely.
+    ``*by, column, median``.  Groups are compared null-safely.  A
+    ``column_profile`` of ``df`` (no groups) saves the first pass.
     """
     spark = df.sparkSession
     by = list(by)
     by_fields = [T.StructField(f.name, f.dataType, True) for f in df.select(*by).schema.fields] if by else []
     values = _long_values(df, columns, by)
 
-    stats = (
-        values.groupBy(*by, "column")
-        .agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-        .limit(max_targets + 1)
-        .collect()
-    )
+    if profile is not None and not by:
+        stats = [p for p in profile if p["n"]]
+    else:
+        stats = (
+            values.groupBy(*by, "column")
+            .agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+            .limit(max_targets + 1)
+            .collect()
+        )
     if len(stats) > max_targets // 2:
         raise ValueError(
             f"exact_medians: more than {max_targets // 2} (group, column) pairs; "

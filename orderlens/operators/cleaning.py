@@ -8,14 +8,17 @@ de-duplication, because the comparison happens before trimming.
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Sequence
+from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.quantiles import exact_medians
+from orderlens.functions.quantiles import column_profile, exact_medians
 from orderlens.functions.text import strip_whitespace
-from orderlens.functions.timeparse import parse_timestamp
+from orderlens.functions.timeparse import parse_timestamp_columns
 from orderlens.sources.order_lines import LABEL_COLUMNS, LINE_VERSION_KEY, ORDER_LINE_COLUMNS
 
 IMPUTED_COLUMNS = ("sales", "quantity", "profit")
@@ -38,15 +41,59 @@ def drop_duplicate_lines(lines: DataFrame) -> DataFrame:
 
 def parse_date_columns(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     """Parse text time columns to ``timestamp_ntz``; unreadable text becomes null."""
-    return df.withColumns({c: parse_timestamp(F.col(c)) for c in columns})
+    return parse_timestamp_columns(df, columns)
 
 
-def median_fill_values(df: DataFrame, columns: Sequence[str] = IMPUTED_COLUMNS) -> dict[str, float | None]:
+def median_fill_values(
+    df: DataFrame, columns: Sequence[str] = IMPUTED_COLUMNS, profile: list[dict] | None = None
+) -> dict[str, float | None]:
     """Exact interpolated median of each column over all rows of ``df``."""
-    found = {r["column"]: r["median"] for r in exact_medians(df, columns).collect()}
+    found = {r["column"]: r["median"] for r in exact_medians(df, columns, profile=profile).collect()}
     return {c: found.get(c) for c in columns}
 
 
+def filled_moments(profile: dict, fill: float | None) -> tuple[float | None, float | None]:
+    """Mean and sample deviation of a column after its nulls are filled with ``fill``.
+
+    Derived exactly from the profile's sums: k filled nulls add k*fill and
+    k*fill^2.  The deviation is None with fewer than two values.
+    """
+    with decimal.localcontext() as ctx:
+        ctx.prec = 80
+        n, total, squares = profile["n"], profile["sum"] or Decimal(0), profile["sumsq"] or Decimal(0)
+        if fill is not None and profile["nulls"]:
+            f = Decimal(fill)
+            n += profile["nulls"]
+            total += profile["nulls"] * f
+            squares += profile["nulls"] * f * f
+        if n == 0:
+            return None, None
+        mean = total / n
+        if n < 2:
+            return float(mean), None
+        var = (squares - total * total / n) / (n - 1)
+        return float(mean), float(max(var, Decimal(0)).sqrt())
+
+
+@dataclass(frozen=True)
+class CleanLines:
+    """Clean lines plus the whole-table statistics that later features need."""
+
+    lines: DataFrame
+    fills: dict
+    risk_stats: tuple
+
+
+def clean_with_stats(deduped: DataFrame) -> CleanLines:
+    """Clean lines; one profile pass gives medians' bounds and the filled moments of quantity and sales."""
+    profile = column_profile(deduped, IMPUTED_COLUMNS)
+    fills = median_fill_values(deduped, IMPUTED_COLUMNS, profile)
+    by_col = {p["column"]: p for p in profile}
+    mq, sq = filled_moments(by_col["quantity"], fills["quantity"])
+    ms, ss = filled_moments(by_col["sales"], fills["sales"])
+    return CleanLines(clean_lines(deduped, fills), fills, (mq, sq, ms, ss))
+
+
 def impute_medians(
     df: DataFrame, columns: Sequence[str] = IMPUTED_COLUMNS, fills: dict[str, float | None] | None = None
 ) -> DataFrame:

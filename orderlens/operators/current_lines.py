@@ -42,7 +42,8 @@ def merge_latest(
     cols = batch.columns
     incoming = latest_versions(batch, key, version).withColumn("_bucket", _bucket(key, buckets))
     if not _exists(spark, location):
-        incoming.write.mode("overwrite").partitionBy("_bucket").parquet(location)
+        # One writer per bucket, so each bucket gets one set of files.
+        incoming.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(location)
         return
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]  # at most `buckets` values
     if not touched:
@@ -52,7 +53,8 @@ def merge_latest(
     # Cut lineage from the files before overwriting the partitions they were read from.
     merged = reliable_checkpoint(merged.select(*cols, _bucket(key, buckets).alias("_bucket")))
     (
-        merged.write.mode("overwrite")
+        merged.repartition("_bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_bucket")
         .parquet(location)

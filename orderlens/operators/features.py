@@ -63,19 +63,27 @@ def risk_tier(score: Column, low: float = -0.5, high: float = 0.5) -> Column:
     )
 
 
-def add_stockout_risk(df: DataFrame, low: float = -0.5, high: float = 0.5) -> DataFrame:
+def add_stockout_risk(
+    df: DataFrame, low: float = -0.5, high: float = 0.5, stats: tuple | None = None
+) -> DataFrame:
     """stockout_risk_score = z(quantity) - z(sales), half-even to 3 places, and its tier.
 
-    Mean and sample deviation are over all rows of ``df`` (one global
-    aggregate, broadcast back as a single row).  A column with zero or
-    undefined deviation makes every score null.
+    Mean and sample deviation are over all rows of ``df``: either given as
+    ``stats`` = (mean quantity, deviation of quantity, mean sales, deviation of
+    sales), or computed here in one global aggregate broadcast back as a single
+    row.  A column with zero or undefined deviation makes every score null.
     """
-    stats = df.agg(
-        F.avg("quantity").alias("_mq"),
-        F.stddev_samp("quantity").alias("_sq"),
-        F.avg("sales").alias("_ms"),
-        F.stddev_samp("sales").alias("_ss"),
-    )
+    if stats is not None:
+        mq, sq, ms, ss = stats
+        stats_df = df.sparkSession.createDataFrame([(mq, sq, ms, ss)], "_mq double, _sq double, _ms double, _ss double")
+    else:
+        stats_df = df.agg(
+            F.avg("quantity").alias("_mq"),
+            F.stddev_samp("quantity").alias("_sq"),
+            F.avg("sales").alias("_ms"),
+            F.stddev_samp("sales").alias("_ss"),
+        )
+    stats = stats_df
     z_q = F.try_divide(F.col("quantity") - F.col("_mq"), F.col("_sq"))
     z_s = F.try_divide(F.col("sales") - F.col("_ms"), F.col("_ss"))
     score = round_half_even(z_q - z_s, 3)
@@ -87,9 +95,9 @@ def add_stockout_risk(df: DataFrame, low: float = -0.5, high: float = 0.5) -> Da
     )
 
 
-def enrich(clean: DataFrame) -> DataFrame:
+def enrich(clean: DataFrame, risk_stats: tuple | None = None) -> DataFrame:
     """All calendar, delivery, unit-economics and risk features, appended in that order."""
     out = add_calendar_features(clean)
     out = add_delivery_delay(out)
     out = add_unit_economics(out)
-    return add_stockout_risk(out)
+    return add_stockout_risk(out, stats=risk_stats)

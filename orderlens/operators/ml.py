@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -82,7 +83,12 @@ def fit_forest(
         seed=s.seed,
         featureSubsetStrategy="all",
     )
-    return forest.fit(train.select("features", "label"))
+    # Tree growing passes over the rows once per level; keep them instead of recomputing the chain.
+    rows = train.select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return forest.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict_holdout(

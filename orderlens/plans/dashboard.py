@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,7 +57,21 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Each record is stored as JSON with its dataset name and display position.
     Returns one row per dataset with the number of records published.
     """
-    fact = fact_rows(spark, data_dir)
+    # Six datasets read the same fact rows: keep them for the duration of the refresh.
+    fact = fact_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _publish(spark, fact)
+    finally:
+        fact.unpersist()
+    return (
+        spark.table(DASHBOARD_TABLE)
+        .groupBy("dataset")
+        .agg(F.count(F.lit(1)).alias("records"))
+        .orderBy("dataset")
+    )
+
+
+def _publish(spark: SparkSession, fact: DataFrame) -> None:
     parts = []
     for name, df in dashboard_datasets(fact).items():
         cols = df.columns
@@ -72,9 +87,3 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         published = published.unionByName(p)
     write_table(published, DASHBOARD_TABLE, ("dataset",))
-    return (
-        spark.table(DASHBOARD_TABLE)
-        .groupBy("dataset")
-        .agg(F.count(F.lit(1)).alias("records"))
-        .orderBy("dataset")
-    )

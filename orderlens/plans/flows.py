@@ -23,11 +23,12 @@ def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_lines(deduped_lines(spark, data_dir))
+    return cleaning.clean_with_stats(deduped_lines(spark, data_dir)).lines
 
 
 def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.enrich(clean_lines(spark, data_dir))
+    cleaned = cleaning.clean_with_stats(deduped_lines(spark, data_dir))
+    return features.enrich(cleaned.lines, cleaned.risk_stats)
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:

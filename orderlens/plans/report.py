@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators import forecast, kpis, ml
 from orderlens.plans.flows import fact_rows
 from orderlens.plans.modeling import sales_forest
+from orderlens.sources.tables import table_location
 
 REPORT_TABLE = "forecast_report"
 
 
-def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_report(spark: SparkSession, data_dir: str, fact: DataFrame | None = None) -> DataFrame:
     """One row whose columns are the report's sections (structs, arrays and maps)."""
-    fact = fact_rows(spark, data_dir)
+    fact = fact if fact is not None else fact_rows(spark, data_dir)
     series = forecast.monthly_series(fact)
     k = kpis.kpi_summary(fact)
     tiers = kpis.risk_tier_distribution(fact).agg(
@@ -52,13 +54,17 @@ def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the report, replace the JSON report table (explicit nulls kept) and return it as written."""
-    report = build_report(spark, data_dir)
-    df = report.coalesce(1)
-    (
-        df.write.format("json")
-        .option("ignoreNullFields", "false")
-        .mode("overwrite")
-        .option("path", f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{REPORT_TABLE}")
-        .saveAsTable(REPORT_TABLE)
-    )
+    # Every section reads the same fact rows: keep them while the report is built and written.
+    fact = fact_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = build_report(spark, data_dir, fact).coalesce(1)
+        (
+            report.write.format("json")
+            .option("ignoreNullFields", "false")
+            .mode("overwrite")
+            .option("path", table_location(spark, REPORT_TABLE))
+            .saveAsTable(REPORT_TABLE)
+        )
+    finally:
+        fact.unpersist()
     return spark.table(REPORT_TABLE)
