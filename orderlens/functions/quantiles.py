@@ -104,7 +104,7 @@ def exact_medians(
     profile: list[dict] | None = None,
     final_rows: int = 250_000,
     max_targets: int = 100_000,
-    max_bucket_rows: int = 2_000_000,
+    max_bucket_rows: int = 200_000,
     max_buckets: int = 4096,
 ) -> DataFrame:
     """Interpolated median of each column's non-null, non-NaN values per group.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import SUM_TYPE, exact_mean, exact_sum, round_half_away
 from orderlens.functions.ranking import rank_with_running_sum
+from orderlens.functions.scalars import scalar_columns
 
 CRITICAL = "CRITICAL — Intervene Now"
 WARNING = "WARNING — Monitor Closely"
@@ -226,16 +227,16 @@ def top_products_by_revenue(fact: DataFrame, n: int = 10) -> DataFrame:
     per-partition take-ordered followed by a merge of at most ``n`` rows each.
     """
     g = _product_groups(fact)
-    total = g.agg(F.sum("_rev_dec").cast("double").alias("_total"))
+    total = scalar_columns(g.agg(F.sum("_rev_dec").cast("double").alias("total")))["total"]
     rev = F.col("_rev_dec").cast("double")
-    out = g.crossJoin(F.broadcast(total)).select(
+    out = g.select(
         "product",
         "category",
         "order_count",
         round_half_away(rev, 2).alias("total_revenue"),
         round_half_away("_units", 0).alias("total_units"),
         round_half_away("_margin", 1).alias("avg_margin_pct"),
-        round_half_away(F.try_divide(rev * F.lit(100.0), F.col("_total")), 2).alias("revenue_share_pct"),
+        round_half_away(F.try_divide(rev * F.lit(100.0), total), 2).alias("revenue_share_pct"),
     )
     return out.orderBy(F.col("total_revenue").desc_nulls_last(), "product", "category").limit(n)
 
@@ -278,19 +279,15 @@ def revenue_pareto_curve(fact: DataFrame) -> DataFrame:
     g = g.withColumn("total_revenue", round_half_away(F.col("_rev_dec").cast("double"), 2))
     order = [F.col("total_revenue").desc_nulls_last(), F.col("product"), F.col("category")]
     ranked = rank_with_running_sum(g, order, "_rev_dec", "rank", "_cum")
-    total = g.agg(F.sum("_rev_dec").cast("double").alias("_total"))
-    share = F.try_divide(F.col("_cum").cast("double") * F.lit(100.0), F.col("_total"))
-    return (
-        ranked.crossJoin(F.broadcast(total))
-        .select(
-            F.col("rank").cast("int").alias("rank"),
-            "product",
-            "category",
-            "total_revenue",
-            round_half_away(F.when(F.col("_total") != 0, share), 2).alias("cumulative_share_pct"),
-        )
-        .orderBy("rank")
-    )
+    total = scalar_columns(g.agg(F.sum("_rev_dec").cast("double").alias("total")))["total"]
+    share = F.try_divide(F.col("_cum").cast("double") * F.lit(100.0), total)
+    return ranked.select(
+        F.col("rank").cast("int").alias("rank"),
+        "product",
+        "category",
+        "total_revenue",
+        round_half_away(F.when(total != 0, share), 2).alias("cumulative_share_pct"),
+    ).orderBy("rank")
 
 
 def supply_demand_gap(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import exact_sum, round_half_away
+from orderlens.functions.scalars import scalar_columns
 from orderlens.operators.features import risk_tier
 
 CARDS = [
@@ -111,11 +112,10 @@ def revenue_delay_quadrants(fact: DataFrame) -> DataFrame:
         F.avg("delivery_delay_days").alias("_delay"),
         F.avg("stockout_risk_score").alias("_risk"),
     )
-    means = g.agg(F.avg("_rev").alias("_mrev"), F.avg("_delay").alias("_mdelay"))
-    j = g.crossJoin(F.broadcast(means))
-    high_rev = F.coalesce(F.col("_rev") > F.col("_mrev"), F.lit(False))
-    high_delay = F.coalesce(F.col("_delay") > F.col("_mdelay"), F.lit(False))
-    return j.select(
+    means = scalar_columns(g.agg(F.avg("_rev").alias("rev"), F.avg("_delay").alias("delay")))
+    high_rev = F.coalesce(F.col("_rev") > means["rev"], F.lit(False))
+    high_delay = F.coalesce(F.col("_delay") > means["delay"], F.lit(False))
+    return g.select(
         F.col("product_type").alias("category"),
         round_half_away("_rev", 2).alias("revenue"),
         round_half_away("_delay", 1).alias("delay"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import round_half_even
+from orderlens.functions.scalars import scalar_columns
 
 DAY_MICROS = 86_400_000_000
 
@@ -74,24 +75,22 @@ def add_stockout_risk(
     row.  A column with zero or undefined deviation makes every score null.
     """
     if stats is not None:
-        mq, sq, ms, ss = stats
-        stats_df = df.sparkSession.createDataFrame([(mq, sq, ms, ss)], "_mq double, _sq double, _ms double, _ss double")
+        mq, sq, ms, ss = (F.lit(v).cast("double") for v in stats)
     else:
-        stats_df = df.agg(
-            F.avg("quantity").alias("_mq"),
-            F.stddev_samp("quantity").alias("_sq"),
-            F.avg("sales").alias("_ms"),
-            F.stddev_samp("sales").alias("_ss"),
+        s = scalar_columns(
+            df.agg(
+                F.avg("quantity").alias("mq"),
+                F.stddev_samp("quantity").alias("sq"),
+                F.avg("sales").alias("ms"),
+                F.stddev_samp("sales").alias("ss"),
+            )
         )
-    stats = stats_df
-    z_q = F.try_divide(F.col("quantity") - F.col("_mq"), F.col("_sq"))
-    z_s = F.try_divide(F.col("sales") - F.col("_ms"), F.col("_ss"))
+        mq, sq, ms, ss = s["mq"], s["sq"], s["ms"], s["ss"]
+    z_q = F.try_divide(F.col("quantity") - mq, sq)
+    z_s = F.try_divide(F.col("sales") - ms, ss)
     score = round_half_even(z_q - z_s, 3)
-    return (
-        df.crossJoin(F.broadcast(stats))
-        .withColumn("stockout_risk_score", score)
-        .withColumn("stockout_risk_tier", risk_tier(F.col("stockout_risk_score"), low, high))
-        .drop("_mq", "_sq", "_ms", "_ss")
+    return df.withColumn("stockout_risk_score", score).withColumn(
+        "stockout_risk_tier", risk_tier(F.col("stockout_risk_score"), low, high)
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import SUM_TYPE, exact_sum, round_half_even
 from orderlens.functions.quantiles import exact_medians
+from orderlens.functions.scalars import scalar_columns
 
 KPI_COLUMNS = [
     "total_revenue",
@@ -50,7 +51,11 @@ def _kpis(fact: DataFrame, by: Sequence[str], margin_medians: DataFrame) -> Data
             margin_medians, [joined[b].eqNullSafe(margin_medians[b]) for b in by], "left"
         ).select(*[joined[c] for c in joined.columns], margin_medians["median"].alias("_margin"))
     else:
-        joined = main.crossJoin(F.broadcast(monthly)).crossJoin(F.broadcast(margin_medians.select(F.col("median").alias("_margin"))))
+        joined = main.select(
+            "*",
+            scalar_columns(monthly)["_monthly"].alias("_monthly"),
+            scalar_columns(margin_medians.select(F.col("median").alias("_margin")))["_margin"].alias("_margin"),
+        )
     return joined.select(
         *by,
         round_half_even("_rev", 2).alias("total_revenue"),

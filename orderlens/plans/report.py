@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import forecast, kpis, ml
 from orderlens.plans.flows import fact_rows
+from orderlens.functions.scalars import scalar_columns
 from orderlens.plans.modeling import sales_forest
 from orderlens.sources.tables import table_location
 
@@ -22,8 +23,8 @@ def build_report(spark: SparkSession, data_dir: str, fact: DataFrame | None = No
     tiers = kpis.risk_tier_distribution(fact).agg(
         F.map_from_entries(F.collect_list(F.struct("stockout_risk_tier", "order_count"))).alias("dist")
     )
-    kpi_section = k.crossJoin(tiers).select(
-        F.struct(*kpis.KPI_COLUMNS, F.col("dist").alias("stockout_risk_distribution")).alias("kpis")
+    kpi_section = k.select(
+        F.struct(*kpis.KPI_COLUMNS, scalar_columns(tiers)["dist"].alias("stockout_risk_distribution")).alias("kpis")
     )
     # Months plus six forecast points: a calendar-sized list.
     series_section = forecast.actuals_and_forecast(series).agg(
@@ -35,10 +36,14 @@ def build_report(spark: SparkSession, data_dir: str, fact: DataFrame | None = No
     importances = ml.feature_importance(model, ml.ALL_FEATURES, spark).agg(
         F.map_from_entries(F.collect_list(F.struct("feature", "importance"))).alias("feature_importance")
     )
-    forest = forest_scores.crossJoin(importances).select(
-        F.struct("mae", "rmse", "r2", "feature_importance").alias("random_forest")
+    forest = forest_scores.select(
+        F.struct("mae", "rmse", "r2", scalar_columns(importances)["feature_importance"].alias("feature_importance")).alias(
+            "random_forest"
+        )
+    )
+    metrics = linear.select(
+        F.struct("linear_regression", scalar_columns(forest)["random_forest"].alias("random_forest")).alias("model_metrics")
     )
-    metrics = linear.crossJoin(forest).select(F.struct("linear_regression", "random_forest").alias("model_metrics"))
     regions = kpis.regional_breakdown(fact)
     ranked = regions.withColumn(
         "_pos", F.row_number().over(Window.orderBy(F.col("total_sales").desc(), F.col("region")))
@@ -49,7 +54,9 @@ def build_report(spark: SparkSession, data_dir: str, fact: DataFrame | None = No
             lambda r: F.struct(*[r[c].alias(c) for c in regions.columns]),
         ).alias("regional_breakdown")
     )
-    return kpi_section.crossJoin(series_section).crossJoin(metrics).crossJoin(region_section)
+    # Each section is one row and one column; place them side by side in one row.
+    sections = [kpi_section, series_section, metrics, region_section]
+    return spark.range(1).select(*[scalar_columns(s)[s.columns[0]].alias(s.columns[0]) for s in sections])
 
 
 def run_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:

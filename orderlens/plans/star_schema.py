@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import features, star
 from orderlens.plans.flows import clean_lines, enriched_lines
 from orderlens.sources.order_lines import LINE_VERSION_KEY, order_lines_path, read_parquet_checked
-from orderlens.sources.tables import read_table, write_csv_table, write_table
+from orderlens.sources.tables import read_table, table_location, write_csv_table, write_table
 
 CLEAN_EXPORT_TABLE = "clean_order_lines_export"
 
@@ -63,7 +63,11 @@ def export_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched lines as a CSV table with a header; report rows and columns written."""
     enriched = enriched_lines(spark, data_dir)
     write_csv_table(enriched, CLEAN_EXPORT_TABLE)
-    written = spark.table(CLEAN_EXPORT_TABLE)
+    # Read the files back as CSV (quoted line breaks allowed) to count what was written.
+    written = (
+        spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+        .csv(table_location(spark, CLEAN_EXPORT_TABLE))
+    )
     return written.groupBy().count().selectExpr(
         "count AS rows_written", f"CAST({len(written.columns)} AS INT) AS columns_written"
     )

@@ -53,8 +53,19 @@ def append_new_lines(spark: SparkSession, batch: DataFrame, location: str) -> No
     """
     incoming = batch.dropDuplicates(LINE_VERSION_KEY).withColumn(PARTITION, F.date_format("ingested_at", "yyyy-MM"))
     if _path_exists(spark, location):
-        dates = [r[PARTITION] for r in incoming.select(PARTITION).distinct().collect()]  # months in one batch
-        landed = spark.read.parquet(location).where(F.col(PARTITION).isin(dates)).select(*LINE_VERSION_KEY, PARTITION)
+        span = incoming.agg(
+            F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi"), F.collect_set(PARTITION).alias("months")
+        ).first()  # one row: the batch's landing-time range and its months
+        if span["lo"] is None:
+            return
+        # Copies share ingested_at, so only landed rows inside the batch's time range can match;
+        # the month filter prunes partitions and the range filter uses Parquet min/max statistics.
+        landed = (
+            spark.read.parquet(location)
+            .where(F.col(PARTITION).isin(span["months"]))
+            .where(F.col("ingested_at").between(span["lo"], span["hi"]))
+            .select(*LINE_VERSION_KEY, PARTITION)
+        )
         incoming = incoming.join(landed, [*LINE_VERSION_KEY, PARTITION], "left_anti")
     incoming.write.mode("append").partitionBy(PARTITION).parquet(location)
 
