@@ -33,7 +33,8 @@ def encode_risk_tier(fact: DataFrame) -> DataFrame:
     Low 1, Medium 2, None 3.  The code table has one row per label.
     """
     labelled = fact.withColumn("tier_label", F.coalesce(F.col("stockout_risk_tier"), F.lit("None")))
-    codes = dense_ids(labelled, "tier_label", TIER_FEATURE).withColumn(
+    # At most four labels exist (Low, Medium, High, None), so the code table is tiny.
+    codes = dense_ids(labelled, "tier_label", TIER_FEATURE, known_max=4).withColumn(
         TIER_FEATURE, F.col(TIER_FEATURE).cast("int")
     )
     return labelled.join(F.broadcast(codes), "tier_label")
@@ -65,6 +66,8 @@ class ForestSettings:
     max_depth: int = 8
     seed: int = 42
     max_bins: int = 64
+    # Memory for the per-level split statistics: larger means fewer passes per level.
+    max_memory_mb: int = 1024
 
 
 def fit_forest(
@@ -82,6 +85,8 @@ def fit_forest(
         maxBins=s.max_bins,
         seed=s.seed,
         featureSubsetStrategy="all",
+        maxMemoryInMB=s.max_memory_mb,
+        cacheNodeIds=True,
     )
     # Tree growing passes over the rows once per level; keep them instead of recomputing the chain.
     rows = train.select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
