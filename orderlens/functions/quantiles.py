@@ -63,12 +63,18 @@ def _join_targets(values: DataFrame, targets: DataFrame, by: Sequence[str]) -> D
     )
 
 
-def column_profile(df: DataFrame, columns: Sequence[str]) -> list[dict]:
+SMALL_INPUT_ROWS = 250_000
+
+
+def column_profile(df: DataFrame, columns: Sequence[str], row_bound: int | None = None) -> list[dict]:
     """One pass over ``df``: per column the non-null count n, nulls, min, max, and exact sum and sum of squares.
 
     Sums are decimals (values taken to 6 places), so moments derived from them
-    do not depend on partitioning.
+    do not depend on partitioning.  When the caller guarantees that ``df`` has
+    at most SMALL_INPUT_ROWS rows (``row_bound``), the same pass also returns
+    each column's exact median (key ``median``) from its sorted values.
     """
+    with_median = row_bound is not None and row_bound <= SMALL_INPUT_ROWS
     aggs = []
     for c in columns:
         v = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
@@ -81,7 +87,19 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> list[dict]:
             F.sum(d).alias(f"{c}__sum"),
             F.sum(d * d).alias(f"{c}__sumsq"),
         ]
-    row = df.agg(*aggs).first()
+        if with_median:
+            aggs.append(F.array_sort(F.collect_list(v)).alias(f"{c}__sorted"))
+    agg = df.agg(*aggs)
+    if with_median:
+        # Only the middle values leave the aggregate; the sorted lists stay in the JVM.
+        picks = []
+        for c in columns:
+            s, n = F.col(f"{c}__sorted"), F.size(f"{c}__sorted")
+            lower = F.try_element_at(s, F.floor((n + 1) / 2).cast("int"))
+            upper = F.try_element_at(s, (F.floor(n / 2) + 1).cast("int"))
+            picks.append(F.when(n > 0, (lower + upper) / 2).alias(f"{c}__median"))
+        agg = agg.select(*[x for x in agg.columns if not x.endswith("__sorted")], *picks)
+    row = agg.first()
     return [
         {
             "column": c,
@@ -91,6 +109,7 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> list[dict]:
             "hi": row[f"{c}__hi"],
             "sum": row[f"{c}__sum"],
             "sumsq": row[f"{c}__sumsq"],
+            **({"median": row[f"{c}__median"]} if with_median else {}),
         }
         for c in columns
     ]
@@ -102,6 +121,7 @@ def exact_medians(
     by: Sequence[str] = (),
     *,
     profile: list[dict] | None = None,
+    row_bound: int | None = None,
     final_rows: int = 250_000,
     max_targets: int = 100_000,
     max_bucket_rows: int = 200_000,
@@ -111,13 +131,23 @@ def exact_medians(
 
     Returns one row per (group, column) with at least one value:
     ``*by, column, median``.  Groups are compared null-safely.  A
-    ``column_profile`` of ``df`` (no groups) saves the first pass.
+    ``column_profile`` of ``df`` (no groups) saves the first pass; a
+    ``row_bound`` of at most SMALL_INPUT_ROWS (a guaranteed upper bound on the
+    rows of ``df``) lets one aggregate sort the values instead.
     """
     spark = df.sparkSession
     by = list(by)
     by_fields = [T.StructField(f.name, f.dataType, True) for f in df.select(*by).schema.fields] if by else []
     values = _long_values(df, columns, by)
 
+    if row_bound is not None and row_bound <= SMALL_INPUT_ROWS:
+        # Few rows in total: sort each group's values inside one aggregate and keep only the middle.
+        s = F.array_sort(F.collect_list("v"))
+        n = F.size(s)
+        lower = F.try_element_at(s, F.floor((n + 1) / 2).cast("int"))
+        upper = F.try_element_at(s, (F.floor(n / 2) + 1).cast("int"))
+        return values.groupBy(*by, "column").agg(((lower + upper) / 2).alias("median"))
+
     if profile is not None and not by:
         stats = [p for p in profile if p["n"]]
     else:

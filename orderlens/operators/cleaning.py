@@ -84,10 +84,17 @@ class CleanLines:
     risk_stats: tuple
 
 
-def clean_with_stats(deduped: DataFrame) -> CleanLines:
-    """Clean lines; one profile pass gives medians' bounds and the filled moments of quantity and sales."""
-    profile = column_profile(deduped, IMPUTED_COLUMNS)
-    fills = median_fill_values(deduped, IMPUTED_COLUMNS, profile)
+def clean_with_stats(deduped: DataFrame, row_bound: int | None = None) -> CleanLines:
+    """Clean lines; one profile pass gives medians (or their bounds) and the filled moments of quantity and sales.
+
+    ``row_bound`` is an upper bound on the rows of ``deduped`` (for example the
+    landed row count); small inputs then get their medians in the same pass.
+    """
+    profile = column_profile(deduped, IMPUTED_COLUMNS, row_bound)
+    if all("median" in p for p in profile):
+        fills = {p["column"]: p["median"] for p in profile}
+    else:
+        fills = median_fill_values(deduped, IMPUTED_COLUMNS, profile)
     by_col = {p["column"]: p for p in profile}
     mq, sq = filled_moments(by_col["quantity"], fills["quantity"])
     ms, ss = filled_moments(by_col["sales"], fills["sales"])
@@ -135,7 +142,9 @@ NUMERIC_AUDIT_COLUMNS = (
 )
 
 
-def cleaning_audit(raw: DataFrame, deduped: DataFrame, numeric: Sequence[str] = NUMERIC_AUDIT_COLUMNS) -> DataFrame:
+def cleaning_audit(
+    raw: DataFrame, deduped: DataFrame, numeric: Sequence[str] = NUMERIC_AUDIT_COLUMNS, row_bound: int | None = None
+) -> DataFrame:
     """What cleaning did, as ``(metric, column, value)`` rows.
 
     Table-wide rows (null column): rows_loaded, columns_loaded,
@@ -144,11 +153,12 @@ def cleaning_audit(raw: DataFrame, deduped: DataFrame, numeric: Sequence[str] =
     """
     spark = raw.sparkSession
     loaded = raw.count()
-    kept_row = deduped.agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in numeric]
-    ).first()
-    medians = median_fill_values(deduped, numeric)
-    kept = kept_row["_rows"]
+    kept = deduped.count()
+    profile = {p["column"]: p for p in column_profile(deduped, numeric, row_bound)}
+    if all("median" in p for p in profile.values()):
+        medians = {c: p["median"] for c, p in profile.items()}
+    else:
+        medians = median_fill_values(deduped, numeric, list(profile.values()))
     rows = [
         ("rows_loaded", None, float(loaded)),
         ("columns_loaded", None, float(len(raw.columns))),
@@ -156,6 +166,6 @@ def cleaning_audit(raw: DataFrame, deduped: DataFrame, numeric: Sequence[str] =
         ("rows_kept", None, float(kept)),
     ]
     for c in numeric:
-        rows.append(("nulls_filled", c, float(kept_row[c])))
+        rows.append(("nulls_filled", c, float(profile[c]["nulls"])))
         rows.append(("median", c, medians[c]))
     return spark.createDataFrame(rows, "metric string, column string, value double")

@@ -68,21 +68,22 @@ def _kpis(fact: DataFrame, by: Sequence[str], margin_medians: DataFrame) -> Data
     )
 
 
-def kpi_summary(fact: DataFrame) -> DataFrame:
+def kpi_summary(fact: DataFrame, row_bound: int | None = None) -> DataFrame:
     """One row of headline figures.
 
     avg_profit_margin_pct is the exact interpolated median of line margins, not
     the mean.  The monthly mean averages the sales sums of the months present.
+    ``row_bound`` is an optional guaranteed upper bound on the fact rows.
     """
-    medians = exact_medians(fact, ["profit_margin_pct"])
+    medians = exact_medians(fact, ["profit_margin_pct"], row_bound=row_bound)
     if medians.isEmpty():
         medians = fact.sparkSession.createDataFrame([(None,)], "median double")
     return _kpis(fact, [], medians.select("median"))
 
 
-def kpi_summary_by_market(fact: DataFrame) -> DataFrame:
+def kpi_summary_by_market(fact: DataFrame, row_bound: int | None = None) -> DataFrame:
     """The headline figures per market, with the same definitions as ``kpi_summary``."""
-    medians = exact_medians(fact, ["profit_margin_pct"], by=["market"]).select("market", "median")
+    medians = exact_medians(fact, ["profit_margin_pct"], by=["market"], row_bound=row_bound).select("market", "median")
     return _kpis(fact, ["market"], medians).orderBy("market")
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators import analytics, dashboard, forecast, kpis
-from orderlens.plans.flows import fact_rows
+from orderlens.plans.flows import fact_rows, landed_row_count
 from orderlens.sources.tables import write_table
 
 DASHBOARD_TABLE = "dashboard_datasets"
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.kpi_cards(kpis.kpi_summary(fact_rows(spark, data_dir)))
+    return dashboard.kpi_cards(kpis.kpi_summary(fact_rows(spark, data_dir), landed_row_count(spark, data_dir)))
 
 
 def forecast_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +38,11 @@ def revenue_delay_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.revenue_delay_quadrants(fact_rows(spark, data_dir))
 
 
-def dashboard_datasets(fact: DataFrame) -> dict[str, DataFrame]:
+def dashboard_datasets(fact: DataFrame, row_bound: int | None = None) -> dict[str, DataFrame]:
     """The six chart datasets, each already in display order."""
     series = forecast.monthly_series(fact)
     return {
-        "kpi_cards": dashboard.kpi_cards(kpis.kpi_summary(fact)),
+        "kpi_cards": dashboard.kpi_cards(kpis.kpi_summary(fact, row_bound)),
         "forecast_chart_series": dashboard.forecast_chart_series(forecast.actuals_and_forecast(series)),
         "category_risk_ranking": dashboard.category_risk_ranking(analytics.stockout_risk_by_category(fact)),
         "late_rate_vs_target": dashboard.late_rate_vs_target(fact),
@@ -60,7 +60,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     # Six datasets read the same fact rows: keep them for the duration of the refresh.
     fact = fact_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _publish(spark, fact)
+        _publish(spark, fact, landed_row_count(spark, data_dir))
     finally:
         fact.unpersist()
     return (
@@ -71,9 +71,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _publish(spark: SparkSession, fact: DataFrame) -> None:
+def _publish(spark: SparkSession, fact: DataFrame, row_bound: int) -> None:
     parts = []
-    for name, df in dashboard_datasets(fact).items():
+    for name, df in dashboard_datasets(fact, row_bound).items():
         cols = df.columns
         # Datasets have one row per card, month, market or category: small windows.
         if name == "kpi_cards":

@@ -22,12 +22,21 @@ def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_duplicate_lines(raw_lines(spark, data_dir))
 
 
+def landed_row_count(spark: SparkSession, data_dir: str) -> int:
+    """Rows landed, an upper bound for every later step (Parquet answers this from file footers)."""
+    return raw_lines(spark, data_dir).count()
+
+
+def _cleaned(spark: SparkSession, data_dir: str) -> cleaning.CleanLines:
+    return cleaning.clean_with_stats(deduped_lines(spark, data_dir), landed_row_count(spark, data_dir))
+
+
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_with_stats(deduped_lines(spark, data_dir)).lines
+    return _cleaned(spark, data_dir).lines
 
 
 def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = cleaning.clean_with_stats(deduped_lines(spark, data_dir))
+    cleaned = _cleaned(spark, data_dir)
     return features.enrich(cleaned.lines, cleaned.risk_stats)
 
 

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import kpis
-from orderlens.plans.flows import clean_lines, fact_rows
+from orderlens.plans.flows import clean_lines, fact_rows, landed_row_count
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.kpi_summary(fact_rows(spark, data_dir))
+    return kpis.kpi_summary(fact_rows(spark, data_dir), landed_row_count(spark, data_dir))
 
 
 def kpi_summary_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.kpi_summary_by_market(fact_rows(spark, data_dir))
+    return kpis.kpi_summary_by_market(fact_rows(spark, data_dir), landed_row_count(spark, data_dir))
 
 
 def risk_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators import forecast, kpis, ml
-from orderlens.plans.flows import fact_rows
+from orderlens.plans.flows import fact_rows, landed_row_count
 from orderlens.functions.scalars import scalar_columns
 from orderlens.plans.modeling import sales_forest
 from orderlens.sources.tables import table_location
@@ -19,7 +19,7 @@ def build_report(spark: SparkSession, data_dir: str, fact: DataFrame | None = No
     """One row whose columns are the report's sections (structs, arrays and maps)."""
     fact = fact if fact is not None else fact_rows(spark, data_dir)
     series = forecast.monthly_series(fact)
-    k = kpis.kpi_summary(fact)
+    k = kpis.kpi_summary(fact, landed_row_count(spark, data_dir))
     tiers = kpis.risk_tier_distribution(fact).agg(
         F.map_from_entries(F.collect_list(F.struct("stockout_risk_tier", "order_count"))).alias("dist")
     )

@@ -126,3 +126,11 @@ def test_seasonality_index_averages_100(spark, dirty_dir):
     idx = [r.seasonality_index for r in analytics.seasonality_index(flows.fact_rows(spark, dirty_dir)).collect()]
     assert len(idx) == 4
     assert abs(sum(idx) / len(idx) - 100.0) < 0.1
+
+
+def test_single_pass_and_narrowing_medians_agree(spark, sf001):
+    deduped = flows.deduped_lines(spark, sf001)
+    small = cleaning.clean_with_stats(deduped, row_bound=10**5)
+    large = cleaning.clean_with_stats(deduped, row_bound=None)
+    assert small.fills == large.fills
+    assert small.risk_stats == large.risk_stats
