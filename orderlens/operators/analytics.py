@@ -418,3 +418,40 @@ def yoy_monthly_growth(fact: DataFrame) -> DataFrame:
         round_half_away("_p", 2).alias("prior_year_sales"),
         round_half_away(growth, 1).alias("yoy_growth_pct"),
     ).orderBy("order_year", "order_month")
+
+
+def stockout_risk_by_market(fact: DataFrame) -> DataFrame:
+    """Per market: rows, revenue, mean risk score, and count and share of High-tier rows."""
+    out = _risk_profile(fact, {"market": "region"})
+    return out.orderBy(F.col("avg_stockout_risk").desc_nulls_last(), "region")
+
+
+def top_customers_by_revenue(lines: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` customers with most revenue: orders, lines, units, revenue and share of all revenue.
+
+    Orders are counted exactly: lines are first reduced to one row per
+    (customer, order), so the distinct count never holds a customer's orders
+    in one hash set, and a customer with very many lines is combined map-side.
+    """
+    per_order = lines.groupBy("customer_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.col("quantity").cast(SUM_TYPE)).alias("_units"),
+        dec_sum("sales").alias("_rev"),
+    )
+    per_customer = per_order.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_lines").alias("lines"),
+        F.sum("_units").cast("double").alias("_units"),
+        F.sum("_rev").alias("_rev_dec"),
+    )
+    total = scalar_columns(per_customer.agg(F.sum("_rev_dec").cast("double").alias("total")))["total"]
+    rev = F.col("_rev_dec").cast("double")
+    out = per_customer.select(
+        "customer_id",
+        "orders",
+        "lines",
+        round_half_away("_units", 0).alias("total_units"),
+        round_half_away(rev, 2).alias("total_revenue"),
+        round_half_away(F.try_divide(rev * F.lit(100.0), total), 2).alias("revenue_share_pct"),
+    )
+    return out.orderBy(F.col("total_revenue").desc_nulls_last(), "customer_id").limit(n)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import analytics
-from orderlens.plans.flows import fact_rows
+from orderlens.plans.flows import clean_lines, fact_rows
 
 
 def monthly_sales_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +74,11 @@ def monthly_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yoy_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.yoy_monthly_growth(fact_rows(spark, data_dir))
+
+
+def stockout_risk_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.stockout_risk_by_market(fact_rows(spark, data_dir))
+
+
+def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_customers_by_revenue(clean_lines(spark, data_dir))

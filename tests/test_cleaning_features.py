@@ -14,7 +14,7 @@ from tests.conftest import line, write_lines
 
 @pytest.fixture(scope="module")
 def dirty_dir(spark, tmp_path_factory):
-    """Seven orders, one delivered twice, with padding, blanks, a junk date and missing numbers."""
+    """Seven made-up orders, one delivered twice, with padding, blanks, a junk date and missing numbers."""
     folder = tmp_path_factory.mktemp("dirty")
     rows = [
         line(1, "2023-12-31 23:00:00", "2024-01-04 01:00:00", sales=100.0, quantity=1, profit=10.0),

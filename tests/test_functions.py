@@ -35,6 +35,7 @@ def test_exact_sum_is_order_independent(spark):
     assert one == many == 1.0
 
 
+# Made-up time texts for the test, including deliberately broken ones.
 @pytest.mark.parametrize(
     "text,expected",
     [
