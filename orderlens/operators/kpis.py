@@ -29,33 +29,35 @@ KPI_COLUMNS = [
 
 def _kpis(fact: DataFrame, by: Sequence[str], margin_medians: DataFrame) -> DataFrame:
     by = list(by)
-    main = fact.groupBy(*by).agg(
-        F.coalesce(exact_sum("sales"), F.lit(0.0)).alias("_rev"),
-        F.coalesce(exact_sum("profit"), F.lit(0.0)).alias("_profit"),
-        F.coalesce(F.sum(F.col("quantity").cast(SUM_TYPE)), F.lit(0)).alias("_units"),
-        F.avg("delivery_delay_days").alias("_delay"),
-        F.avg("is_late_delivery").alias("_late"),
+    # One pass over the lines at (group, month) grain; every figure but the median rolls up from it.
+    months = fact.groupBy(*by, "order_year", "order_month").agg(
+        F.sum(F.col("sales").cast(SUM_TYPE)).alias("_s"),
+        F.sum(F.col("profit").cast(SUM_TYPE)).alias("_p"),
+        F.sum(F.col("quantity").cast(SUM_TYPE)).alias("_q"),
+        F.sum("delivery_delay_days").alias("_dsum"),
+        F.count("delivery_delay_days").alias("_dn"),
+        F.sum("is_late_delivery").alias("_late"),
+        F.count(F.lit(1)).alias("_n"),
     )
-    monthly = (
-        fact.where(F.col("order_year").isNotNull() & F.col("order_month").isNotNull())
-        .groupBy(*by, "order_year", "order_month")
-        .agg(F.coalesce(F.sum(F.col("sales").cast(SUM_TYPE)), F.lit(0)).alias("_m"))
-        .groupBy(*by)
-        .agg((F.sum("_m").cast("double") / F.count(F.lit(1))).alias("_monthly"))
+    dated = F.col("order_year").isNotNull() & F.col("order_month").isNotNull()
+    main = months.groupBy(*by).agg(
+        F.coalesce(F.sum("_s").cast("double"), F.lit(0.0)).alias("_rev"),
+        F.coalesce(F.sum("_p").cast("double"), F.lit(0.0)).alias("_profit"),
+        F.coalesce(F.sum("_q"), F.lit(0)).alias("_units"),
+        (F.sum("_dsum") / F.sum("_dn")).alias("_delay"),
+        (F.sum("_late") / F.sum("_n")).alias("_late"),
+        (
+            F.sum(F.when(dated, F.coalesce(F.col("_s"), F.lit(0)))).cast("double")
+            / F.count(F.when(dated, F.lit(1)))
+        ).alias("_monthly"),
     )
     if by:
-        joined = main.join(monthly, [main[b].eqNullSafe(monthly[b]) for b in by], "left").select(
-            *[main[b] for b in by], *[c for c in main.columns if c not in by], "_monthly"
+        joined = main.join(margin_medians, [main[b].eqNullSafe(margin_medians[b]) for b in by], "left").select(
+            *[main[c] for c in main.columns], margin_medians["median"].alias("_margin")
         )
-        joined = joined.join(
-            margin_medians, [joined[b].eqNullSafe(margin_medians[b]) for b in by], "left"
-        ).select(*[joined[c] for c in joined.columns], margin_medians["median"].alias("_margin"))
     else:
-        joined = main.select(
-            "*",
-            scalar_columns(monthly)["_monthly"].alias("_monthly"),
-            scalar_columns(margin_medians.select(F.col("median").alias("_margin")))["_margin"].alias("_margin"),
-        )
+        margin = scalar_columns(margin_medians.select(F.col("median").alias("_margin")))["_margin"]
+        joined = main.select("*", margin.alias("_margin"))
     return joined.select(
         *by,
         round_half_even("_rev", 2).alias("total_revenue"),
