@@ -271,14 +271,18 @@ def top_products_per_category(fact: DataFrame, n: int = 10, salt_buckets: int =
     )
 
 
-def revenue_pareto_curve(fact: DataFrame) -> DataFrame:
-    """Every (product, category) ranked by revenue with its cumulative share of all revenue."""
+def revenue_pareto_curve(fact: DataFrame, row_bound: int | None = None) -> DataFrame:
+    """Every (product, category) ranked by revenue with its cumulative share of all revenue.
+
+    ``row_bound`` (an upper bound on the fact rows, hence on the groups) lets
+    the ranking skip its counting pass.
+    """
     g = fact.groupBy(F.col("product_name").alias("product"), F.col("product_type").alias("category")).agg(
         dec_sum("sales").alias("_rev_dec")
     )
     g = g.withColumn("total_revenue", round_half_away(F.col("_rev_dec").cast("double"), 2))
     order = [F.col("total_revenue").desc_nulls_last(), F.col("product"), F.col("category")]
-    ranked = rank_with_running_sum(g, order, "_rev_dec", "rank", "_cum")
+    ranked = rank_with_running_sum(g, order, "_rev_dec", "rank", "_cum", row_bound)
     total = scalar_columns(g.agg(F.sum("_rev_dec").cast("double").alias("total")))["total"]
     share = F.try_divide(F.col("_cum").cast("double") * F.lit(100.0), total)
     return ranked.select(

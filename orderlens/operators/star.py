@@ -31,14 +31,14 @@ FACT_COLUMNS = [
 ]
 
 
-def dim_product(clean: DataFrame) -> DataFrame:
+def dim_product(clean: DataFrame, row_bound: int | None = None) -> DataFrame:
     """Distinct cleaned categories numbered 0.. by ascending code point."""
-    return dense_ids(clean, "product_type", "product_id")
+    return dense_ids(clean, "product_type", "product_id", known_max=row_bound)
 
 
-def dim_region(clean: DataFrame) -> DataFrame:
+def dim_region(clean: DataFrame, row_bound: int | None = None) -> DataFrame:
     """Distinct cleaned markets numbered 0.. by ascending code point."""
-    return dense_ids(clean, "market", "region_id")
+    return dense_ids(clean, "market", "region_id", known_max=row_bound)
 
 
 def dim_date(clean: DataFrame, ts: str = "order_date") -> DataFrame:

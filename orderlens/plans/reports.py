@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import analytics
-from orderlens.plans.flows import clean_lines, fact_rows
+from orderlens.plans.flows import clean_lines, fact_rows, landed_row_count
 
 
 def monthly_sales_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.revenue_pareto_curve(fact_rows(spark, data_dir))
+    return analytics.revenue_pareto_curve(fact_rows(spark, data_dir), landed_row_count(spark, data_dir))
 
 
 def supply_demand_gap(spark: SparkSession, data_dir: str) -> DataFrame:

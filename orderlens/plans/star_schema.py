@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import features, star
-from orderlens.plans.flows import clean_lines, enriched_lines
+from orderlens.plans.flows import clean_lines, enriched_lines, landed_row_count
 from orderlens.sources.order_lines import LINE_VERSION_KEY, order_lines_path, read_parquet_checked
 from orderlens.sources.tables import read_table, table_location, write_csv_table, write_table
 
@@ -48,11 +48,13 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written(spark, star.dim_product(clean_lines(spark, data_dir)), "dim_product")
+    bound = landed_row_count(spark, data_dir)
+    return _written(spark, star.dim_product(clean_lines(spark, data_dir), bound), "dim_product")
 
 
 def dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written(spark, star.dim_region(clean_lines(spark, data_dir)), "dim_region")
+    bound = landed_row_count(spark, data_dir)
+    return _written(spark, star.dim_region(clean_lines(spark, data_dir), bound), "dim_region")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +82,13 @@ def run_etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the row count of each written table.
     """
     read_parquet_checked(spark, order_lines_path(data_dir))
+    bound = landed_row_count(spark, data_dir)
     enriched = enriched_lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables = {
             "fact_orders": (star.fact_orders(enriched), ("order_year",)),
-            "dim_product": (star.dim_product(enriched), ()),
-            "dim_region": (star.dim_region(enriched), ()),
+            "dim_product": (star.dim_product(enriched, bound), ()),
+            "dim_region": (star.dim_region(enriched, bound), ()),
             "dim_date": (star.dim_date(enriched), ()),
         }
         for name, (df, parts) in tables.items():
