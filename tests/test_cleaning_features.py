@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlens.operators import analytics, cleaning, features, forecast, kpis, star
 from orderlens.plans import flows

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import drop_duplicate_lines
 from orderlens.operators.current_lines import latest_versions
