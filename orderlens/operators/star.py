@@ -56,5 +56,5 @@ def dim_date(clean: DataFrame, ts: str = "order_date") -> DataFrame:
 
 
 def fact_orders(enriched: DataFrame) -> DataFrame:
-    """Project the fact columns; one row per enriched line version."""
-    return enriched.select(*FACT_COLUMNS)
+    """Project the fact columns that exist (in fact order); one row per enriched line version."""
+    return enriched.select(*[c for c in FACT_COLUMNS if c in enriched.columns])

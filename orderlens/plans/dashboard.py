@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import analytics, dashboard, forecast, kpis
 from orderlens.plans.flows import fact_rows, landed_row_count
-from orderlens.sources.tables import write_table
+from orderlens.sources.tables import read_table, write_table
 
 DASHBOARD_TABLE = "dashboard_datasets"
 
@@ -64,7 +64,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         fact.unpersist()
     return (
-        spark.table(DASHBOARD_TABLE)
+        read_table(spark, DASHBOARD_TABLE)
         .groupBy("dataset")
         .agg(F.count(F.lit(1)).alias("records"))
         .orderBy("dataset")

@@ -10,7 +10,7 @@ from orderlens.operators import forecast, kpis, ml
 from orderlens.plans.flows import fact_rows, landed_row_count
 from orderlens.functions.scalars import scalar_columns
 from orderlens.plans.modeling import sales_forest
-from orderlens.sources.tables import table_location
+from orderlens.sources.tables import qualified, read_table, table_location
 
 REPORT_TABLE = "forecast_report"
 
@@ -70,8 +70,8 @@ def run_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .option("ignoreNullFields", "false")
             .mode("overwrite")
             .option("path", table_location(spark, REPORT_TABLE))
-            .saveAsTable(REPORT_TABLE)
+            .saveAsTable(qualified(spark, REPORT_TABLE))
         )
     finally:
         fact.unpersist()
-    return spark.table(REPORT_TABLE)
+    return read_table(spark, REPORT_TABLE)

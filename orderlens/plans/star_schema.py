@@ -82,13 +82,24 @@ def run_etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the row count of each written table.
     """
     read_parquet_checked(spark, order_lines_path(data_dir))
-    bound = landed_row_count(spark, data_dir)
-    enriched = enriched_lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return publish_star_schema(spark, enriched_lines(spark, data_dir), landed_row_count(spark, data_dir))
+
+
+def publish_star_schema(spark: SparkSession, enriched: DataFrame, row_bound: int | None = None) -> DataFrame:
+    """Replace the fact (partitioned by order_year when there are rows), the three dimensions and the CSV export.
+
+    The enriched lines are computed once and kept while the five outputs are
+    written.  Returns the row count of each table as written.
+    """
+    enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        fact = star.fact_orders(enriched)
+        # An empty partitioned write keeps no schema, so an empty fact is written unpartitioned.
+        fact_parts = ("order_year",) if "order_year" in fact.columns and not fact.isEmpty() else ()
         tables = {
-            "fact_orders": (star.fact_orders(enriched), ("order_year",)),
-            "dim_product": (star.dim_product(enriched, bound), ()),
-            "dim_region": (star.dim_region(enriched, bound), ()),
+            "fact_orders": (fact, fact_parts),
+            "dim_product": (star.dim_product(enriched, row_bound), ()),
+            "dim_region": (star.dim_region(enriched, row_bound), ()),
             "dim_date": (star.dim_date(enriched), ()),
         }
         for name, (df, parts) in tables.items():
@@ -96,5 +107,5 @@ def run_etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         write_csv_table(enriched, CLEAN_EXPORT_TABLE)
     finally:
         enriched.unpersist()
-    counts = [(name, spark.table(name).count()) for name in tables]
+    counts = [(name, read_table(spark, name).count()) for name in tables]
     return spark.createDataFrame(counts, "table_name string, row_count long")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.star import FACT_COLUMNS
+from orderlens.sources.tables import qualified, read_table
 
 
 def read_fact_table(spark: SparkSession, name: str = "fact_orders", view: str | None = "fact_orders") -> DataFrame:
@@ -13,9 +14,9 @@ def read_fact_table(spark: SparkSession, name: str = "fact_orders", view: str |
     The partition column is stored last on disk; it is moved back here.  Fails
     with the table name when the fact has not been published.
     """
-    if not spark.catalog.tableExists(name):
+    if not spark.catalog.tableExists(qualified(spark, name).replace("`", "")):
         raise FileNotFoundError(f"table not found: {name}; run the star-schema job first")
-    df = spark.table(name)
+    df = read_table(spark, name)
     df = df.select(*[c for c in FACT_COLUMNS if c in df.columns])
     if view:
         df.createOrReplaceTempView(view)

@@ -18,8 +18,13 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """Catalog-qualified table name, so a temporary view of the same name never shadows the table."""
+    return f"`{spark.catalog.currentCatalog()}`.`{spark.catalog.currentDatabase()}`.`{name}`"
+
+
 def _save(writer: DataFrameWriter, spark: SparkSession, name: str) -> None:
-    writer.mode("overwrite").option("path", table_location(spark, name)).saveAsTable(name)
+    writer.mode("overwrite").option("path", table_location(spark, name)).saveAsTable(qualified(spark, name))
 
 
 def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
@@ -32,7 +37,7 @@ def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fmt:
 
 def read_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a written table in the given column order (partition columns are stored last)."""
-    df = spark.table(name)
+    df = spark.read.table(qualified(spark, name))
     return df.select(*columns) if columns else df
 
 

@@ -57,6 +57,15 @@ def test_csv_lines_clean_and_enrich_like_landed_lines(spark, csv_path):
     }
 
 
+def test_csv_etl_publishes_star_schema(spark, csv_path):
+    from orderlens.plans.csv_lines import run_csv_etl
+
+    counts = {r.table_name: r.row_count for r in run_csv_etl(spark, csv_path).collect()}
+    assert counts == {"fact_orders": 7, "dim_product": 2, "dim_region": 4, "dim_date": 6}
+    fact = read_fact_table(spark)
+    assert "line_id" not in fact.columns and fact.columns[0] == "order_date"
+
+
 def test_fact_table_reads_back_in_published_order(spark, sf0001):
     from orderlens.plans import star_schema
 

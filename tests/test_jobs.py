@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from orderlens.plans import dashboard, report, star_schema
-from orderlens.sources.tables import table_location
+from orderlens.sources.tables import read_table, table_location
 
 
 def test_etl_fails_naming_the_missing_path(spark, tmp_path):
@@ -22,7 +22,7 @@ def test_etl_writes_tables_and_is_repeatable(spark, sf0001):
     second = {r.table_name: r.row_count for r in star_schema.run_etl_star_schema(spark, sf0001).collect()}
     assert first == second
     assert set(first) == {"fact_orders", "dim_product", "dim_region", "dim_date"}
-    fact = spark.table("fact_orders")
+    fact = read_table(spark, "fact_orders")
     assert fact.count() == first["fact_orders"]
     assert "order_year=" in " ".join(p.name for p in Path(table_location(spark, "fact_orders").replace("file:", "")).iterdir())
 
@@ -56,5 +56,5 @@ def test_report_document(spark, sf0001):
 def test_dashboard_publishes_six_datasets(spark, sf0001):
     counts = {r.dataset: r.records for r in dashboard.dashboard_refresh(spark, sf0001).collect()}
     assert counts["kpi_cards"] == 5 and len(counts) == 6
-    cards = spark.table(dashboard.DASHBOARD_TABLE).where("dataset = 'kpi_cards'").orderBy("position").collect()
+    cards = read_table(spark, dashboard.DASHBOARD_TABLE).where("dataset = 'kpi_cards'").orderBy("position").collect()
     assert [json.loads(c.record)["label"] for c in cards][0] == "Total Revenue"
