@@ -331,6 +331,7 @@ def supply_demand_gap(
 
 
 def demand_tier(ratio: Column, peak: float = 1.15, low: float = 0.85) -> Column:
+    """Peak above ``peak``, Low below ``low``, otherwise Normal (the edges are Normal)."""
     return (
         F.when(ratio > F.lit(peak), F.lit("Peak Demand"))
         .when(ratio < F.lit(low), F.lit("Low Demand"))

@@ -62,4 +62,5 @@ def merge_latest(
 
 
 def read_current(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:
+    """The current-lines table at ``location`` with the given columns."""
     return spark.read.parquet(location).select(*columns)

@@ -23,6 +23,7 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
 
 
 def add_calendar_features(df: DataFrame, ts: str = "order_date") -> DataFrame:
+    """Add order_year, order_month, order_quarter, order_week and order_dayofweek."""
     return df.withColumns(calendar_columns(F.col(ts)))
 
 

@@ -57,6 +57,7 @@ def holdout_flag(line_id: str = "line_id", seed: int = 42, test_every: int = 5)
 
 
 def with_holdout(rows: DataFrame, seed: int = 42) -> DataFrame:
+    """Add the is_test flag of the seeded hash split."""
     return rows.withColumn("is_test", holdout_flag(seed=seed))
 
 

@@ -14,27 +14,33 @@ DASHBOARD_TABLE = "dashboard_datasets"
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five dashboard cards with a value and display text."""
     return dashboard.kpi_cards(kpis.kpi_summary(fact_rows(spark, data_dir), landed_row_count(spark, data_dir)))
 
 
 def forecast_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart line of actuals then forecast, flagged for the two line styles."""
     series = forecast.monthly_series(fact_rows(spark, data_dir))
     return dashboard.forecast_chart_series(forecast.actuals_and_forecast(series))
 
 
 def category_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories ranked by mean stock-out risk for the risk bar chart."""
     return dashboard.category_risk_ranking(analytics.stockout_risk_by_category(fact_rows(spark, data_dir)))
 
 
 def late_rate_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets ranked by late rate against a 10% target, with revenue and gap."""
     return dashboard.late_rate_vs_target(fact_rows(spark, data_dir))
 
 
 def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month names, seasonality index, supply buffer and tier for the chart."""
     return dashboard.seasonality_profile(analytics.seasonality_index(fact_rows(spark, data_dir)))
 
 
 def revenue_delay_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category revenue against mean delay, split at the averages, with priorities flagged."""
     return dashboard.revenue_delay_quadrants(fact_rows(spark, data_dir))
 
 

@@ -14,11 +14,13 @@ from orderlens.sources.order_lines import order_lines_path, read_order_lines
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed order lines of a data folder, with the missing-value rule applied."""
     prepare(spark)
     return read_order_lines(spark, order_lines_path(data_dir))
 
 
 def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines with exact copies removed."""
     return cleaning.drop_duplicate_lines(raw_lines(spark, data_dir))
 
 
@@ -32,13 +34,16 @@ def _cleaned(spark: SparkSession, data_dir: str) -> cleaning.CleanLines:
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysis-ready lines: copies removed, times parsed, gaps filled, text trimmed."""
     return _cleaned(spark, data_dir).lines
 
 
 def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines with all per-line features."""
     cleaned = _cleaned(spark, data_dir)
     return features.enrich(cleaned.lines, cleaned.risk_stats)
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact rows built from a data folder's landed lines."""
     return star.fact_orders(enriched_lines(spark, data_dir))

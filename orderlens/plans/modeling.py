@@ -19,19 +19,23 @@ _FITTED: dict[tuple, RandomForestRegressionModel] = {}
 
 
 def risk_tier_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer class of each fact row's risk tier (missing tier is its own class)."""
     enc = ml.encode_risk_tier(fact_rows(spark, data_dir))
     return enc.select(*ml.KEY, "tier_label", ml.TIER_FEATURE)
 
 
 def sales_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows: calendar parts and tier code as features, line sales as label."""
     return ml.feature_rows(ml.encode_risk_tier(fact_rows(spark, data_dir)))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About 80/20 train/test flag from a seeded hash of the line id."""
     return ml.with_holdout(sales_feature_matrix(spark, data_dir)).select(*ml.KEY, "is_test")
 
 
 def split_rows(spark: SparkSession, data_dir: str, features=ml.ALL_FEATURES) -> DataFrame:
+    """Model rows with the train/test flag, for the given features."""
     return ml.with_holdout(ml.feature_rows(ml.encode_risk_tier(fact_rows(spark, data_dir)), features))
 
 
@@ -50,16 +54,19 @@ def sales_forest(
 
 
 def random_forest_sales_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the 100-tree sales forest."""
     model, rows = sales_forest(spark, data_dir)
     return ml.predict_holdout(model, rows)
 
 
 def forest_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out MAE, RMSE and R squared of the sales forest."""
     model, rows = sales_forest(spark, data_dir)
     return ml.regression_metrics(ml.predict_holdout(model, rows))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity-based importance of each feature in the sales forest."""
     model, _ = sales_forest(spark, data_dir)
     return ml.feature_importance(model, ml.ALL_FEATURES, spark)
 

@@ -53,11 +53,13 @@ def _normalized_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_partner_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner column's position, raw header and normalised name."""
     feed = read_partner_lines(spark, partner_lines_path(data_dir))
     return spark.createDataFrame(roles.header_map(feed), "position int, source_column string, column_name string")
 
 
 def bind_partner_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which partner column plays each canonical order role."""
     return roles.roles_frame(spark, roles.bind_roles(_normalized_feed(spark, data_dir).schema))
 
 

@@ -32,4 +32,5 @@ def reference_sql(name: str) -> str:
 
 
 def all_reference_sql() -> dict[str, str]:
+    """Reference SQL of every job that has some, by job name."""
     return {p.stem: reference_sql(p.stem) for p in sorted(HERE.glob("*.sql")) if p.name != CHAIN}

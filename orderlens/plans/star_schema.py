@@ -14,26 +14,31 @@ CLEAN_EXPORT_TABLE = "clean_order_lines_export"
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar year, month, quarter, ISO week and weekday of each clean line."""
     out = features.add_calendar_features(clean_lines(spark, data_dir))
     return out.select(*LINE_VERSION_KEY, "order_year", "order_month", "order_quarter", "order_week", "order_dayofweek")
 
 
 def delivery_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-day delivery delay and late flag of each clean line."""
     out = features.add_delivery_delay(clean_lines(spark, data_dir))
     return out.select(*LINE_VERSION_KEY, "delivery_delay_days", "is_late_delivery")
 
 
 def unit_economics_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per unit and profit margin of each clean line."""
     out = features.add_unit_economics(clean_lines(spark, data_dir))
     return out.select(*LINE_VERSION_KEY, "revenue_per_unit", "profit_margin_pct")
 
 
 def stockout_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock-out risk score and tier of each clean line."""
     out = features.add_stockout_risk(clean_lines(spark, data_dir))
     return out.select(*LINE_VERSION_KEY, "stockout_risk_score", "stockout_risk_tier")
 
 
 def enrich_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines with every calendar, delivery, unit-economics and risk feature."""
     return enriched_lines(spark, data_dir)
 
 
@@ -48,16 +53,19 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the category dimension (dense ids by code point) and return it as written."""
     bound = landed_row_count(spark, data_dir)
     return _written(spark, star.dim_product(clean_lines(spark, data_dir), bound), "dim_product")
 
 
 def dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the market dimension (dense ids by code point) and return it as written."""
     bound = landed_row_count(spark, data_dir)
     return _written(spark, star.dim_region(clean_lines(spark, data_dir), bound), "dim_region")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the date dimension of distinct order times and return it as written."""
     return _written(spark, star.dim_date(clean_lines(spark, data_dir)), "dim_date")
 
 

@@ -22,8 +22,10 @@ PRODUCT_SCHEMA = T.StructType(
 
 
 def products_path(data_dir: str) -> str:
+    """Where a data folder keeps the product catalog."""
     return f"{data_dir.rstrip('/')}/products.parquet"
 
 
 def read_products(spark: SparkSession, path: str) -> DataFrame:
+    """Read the product catalog with its declared schema; fails naming a missing path."""
     return read_parquet_checked(spark, path, PRODUCT_SCHEMA)

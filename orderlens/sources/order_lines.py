@@ -41,6 +41,7 @@ LABEL_COLUMNS = ["product_name", "product_type", "market", "country", "city", "s
 
 
 def order_lines_path(data_dir: str) -> str:
+    """Where a data folder keeps its landed order lines."""
     return f"{data_dir.rstrip('/')}/order_lines.parquet"
 
 

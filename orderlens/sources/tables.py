@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def table_location(spark: SparkSession, name: str) -> str:
+    """Folder of table ``name`` under the warehouse directory."""
     root = spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/{name}"
 

@@ -18,6 +18,7 @@ PARTITION = "ingest_month"
 
 
 def bronze_location(spark: SparkSession, source: str) -> str:
+    """Location of the bronze table for one source."""
     return table_location(spark, f"bronze_order_lines_{source_tag(source)}")
 
 
@@ -86,4 +87,5 @@ def ingest_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def read_bronze(spark: SparkSession, location: str) -> DataFrame:
+    """The bronze table in landed column order."""
     return spark.read.parquet(location).select(*ORDER_LINE_COLUMNS)

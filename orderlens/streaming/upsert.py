@@ -12,6 +12,7 @@ from orderlens.streaming.bronze import read_landed_stream
 
 
 def current_location(spark: SparkSession, source: str) -> str:
+    """Location of the streaming current-lines table for one source."""
     return table_location(spark, f"stream_current_order_lines_{source_tag(source)}")
 
 
@@ -31,4 +32,5 @@ def upsert_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def read_current_lines(spark: SparkSession, table: str) -> DataFrame:
+    """The current-lines table in landed column order."""
     return read_current(spark, table, ORDER_LINE_COLUMNS)
