@@ -10,12 +10,15 @@ Candidates are not expanded into all pairs of a band bucket.  First each member
 is compared with the bucket's smallest document.  Then only members that this
 left in different components are compared, so a large group of copies costs one
 comparison per document and yet no link between different groups is passed over.
+Where a large bucket stays divided, an exact prefix filter finds the pairs worth
+comparing: sets that similar must share one of their few rarest shingles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -31,6 +34,12 @@ SHINGLE_WORDS = 5
 #: 40 bands of 5 values: two documents at similarity 0.75 share no band in about 1 of 50,000 cases.
 BANDS, BAND_VALUES = 40, 5
 MIN_PERCENT = 75
+#: Divided buckets of more documents than this go through the prefix filter, smaller ones are compared across.
+LARGE_BUCKET = 64
+#: Set sizes that differ by less than this factor share a size class of the prefix filter.
+SIZE_STEP = 1.05
+#: Parity sketches hold so many 64-bit words.
+PARITY_WORDS = 16
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _word_hash = BoundedCache(xxhash.xxh3_64_intdigest)
@@ -111,6 +120,64 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(linked).select("a", "b")
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Per bit, whether an odd number of shingles falls on it.
+
+    Sketches differ in no more bits than their sets differ in shingles.
+    """
+    odd = np.bincount((shingles >> np.uint64(11)) % np.uint64(64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _sets(texts: pd.Series) -> pd.DataFrame:
+    sets = [shingle_set(t) for t in texts]
+    return pd.DataFrame({"shingles": [s.view(np.int64) for s in sets], "parity": [parity_sketch(s) for s in sets]})
+
+
+def _sharing_rare_shingles(placed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents with different roots that may be linked, by prefix filtering.
+
+    With shingles sorted by rarity, sets of x and y shingles (x <= y) at
+    similarity t have t / (1 + t) * (x + y) in common, so their beginnings of
+    x and y less that number, plus one, overlap.  Parity sketches then rule out
+    most pairs that differ in too many shingles.  ``placed`` has doc_id and root.
+    """
+    t = percent / 100
+    sets = F.pandas_udf(_sets, "shingles array<long>, parity array<long>")("text")
+    sets = reliable_checkpoint(texts.join(placed, "doc_id").select("doc_id", "root", sets.alias("s")).select("doc_id", "root", "s.*"))
+    each = sets.select("doc_id", "root", F.explode("shingles").alias("shingle"))
+    rarity = each.groupBy("shingle").agg(F.count("*").alias("held_by"))
+    ordered = (
+        each.join(rarity, "shingle")
+        .groupBy("doc_id", "root")
+        .agg(F.sort_array(F.collect_list(F.struct("held_by", "shingle"))).alias("s"))
+        .withColumn("n", F.size("s"))
+        .join(sets.select("doc_id", "parity"), "doc_id")
+    )
+    size_class = lambda n: F.floor(F.log(n) / F.log(F.lit(SIZE_STEP)))
+    rest = lambda n, common: F.expr(f"slice(s, 1, least(n, cast(n - ceil({common} - 1e-6) + 1 as int)))")
+    short = ordered.select(
+        F.col("doc_id").alias("x"),
+        F.col("root").alias("rx"),
+        F.col("n").alias("nx"),
+        F.col("parity").alias("px"),
+        size_class(F.col("n")).alias("class"),
+        F.explode(rest("n", f"{2 * t / (1 + t)} * n")["shingle"]).alias("shingle"),
+    )
+    classes = F.sequence(size_class(F.greatest(F.lit(1), F.ceil(F.col("n") * t - 1e-6))), size_class(F.col("n")))
+    long = ordered.withColumn("class", F.explode(classes)).select(
+        "doc_id", "root", "n", "parity", "class", F.explode(rest("n", f"{t / (1 + t)} * (n + floor(power({SIZE_STEP}, class)))")["shingle"]).alias("shingle")
+    )
+    different = reduce(add, (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("px")[i])) for i in range(PARITY_WORDS)))
+    return (
+        long.join(short, ["class", "shingle"])
+        .where("root <> rx and nx <= n")
+        .where(different <= (1 - t) / (1 + t) * (F.col("n") + F.col("nx")) + 1e-6)
+        .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_percent: int = MIN_PERCENT) -> DataFrame:
     """Group documents that near-duplicate links connect.
 
@@ -153,14 +220,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     placed = shared.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root")
     )
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("main"), F.max("root").alias("other")).where("main < other")
-    apart = placed.join(mixed.select("bucket", "main"), "bucket")
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("main"), F.max("root").alias("other"), F.count("*").alias("n")).where("main < other")
+    divided = reliable_checkpoint(placed.join(mixed.select("bucket", "main", "n"), "bucket"))
+    apart = divided.where(F.col("n") <= LARGE_BUCKET).drop("n")
+    large = divided.where(F.col("n") > LARGE_BUCKET).select("doc_id", "root").distinct()
     outside = apart.where("root > main").select("bucket", F.col("doc_id").alias("x"), F.col("n_shingles").alias("nx"), F.col("root").alias("rx"))
     second = (
         apart.join(outside, "bucket")
         .where("root < rx")
         .where(similar_sizes("n_shingles", "nx"))
         .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b"))
+        .union(_sharing_rare_shingles(large, candidates, min_percent))
         .distinct()
         .join(first.distinct(), ["a", "b"], "left_anti")
     )
