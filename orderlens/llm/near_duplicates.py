@@ -40,6 +40,8 @@ LARGE_BUCKET = 64
 SIZE_STEP = 1.05
 #: Parity sketches hold so many 64-bit words.
 PARITY_WORDS = 16
+#: Shingles are counted by so many hash values.
+COUNTERS = 65_536
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _word_hash = BoundedCache(xxhash.xxh3_64_intdigest)
@@ -145,15 +147,13 @@ def _sharing_rare_shingles(placed: DataFrame, texts: DataFrame, percent: int) ->
     t = percent / 100
     sets = F.pandas_udf(_sets, "shingles array<long>, parity array<long>")("text")
     sets = reliable_checkpoint(texts.join(placed, "doc_id").select("doc_id", "root", sets.alias("s")).select("doc_id", "root", "s.*"))
-    each = sets.select("doc_id", "root", F.explode("shingles").alias("shingle"))
-    rarity = each.groupBy("shingle").agg(F.count("*").alias("held_by"))
-    ordered = (
-        each.join(rarity, "shingle")
-        .groupBy("doc_id", "root")
-        .agg(F.sort_array(F.collect_list(F.struct("held_by", "shingle"))).alias("s"))
-        .withColumn("n", F.size("s"))
-        .join(sets.select("doc_id", "parity"), "doc_id")
-    )
+    # Any order is right as long as all sets share it; counts by hash value tell the common shingles well enough.
+    held = np.zeros(COUNTERS, np.int64)
+    counts = sets.select(F.explode("shingles").alias("s")).groupBy(F.pmod("s", F.lit(COUNTERS)).alias("i")).count()
+    for row in counts.collect():
+        held[row.i] = row["count"]
+    rarest_first = F.pandas_udf(lambda batch: batch.map(lambda s: s[np.lexsort((s, held[s % COUNTERS]))]), "array<long>")
+    ordered = sets.select("doc_id", "root", "parity", F.size("shingles").alias("n"), rarest_first("shingles").alias("s"))
     size_class = lambda n: F.floor(F.log(n) / F.log(F.lit(SIZE_STEP)))
     rest = lambda n, common: F.expr(f"slice(s, 1, least(n, cast(n - ceil({common} - 1e-6) + 1 as int)))")
     short = ordered.select(
@@ -162,11 +162,11 @@ def _sharing_rare_shingles(placed: DataFrame, texts: DataFrame, percent: int) ->
         F.col("n").alias("nx"),
         F.col("parity").alias("px"),
         size_class(F.col("n")).alias("class"),
-        F.explode(rest("n", f"{2 * t / (1 + t)} * n")["shingle"]).alias("shingle"),
+        F.explode(rest("n", f"{2 * t / (1 + t)} * n")).alias("shingle"),
     )
     classes = F.sequence(size_class(F.greatest(F.lit(1), F.ceil(F.col("n") * t - 1e-6))), size_class(F.col("n")))
     long = ordered.withColumn("class", F.explode(classes)).select(
-        "doc_id", "root", "n", "parity", "class", F.explode(rest("n", f"{t / (1 + t)} * (n + floor(power({SIZE_STEP}, class)))")["shingle"]).alias("shingle")
+        "doc_id", "root", "n", "parity", "class", F.explode(rest("n", f"{t / (1 + t)} * (n + floor(power({SIZE_STEP}, class)))")).alias("shingle")
     )
     different = reduce(add, (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("px")[i])) for i in range(PARITY_WORDS)))
     return (
