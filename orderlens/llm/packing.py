@@ -18,6 +18,7 @@ length and joins them to the runs.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm.common import BoundedCache, share_library
+from orderlens.llm.common import share_library
 from orderlens.session import reliable_checkpoint
 
 SEQUENCE_TOKENS = 2048
@@ -44,27 +45,44 @@ _NO_SPACE = "\x1c\x1d\x1e\x1f"
 _SPACE = re.compile(f"[^\\S{_NO_SPACE}]+")
 
 
-@lru_cache(maxsize=2)
-def _word_ids(tokenizer_file: str) -> BoundedCache:
+class WordIds:
     """Ids of white-space-separated words as bytes.  The vocabulary drops white space and never merges across it."""
-    tokenizer = Tokenizer.from_file(tokenizer_file)
 
-    def ids(word: str) -> bytes:
-        if word.isascii() and not word.islower() and word.lower() != word and "<|" not in word:
-            return cache[word.lower()]
-        if len(word) > 1 and word[-1] in _TRAILING and word[-2].isalpha():
-            return cache[word[:-1]] + cache[word[-1]]
-        return np.asarray(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
+        self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, words: set[str]) -> None:
+        """Encode those words that are new, in one call.
+
+        Words share parts that are encoded separately: they are lower-cased, and
+        a final mark after a letter is a token of its own.
+        """
+        if len(self.known) > self.limit:
+            self.known.clear()
+        self.known[""] = b""
+        new = list(words.difference(self.known))
+        bodies = [w.lower() if w.isascii() and "<|" not in w else w for w in new]
+        marks = [w[-1] if len(w) > 1 and w[-1] in _TRAILING and w[-2].isalpha() else "" for w in bodies]
+        bodies = [w[:-1] if mark else w for w, mark in zip(bodies, marks, strict=True)]
+        unknown = list(set(bodies).union(marks).difference(self.known))
+        for part, encoded in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
+            self.known[part] = array("I", encoded.ids).tobytes()
+        for word, body, mark in zip(new, bodies, marks, strict=True):
+            self.known[word] = self.known[body] + self.known[mark]
+
 
-    cache = BoundedCache(ids)
-    return cache
+@lru_cache(maxsize=2)
+def _word_ids(tokenizer_file: str) -> WordIds:
+    return WordIds(tokenizer_file)
 
 
-def token_ids(text: str | None, tokenizer_file: str) -> bytes:
-    """Ids of a whole text as little-endian unsigned 32-bit integers."""
-    text = text or ""
-    words = filter(None, _SPACE.split(text)) if any(c in text for c in _NO_SPACE) else text.split()
-    return b"".join(map(_word_ids(tokenizer_file).__getitem__, words))
+def token_ids(texts: list[str | None], tokenizer_file: str) -> list[bytes]:
+    """Ids of whole texts as little-endian unsigned 32-bit integers."""
+    words = [[w for w in _SPACE.split(t) if w] if any(c in t for c in _NO_SPACE) else t.split() for t in (t or "" for t in texts)]
+    ids = _word_ids(tokenizer_file)
+    ids.learn(set().union(*words))
+    return [b"".join(map(ids.known.__getitem__, w)) for w in words]
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -74,8 +92,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
         end = np.asarray([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = token_ids(text, tokenizer_file) + end
+            for doc_id, ids in zip(batch["doc_id"], token_ids(list(batch["text"]), tokenizer_file), strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, part))

@@ -4,8 +4,8 @@ The field tags each word as toxic or not, from the word, its beginnings and its
 neighbour's tag.  Its training tokens come from documents labelled as a whole:
 words that hardly occur outside toxic documents are chosen until each toxic
 document is explained by a few of them; similar words that are not needed for
-that stay out of training.  Forward-backward marginals of all words of a text
-are summed up to its score, and those above one half are its toxic spans.
+that stay out of training.  Forward-backward marginals above one
+half are a text's toxic spans, and their sum gives its score.
 
 Only labelled rows up to fixed numbers are used for fitting.  Every text is
 scored as a whole.
@@ -14,10 +14,12 @@ scored as a whole.
 from __future__ import annotations
 
 import heapq
+import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -92,15 +94,21 @@ class ToxicityModel:
     links: np.ndarray
     middle: float = 0.0
 
-    def word_odds(self, token: str) -> float:
-        word = plain_word(token)
-        total = self.bias + (float(self.weights[word_features(word)].sum()) if word else 0.0)
-        return float(np.exp(np.clip(total, -30, 30)))
+    def word_odds(self) -> Callable[[str], float]:
+        """A function that gives the toxic tag's odds for a token by itself."""
+        weights, bias = self.weights.tolist(), self.bias
+
+        def odds(token: str) -> float:
+            word = plain_word(token)
+            total = bias + sum([weights[i] for i in word_features(word)]) if word else bias
+            return math.exp(max(-30.0, min(30.0, total)))
+
+        return odds
 
     def marginals(self, texts: list[list[str]], odds: BoundedCache) -> list[np.ndarray]:
         """The probability of the toxic tag for every word of every text."""
         lengths = np.array([len(t) for t in texts], dtype=np.int64)
-        flat = np.fromiter((odds[w] for t in texts for w in t), float, lengths.sum())
+        flat = np.fromiter(map(odds.__getitem__, chain.from_iterable(texts)), float, lengths.sum())
         forward, backward = Chains(lengths).odds(flat, np.exp(self.links))
         product = forward * backward
         return np.split(product / (1 + product), np.cumsum(lengths)[:-1])
@@ -110,8 +118,12 @@ class ToxicityModel:
 
 
 def toxic_mass(marginals: np.ndarray) -> float:
-    """Squares keep the many near-zero marginals of a long text from adding up."""
-    return float((marginals**2).sum())
+    """The expected number of toxic words among those tagged so; without any, a tenth of the likeliest word's marginal.
+
+    The many near-zero marginals of a long text do not add up.
+    """
+    tagged = marginals[marginals > 0.5]
+    return float(tagged.sum()) if len(tagged) else 0.1 * float(marginals.max(initial=0.0))
 
 
 def _explaining(documents: list[list[str]]) -> set[str]:
@@ -242,7 +254,7 @@ def toxicity(model: ToxicityModel | None, text: Column) -> Column:
 
     @F.pandas_udf("score double, mass double, spans array<array<int>>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        odds = BoundedCache(model.word_odds) if model else None
+        odds = BoundedCache(model.word_odds()) if model else None
         for batch in batches:
             mass, spans = np.zeros(len(batch)), [[] for _ in range(len(batch))]
             if model and len(batch):

@@ -63,8 +63,8 @@ def test_repeated_long_rows_come_back(spark):
 def test_word_ids_equal_the_library():
     path = tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    for text in ODD:
-        assert np.frombuffer(token_ids(text, path), "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
+    for text, ids in zip(ODD, token_ids(ODD, path), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
 def test_packing_is_complete_and_tight(spark):
@@ -73,17 +73,17 @@ def test_packing_is_complete_and_tight(spark):
     texts = [*ODD, *("word " * rng.randrange(1, 900) for _ in range(150))]
     found = pack_documents(rows_of(spark, texts), path, capacity=512).collect()
     sequences: dict[int, list] = {}
+    encoded = [ids + bytes(4) for ids in token_ids(texts, path)]
     for r in found:
         sequences.setdefault(r.sequence_id, []).append(r)
-        ids = token_ids(texts[r.doc_id], path) + bytes(4)
-        assert r.ids_crc32 == zlib.crc32(ids[4 * r.start : 4 * (r.start + r.length)])
+        assert r.ids_crc32 == zlib.crc32(encoded[r.doc_id][4 * r.start : 4 * (r.start + r.length)])
     for rows in sequences.values():
         end = 0
         for r in sorted(rows, key=lambda r: r.offset):
             assert r.offset == end
             end += r.length
         assert end <= 512
-    total = sum(len(token_ids(t, path)) // 4 + 1 for t in texts)
+    total = sum(map(len, encoded)) // 4
     assert sum(r.length for r in found) == total
     assert len(sequences) <= 1.1 * total / 512 + 1
 
