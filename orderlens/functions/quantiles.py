@@ -4,21 +4,12 @@ Spark's built-in ``median`` keeps, per group, a map of every distinct value and
 merges it in a single task.  With a hot group (one market holding a third of
 all lines) or a continuous measure (margins), that map grows with the data.
 
-``exact_medians`` instead narrows a value range per target rank:
-
-1. One aggregate gives, per (group, column), the count n, minimum and maximum.
-   The interpolated median is the mean of the values at ranks
-   floor((n+1)/2) and floor(n/2)+1.
-2. While a target's candidate range still holds more than ``final_rows`` values,
-   one distributed pass splits the range into equal-width buckets and counts
-   each bucket; the bucket that holds the wanted rank becomes the new range
-   (its own min and max).  Each pass shrinks the range by the bucket count, so
-   a handful of passes reach a single value or a small candidate set.
-3. The remaining candidates (at most ``final_rows`` per target) are ranked with
-   a window partitioned by target, and the wanted rank is read off.
-
-The driver only ever holds per-target state and per-bucket counts, whose sizes
-are bounded by ``max_targets`` and ``max_bucket_rows``.
+``exact_medians`` instead narrows a value range per wanted rank.  The median of n
+values is the mean of those at ranks floor((n+1)/2) and floor(n/2)+1.  While a
+range still holds more than ``final_rows`` values, one distributed pass splits it
+into equal-width buckets and counts them, and the bucket with the wanted rank
+becomes the new range.  The few values left are ranked.  The ranges are a table,
+so any number of groups works.
 """
 
 from __future__ import annotations
@@ -27,241 +18,76 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns])
-    )
-    return (
-        df.select(*[F.col(b) for b in by], stacked.alias("_kv"))
-        .select(*by, F.col("_kv.column").alias("column"), F.col("_kv.v").alias("v"))
-        .where(F.col("v").isNotNull() & ~F.isnan("v"))
-    )
-
-
-def _targets_frame(spark, rows: list[dict], by_schema: list[T.StructField]) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("_tid", T.IntegerType(), False),
-            *by_schema,
-            T.StructField("column", T.StringType(), False),
-            T.StructField("_lo", T.DoubleType(), False),
-            T.StructField("_hi", T.DoubleType(), False),
-        ]
-    )
-    return spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema)
-
 
-def _join_targets(values: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
-    cond = [values["column"] == targets["column"]]
-    cond += [values[b].eqNullSafe(targets[b]) for b in by]
-    joined = values.join(F.broadcast(targets), cond, "inner")
-    return joined.select(targets["_tid"], targets["_lo"], targets["_hi"], values["v"]).where(
-        (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
-    )
+from orderlens.session import reliable_checkpoint
 
 
-SMALL_INPUT_ROWS = 250_000
+def _number(column: str):
+    """The column as a double; NaN counts as missing."""
+    v = F.col(column).cast("double")
+    return F.when(~F.isnan(v), v)
 
 
-def column_profile(df: DataFrame, columns: Sequence[str], row_bound: int | None = None) -> list[dict]:
-    """One pass over ``df``: per column the non-null count n, nulls, min, max, and exact sum and sum of squares.
+def column_profile(df: DataFrame, columns: Sequence[str], moments: bool = False) -> dict[str, dict]:
+    """One pass over ``df``: per column the non-null count n and the nulls.
 
-    Sums are decimals (values taken to 6 places), so moments derived from them
-    do not depend on partitioning.  When the caller guarantees that ``df`` has
-    at most SMALL_INPUT_ROWS rows (``row_bound``), the same pass also returns
-    each column's exact median (key ``median``) from its sorted values.
+    With ``moments`` also the exact sum and sum of squares, as decimals (values
+    taken to 6 places), so what is derived does not depend on partitioning.
     """
-    with_median = row_bound is not None and row_bound <= SMALL_INPUT_ROWS
     aggs = []
     for c in columns:
-        v = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
-        d = v.cast("decimal(28,6)")
-        aggs += [
-            F.count(v).alias(f"{c}__n"),
-            F.count_if(v.isNull()).alias(f"{c}__nulls"),
-            F.min(v).alias(f"{c}__lo"),
-            F.max(v).alias(f"{c}__hi"),
-            F.sum(d).alias(f"{c}__sum"),
-            F.sum(d * d).alias(f"{c}__sumsq"),
-        ]
-        if with_median:
-            aggs.append(F.array_sort(F.collect_list(v)).alias(f"{c}__sorted"))
-    agg = df.agg(*aggs)
-    if with_median:
-        # Only the middle values leave the aggregate; the sorted lists stay in the JVM.
-        picks = []
-        for c in columns:
-            s, n = F.col(f"{c}__sorted"), F.size(f"{c}__sorted")
-            lower = F.try_element_at(s, F.floor((n + 1) / 2).cast("int"))
-            upper = F.try_element_at(s, (F.floor(n / 2) + 1).cast("int"))
-            picks.append(F.when(n > 0, (lower + upper) / 2).alias(f"{c}__median"))
-        agg = agg.select(*[x for x in agg.columns if not x.endswith("__sorted")], *picks)
-    row = agg.first()
-    return [
-        {
-            "column": c,
-            "n": row[f"{c}__n"],
-            "nulls": row[f"{c}__nulls"],
-            "lo": row[f"{c}__lo"],
-            "hi": row[f"{c}__hi"],
-            "sum": row[f"{c}__sum"],
-            "sumsq": row[f"{c}__sumsq"],
-            **({"median": row[f"{c}__median"]} if with_median else {}),
-        }
-        for c in columns
-    ]
+        d = _number(c).cast("decimal(28,6)")
+        aggs += [F.count(_number(c)).alias(f"{c}__n"), F.count_if(_number(c).isNull()).alias(f"{c}__nulls")]
+        if moments:
+            aggs += [F.sum(d).alias(f"{c}__sum"), F.sum(d * d).alias(f"{c}__sumsq")]
+    row = df.agg(*aggs).first()
+    kinds = ("n", "nulls", "sum", "sumsq") if moments else ("n", "nulls")
+    return {c: {k: row[f"{c}__{k}"] for k in kinds} for c in columns}
+
+
+def _narrowed(values: DataFrame, ranges: DataFrame, buckets: int) -> DataFrame:
+    """Shrink each range to its bucket that holds the wanted rank."""
+    # Halve before subtracting so that extreme ranges cannot overflow to infinity.
+    place = (F.col("v") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2) * F.lit(float(buckets))
+    counts = (
+        values.join(ranges, "group")
+        .where("v between lo and hi")
+        .groupBy("group", "rank", "below", F.least(F.floor(place), F.lit(buckets - 1)).alias("bucket"))
+        .agg(F.count("*").alias("held"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+    )
+    until = F.col("below") + F.sum("held").over(Window.partitionBy("group", "rank").orderBy("bucket"))
+    return (
+        counts.withColumn("until", until)
+        .where("until >= rank and until - held < rank")
+        .select("group", "rank", (F.col("until") - F.col("held")).alias("below"), "held", "lo", "hi")
+    )
 
 
 def exact_medians(
-    df: DataFrame,
-    columns: Sequence[str],
-    by: Sequence[str] = (),
-    *,
-    profile: list[dict] | None = None,
-    row_bound: int | None = None,
-    final_rows: int = 250_000,
-    max_targets: int = 100_000,
-    max_bucket_rows: int = 200_000,
-    max_buckets: int = 4096,
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), *, final_rows: int = 250_000, buckets: int = 1024
 ) -> DataFrame:
     """Interpolated median of each column's non-null, non-NaN values per group.
 
     Returns one row per (group, column) with at least one value:
-    ``*by, column, median``.  Groups are compared null-safely.  A
-    ``column_profile`` of ``df`` (no groups) saves the first pass; a
-    ``row_bound`` of at most SMALL_INPUT_ROWS (a guaranteed upper bound on the
-    rows of ``df``) lets one aggregate sort the values instead.
+    ``*by, column, median``.  Null is a group of its own.
     """
-    spark = df.sparkSession
-    by = list(by)
-    by_fields = [T.StructField(f.name, f.dataType, True) for f in df.select(*by).schema.fields] if by else []
-    values = _long_values(df, columns, by)
-
-    if row_bound is not None and row_bound <= SMALL_INPUT_ROWS:
-        # Few rows in total: sort each group's values inside one aggregate and keep only the middle.
-        s = F.array_sort(F.collect_list("v"))
-        n = F.size(s)
-        lower = F.try_element_at(s, F.floor((n + 1) / 2).cast("int"))
-        upper = F.try_element_at(s, (F.floor(n / 2) + 1).cast("int"))
-        return values.groupBy(*by, "column").agg(((lower + upper) / 2).alias("median"))
-
-    if profile is not None and not by:
-        stats = [p for p in profile if p["n"]]
-    else:
-        stats = (
-            values.groupBy(*by, "column")
-            .agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .limit(max_targets + 1)
-            .collect()
-        )
-    if len(stats) > max_targets // 2:
-        raise ValueError(
-            f"exact_medians: more than {max_targets // 2} (group, column) pairs; "
-            "use an approximate median for this many groups"
-        )
-
-    # One target per wanted rank; state lives on the driver and stays small.
-    targets: list[dict] = []
-    for i, row in enumerate(stats):
-        n = row["n"]
-        key = {b: row[b] for b in by}
-        for which, rank in enumerate(sorted({(n + 1) // 2, n // 2 + 1})):
-            targets.append(
-                {
-                    "key": (i, which),
-                    "group": key,
-                    "column": row["column"],
-                    "rank": rank,
-                    "below": 0,
-                    "count": n,
-                    "lo": row["lo"],
-                    "hi": row["hi"],
-                    "value": None,
-                }
-            )
-
-    while True:
-        for t in targets:
-            if t["value"] is None and t["lo"] == t["hi"]:
-                t["value"] = t["lo"]
-        open_targets = [t for t in targets if t["value"] is None]
-        if not open_targets:
-            break
-        small = [t for t in open_targets if t["count"] <= final_rows]
-        large = [t for t in open_targets if t["count"] > final_rows]
-        if small:
-            _select_ranks(spark, values, small, by, by_fields)
-        if large:
-            _narrow(spark, values, large, by, by_fields, max_bucket_rows, max_buckets)
-
-    medians: dict[int, dict] = {}
-    for t in targets:
-        i, _ = t["key"]
-        entry = medians.setdefault(i, {**t["group"], "column": t["column"], "vals": []})
-        entry["vals"].append(t["value"])
-    out_rows = []
-    for i in sorted(medians):
-        entry = medians[i]
-        vals = entry.pop("vals")
-        entry["median"] = vals[0] if len(vals) == 1 else (vals[0] + vals[1]) / 2
-        out_rows.append(entry)
-    schema = T.StructType(
-        [*by_fields, T.StructField("column", T.StringType(), False), T.StructField("median", T.DoubleType(), True)]
-    )
-    return spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in out_rows], schema)
-
-
-def _target_rows(batch: list[dict], by: Sequence[str]) -> list[dict]:
-    return [
-        {"_tid": i, **{b: t["group"][b] for b in by}, "column": t["column"], "_lo": t["lo"], "_hi": t["hi"]}
-        for i, t in enumerate(batch)
-    ]
-
-
-def _select_ranks(spark, values, batch, by, by_fields) -> None:
-    """Rank the remaining candidates per target and read off the wanted rank."""
-    tf = _targets_frame(spark, _target_rows(batch, by), by_fields)
-    ranks = spark.createDataFrame(
-        [(i, t["rank"] - t["below"]) for i, t in enumerate(batch)], "_tid int, _want long"
-    )
-    cands = _join_targets(values, tf, by)
-    w = Window.partitionBy("_tid").orderBy("v")
-    picked = (
-        cands.withColumn("_rn", F.row_number().over(w))
-        .join(F.broadcast(ranks), ["_tid"])
-        .where(F.col("_rn") == F.col("_want"))
-        .select("_tid", "v")
-        .collect()
-    )
-    for row in picked:
-        batch[row["_tid"]]["value"] = row["v"]
-
-
-def _narrow(spark, values, batch, by, by_fields, max_bucket_rows, max_buckets) -> None:
-    """One bucket-count pass: shrink each target's range to the bucket holding its rank."""
-    buckets = max(16, min(max_buckets, max_bucket_rows // max(1, len(batch))))
-    tf = _targets_frame(spark, _target_rows(batch, by), by_fields)
-    cands = _join_targets(values, tf, by)
-    # Halve before subtracting so that extreme ranges cannot overflow to infinity.
-    width = F.col("_hi") / 2 - F.col("_lo") / 2
-    pos = (F.col("v") / 2 - F.col("_lo") / 2) / width * F.lit(float(buckets))
-    bucket = F.least(F.floor(pos), F.lit(buckets - 1)).cast("int")
-    counts = (
-        cands.withColumn("_b", bucket)
-        .groupBy("_tid", "_b")
-        .agg(F.count("*").alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
-        .collect()
-    )
-    per_target: dict[int, list] = {}
-    for row in counts:
-        per_target.setdefault(row["_tid"], []).append((row["_b"], row["c"], row["mn"], row["mx"]))
-    for i, t in enumerate(batch):
-        seen = t["below"]
-        for _, c, mn, mx in sorted(per_target.get(i, [])):
-            if seen + c >= t["rank"]:
-                t["below"], t["count"], t["lo"], t["hi"] = seen, c, mn, mx
+    # A struct compares its null fields as equal, so groups join without special cases.
+    pairs = F.explode(F.array(*(F.struct(F.struct(*by, F.lit(c).alias("column")).alias("group"), _number(c).alias("v")) for c in columns)))
+    values = df.select(pairs.alias("p")).select("p.*").where("v is not null").persist()
+    try:
+        ranges = values.groupBy("group").agg(F.count("*").alias("held"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        ranks = F.array_distinct(F.array(F.floor((F.col("held") + 1) / 2), F.floor(F.col("held") / 2) + 1))
+        ranges = ranges.select("group", F.explode(ranks).alias("rank"), F.lit(0).cast("long").alias("below"), "held", "lo", "hi")
+        while True:
+            ranges = reliable_checkpoint(ranges)
+            wide = (F.col("lo") < F.col("hi")) & (F.col("held") > final_rows)
+            if ranges.where(wide).isEmpty():
                 break
-            seen += c
+            ranges = ranges.where(~wide).union(_narrowed(values, ranges.where(wide), buckets))
+        position = F.col("below") + F.row_number().over(Window.partitionBy("group", "rank").orderBy("v"))
+        ranked = values.join(ranges.where("lo < hi"), "group").where("v between lo and hi").withColumn("position", position)
+        found = ranges.where("lo = hi").select("group", F.col("lo").alias("v")).union(ranked.where("position = rank").select("group", "v"))
+        medians = found.groupBy("group").agg((F.sum("v") / F.count("v")).alias("median"))
+        return reliable_checkpoint(medians.select("group.*", "median"))
+    finally:
+        values.unpersist()

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from orderlens.session import reliable_checkpoint
 
-SINGLE_TASK_LIMIT = 200_000
-
 
 def rank_with_running_sum(
     df: DataFrame,
@@ -18,23 +16,13 @@ def rank_with_running_sum(
     value: str,
     rank_col: str = "rank",
     sum_col: str = "running_sum",
-    row_bound: int | None = None,
 ) -> DataFrame:
     """Add a 1-based ``rank_col`` in ``order`` and the running sum of ``value`` up to each row.
 
-    ``order`` must be a total order (include tie-breakers).  Up to
-    SINGLE_TASK_LIMIT rows are ranked in one window; larger inputs are
+    ``order`` must be a total order (include tie-breakers).  Rows are
     range-partitioned, pinned with a checkpoint, ranked within each partition and
-    shifted by the row counts and sums of all earlier partitions.  ``row_bound``
-    is an optional guaranteed upper bound on the rows of ``df`` that saves the
-    counting pass.
+    shifted by the row counts and sums of all earlier partitions.
     """
-    small = row_bound <= SINGLE_TASK_LIMIT if row_bound is not None else df.count() <= SINGLE_TASK_LIMIT
-    if small:
-        w = Window.orderBy(*order)
-        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(rank_col, F.row_number().over(w)).withColumn(sum_col, F.sum(value).over(running))
-
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = reliable_checkpoint(ranged.withColumn("_pid", F.spark_partition_id()))
     within = Window.partitionBy("_pid").orderBy(*order)

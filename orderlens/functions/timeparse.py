@@ -7,7 +7,7 @@ Accepted shapes (the whole trimmed text must match one):
 * ``yyyy-MM-dd HH:mm:ss`` -- ISO, month and day with or without a leading zero.
 
 Anything else, and any impossible calendar value (month 31, 30 February,
-hour 25), gives null.  Nothing is guessed: a bare ``12:30`` or a day-first
+hour 25, second 60), gives null.  Nothing is guessed: a bare ``12:30`` or a day-first
 ``31/12/2023 08:00`` is null.  The shape check is a regular expression and the
 assembly ``try_make_timestamp_ntz``, both evaluated inside the JVM.
 """
@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import strip_whitespace
 
-MONTH_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
-ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+MONTH_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-5][0-9])?)?$"
+ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+#: A bare ISO day, read as midnight where a source is known to write such.
+ISO_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 SEPARATORS = "[-/: ]"
 
 
-def _assemble(trimmed: Column, parts: Column) -> Column:
+def _assemble(trimmed: Column, parts: Column, iso_days: bool = False) -> Column:
     def part(i: int) -> Column:
         return F.try_element_at(parts, F.lit(i)).cast("int")
 
@@ -38,6 +40,7 @@ def _assemble(trimmed: Column, parts: Column) -> Column:
     return (
         F.when(trimmed.rlike(MONTH_FIRST), month_first)
         .when(trimmed.rlike(ISO), iso)
+        .when(trimmed.rlike(ISO_DAY) & F.lit(iso_days), F.try_make_timestamp_ntz(part(1), part(2), part(3), *[F.lit(0)] * 3))
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 
@@ -48,7 +51,7 @@ def parse_timestamp(c: Column) -> Column:
     return _assemble(s, F.split(s, SEPARATORS))
 
 
-def parse_timestamp_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def parse_timestamp_columns(df: DataFrame, columns: Sequence[str], iso_days: bool = False) -> DataFrame:
     """Parse several text columns in place.
 
     The trimmed text and its parts are projected once per column before the
@@ -59,5 +62,5 @@ def parse_timestamp_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         helpers[f"_s_{c}"] = strip_whitespace(F.col(c))
     staged = df.withColumns(helpers)
     staged = staged.withColumns({f"_p_{c}": F.split(F.col(f"_s_{c}"), SEPARATORS) for c in columns})
-    parsed = staged.withColumns({c: _assemble(F.col(f"_s_{c}"), F.col(f"_p_{c}")) for c in columns})
+    parsed = staged.withColumns({c: _assemble(F.col(f"_s_{c}"), F.col(f"_p_{c}"), iso_days) for c in columns})
     return parsed.drop(*[f"_s_{c}" for c in columns], *[f"_p_{c}" for c in columns])

@@ -271,18 +271,14 @@ def top_products_per_category(fact: DataFrame, n: int = 10, salt_buckets: int =
     )
 
 
-def revenue_pareto_curve(fact: DataFrame, row_bound: int | None = None) -> DataFrame:
-    """Every (product, category) ranked by revenue with its cumulative share of all revenue.
-
-    ``row_bound`` (an upper bound on the fact rows, hence on the groups) lets
-    the ranking skip its counting pass.
-    """
+def revenue_pareto_curve(fact: DataFrame) -> DataFrame:
+    """Every (product, category) ranked by revenue with its cumulative share of all revenue."""
     g = fact.groupBy(F.col("product_name").alias("product"), F.col("product_type").alias("category")).agg(
         dec_sum("sales").alias("_rev_dec")
     )
     g = g.withColumn("total_revenue", round_half_away(F.col("_rev_dec").cast("double"), 2))
     order = [F.col("total_revenue").desc_nulls_last(), F.col("product"), F.col("category")]
-    ranked = rank_with_running_sum(g, order, "_rev_dec", "rank", "_cum", row_bound)
+    ranked = rank_with_running_sum(g, order, "_rev_dec", "rank", "_cum")
     total = scalar_columns(g.agg(F.sum("_rev_dec").cast("double").alias("total")))["total"]
     share = F.try_divide(F.col("_cum").cast("double") * F.lit(100.0), total)
     return ranked.select(
@@ -331,7 +327,7 @@ def supply_demand_gap(
 
 
 def demand_tier(ratio: Column, peak: float = 1.15, low: float = 0.85) -> Column:
-    """Peak above ``peak``, Low below ``low``, otherwise Normal (the edges are Normal)."""
+    """Peak above ``peak``, Low below ``low``, otherwise Normal (the edges are Normal).  Without a baseline to compare with, a month is Normal."""
     return (
         F.when(ratio > F.lit(peak), F.lit("Peak Demand"))
         .when(ratio < F.lit(low), F.lit("Low Demand"))
@@ -346,7 +342,7 @@ def seasonality_index(fact: DataFrame, peak: float = 1.15, low: float = 0.85) ->
     unweighted mean of the (at most twelve) monthly means.
     """
     g = fact.where(F.col("order_month").isNotNull()).groupBy("order_month").agg(exact_mean("sales").alias("_m"))
-    ratio = F.col("_m") / F.avg("_m").over(Window.partitionBy())
+    ratio = F.try_divide("_m", F.avg("_m").over(Window.partitionBy()))
     return (
         g.withColumn("_ratio", ratio)
         .select(
@@ -367,7 +363,7 @@ def category_seasonality_index(fact: DataFrame, peak: float = 1.15, low: float =
         .agg(exact_mean("sales").alias("_m"))
     )
     # At most twelve rows per category reach this window.
-    ratio = F.col("_m") / F.avg("_m").over(Window.partitionBy("product_type"))
+    ratio = F.try_divide("_m", F.avg("_m").over(Window.partitionBy("product_type")))
     return (
         g.withColumn("_ratio", ratio)
         .select(

@@ -2,8 +2,7 @@
 
 Lines are aggregated per product (map-side combined, so the hottest product is
 reduced on every executor) before they meet the catalog; the join then sees one
-row per product or (period, product).  The catalog side is broadcast only when
-its row count is under ``BROADCAST_ROWS``; otherwise Spark picks a shuffle join.
+row per product or (period, product).  Spark picks the join from the sizes it finds.
 """
 
 from __future__ import annotations
@@ -14,13 +13,6 @@ from pyspark.sql import functions as F
 from orderlens.functions.numeric import SUM_TYPE, round_half_away
 from orderlens.operators.analytics import period_label
 
-BROADCAST_ROWS = 1_000_000
-
-
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
-
-
 def sales_by_catalog_product(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Every catalog product with its lines, units and sales (0 when it sold nothing)."""
     per_product = clean.groupBy("product_id").agg(
@@ -49,7 +41,7 @@ def category_mismatch_report(clean: DataFrame, products: DataFrame) -> DataFrame
     per_pair = clean.groupBy("product_id", F.col("product_type").alias("line_type")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    cat = _maybe_broadcast(products.select("product_id", F.col("product_type").alias("catalog_type")))
+    cat = products.select("product_id", F.col("product_type").alias("catalog_type"))
     return (
         per_pair.join(cat, "product_id")
         .where(F.col("catalog_type") != F.col("line_type"))
@@ -71,7 +63,7 @@ def department_monthly_sales(clean: DataFrame, products: DataFrame) -> DataFrame
             F.sum(F.col("quantity").cast(SUM_TYPE)).alias("_u"),
         )
     )
-    cat = _maybe_broadcast(products.select("product_id", "department"))
+    cat = products.select("product_id", "department")
     return (
         per_product.join(cat, "product_id")
         .groupBy("period", "department")

@@ -39,16 +39,16 @@ def drop_duplicate_lines(lines: DataFrame) -> DataFrame:
     return drop_duplicate_rows(lines, LINE_VERSION_KEY)
 
 
-def parse_date_columns(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
-    """Parse text time columns to ``timestamp_ntz``; unreadable text becomes null."""
-    return parse_timestamp_columns(df, columns)
+def parse_date_columns(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS, iso_days: bool = False) -> DataFrame:
+    """Parse text time columns to ``timestamp_ntz``; unreadable text becomes null.  ``iso_days`` also takes bare ISO days."""
+    return parse_timestamp_columns(df, columns, iso_days)
 
 
 def median_fill_values(
-    df: DataFrame, columns: Sequence[str] = IMPUTED_COLUMNS, profile: list[dict] | None = None
+    df: DataFrame, columns: Sequence[str] = IMPUTED_COLUMNS
 ) -> dict[str, float | None]:
     """Exact interpolated median of each column over all rows of ``df``."""
-    found = {r["column"]: r["median"] for r in exact_medians(df, columns, profile=profile).collect()}
+    found = {r["column"]: r["median"] for r in exact_medians(df, columns).collect()}
     return {c: found.get(c) for c in columns}
 
 
@@ -84,20 +84,12 @@ class CleanLines:
     risk_stats: tuple
 
 
-def clean_with_stats(deduped: DataFrame, row_bound: int | None = None) -> CleanLines:
-    """Clean lines; one profile pass gives medians (or their bounds) and the filled moments of quantity and sales.
-
-    ``row_bound`` is an upper bound on the rows of ``deduped`` (for example the
-    landed row count); small inputs then get their medians in the same pass.
-    """
-    profile = column_profile(deduped, IMPUTED_COLUMNS, row_bound)
-    if all("median" in p for p in profile):
-        fills = {p["column"]: p["median"] for p in profile}
-    else:
-        fills = median_fill_values(deduped, IMPUTED_COLUMNS, profile)
-    by_col = {p["column"]: p for p in profile}
-    mq, sq = filled_moments(by_col["quantity"], fills["quantity"])
-    ms, ss = filled_moments(by_col["sales"], fills["sales"])
+def clean_with_stats(deduped: DataFrame) -> CleanLines:
+    """Clean lines, their medians, and the filled moments of quantity and sales."""
+    profile = column_profile(deduped, ("quantity", "sales"), moments=True)
+    fills = median_fill_values(deduped, IMPUTED_COLUMNS)
+    mq, sq = filled_moments(profile["quantity"], fills["quantity"])
+    ms, ss = filled_moments(profile["sales"], fills["sales"])
     return CleanLines(clean_lines(deduped, fills), fills, (mq, sq, ms, ss))
 
 
@@ -143,7 +135,7 @@ NUMERIC_AUDIT_COLUMNS = (
 
 
 def cleaning_audit(
-    raw: DataFrame, deduped: DataFrame, numeric: Sequence[str] = NUMERIC_AUDIT_COLUMNS, row_bound: int | None = None
+    raw: DataFrame, deduped: DataFrame, numeric: Sequence[str] = NUMERIC_AUDIT_COLUMNS
 ) -> DataFrame:
     """What cleaning did, as ``(metric, column, value)`` rows.
 
@@ -154,11 +146,8 @@ def cleaning_audit(
     spark = raw.sparkSession
     loaded = raw.count()
     kept = deduped.count()
-    profile = {p["column"]: p for p in column_profile(deduped, numeric, row_bound)}
-    if all("median" in p for p in profile.values()):
-        medians = {c: p["median"] for c, p in profile.items()}
-    else:
-        medians = median_fill_values(deduped, numeric, list(profile.values()))
+    profile = column_profile(deduped, numeric)
+    medians = median_fill_values(deduped, numeric)
     rows = [
         ("rows_loaded", None, float(loaded)),
         ("columns_loaded", None, float(len(raw.columns))),

@@ -42,18 +42,18 @@ def merge_latest(
     cols = batch.columns
     incoming = latest_versions(batch, key, version).withColumn("_bucket", _bucket(key, buckets))
     if not _exists(spark, location):
-        # One writer per bucket, so each bucket gets one set of files.
-        incoming.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(location)
+        # Several tasks may write a large bucket; small ones share a task.
+        incoming.hint("rebalance", "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(location)
         return
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]  # at most `buckets` values
     if not touched:
         return
-    current = spark.read.parquet(location).where(F.col("_bucket").isin(touched)).select(*cols, "_bucket")
+    current = spark.read.schema(incoming.schema).parquet(location).where(F.col("_bucket").isin(touched)).select(*cols, "_bucket")
     merged = latest_versions(current.unionByName(incoming), key, version)
     # Cut lineage from the files before overwriting the partitions they were read from.
     merged = reliable_checkpoint(merged.select(*cols, _bucket(key, buckets).alias("_bucket")))
     (
-        merged.repartition("_bucket")
+        merged.hint("rebalance", "_bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_bucket")

@@ -70,22 +70,21 @@ def _kpis(fact: DataFrame, by: Sequence[str], margin_medians: DataFrame) -> Data
     )
 
 
-def kpi_summary(fact: DataFrame, row_bound: int | None = None) -> DataFrame:
+def kpi_summary(fact: DataFrame) -> DataFrame:
     """One row of headline figures.
 
     avg_profit_margin_pct is the exact interpolated median of line margins, not
     the mean.  The monthly mean averages the sales sums of the months present.
-    ``row_bound`` is an optional guaranteed upper bound on the fact rows.
     """
-    medians = exact_medians(fact, ["profit_margin_pct"], row_bound=row_bound)
+    medians = exact_medians(fact, ["profit_margin_pct"])
     if medians.isEmpty():
         medians = fact.sparkSession.createDataFrame([(None,)], "median double")
     return _kpis(fact, [], medians.select("median"))
 
 
-def kpi_summary_by_market(fact: DataFrame, row_bound: int | None = None) -> DataFrame:
+def kpi_summary_by_market(fact: DataFrame) -> DataFrame:
     """The headline figures per market, with the same definitions as ``kpi_summary``."""
-    medians = exact_medians(fact, ["profit_margin_pct"], by=["market"], row_bound=row_bound).select("market", "median")
+    medians = exact_medians(fact, ["profit_margin_pct"], by=["market"]).select("market", "median")
     return _kpis(fact, ["market"], medians).orderBy("market")
 
 
@@ -149,27 +148,30 @@ def approx_delay_quantiles_by_market(fact: DataFrame, accuracy: int = 1_000) ->
     ).orderBy("market")
 
 
-EXACT_BELOW = 1_000
+#: Counts under 100 are promised to be exact; estimates up to here may stand for one.
+EXACT_BELOW = 120
 
 
 def approx_distinct_by_market(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Lines (exact) and distinct orders and customers per market from HyperLogLog++ sketches.
 
-    Sketch estimates have a relative standard deviation of ``rsd``.  Markets
-    whose estimate is below EXACT_BELOW are recounted exactly: their distinct
-    (market, id) pairs are few by definition, so the recount is cheap and
-    small counts are never off.
+    Sketch estimates have a relative standard deviation of ``rsd``.  An estimate
+    below EXACT_BELOW is replaced by an exact count of that measure alone, whose
+    distinct (market, id) pairs are few by definition.
     """
     approx = lines.groupBy("market").agg(
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("order_id", rsd).alias("_ao"),
         F.approx_count_distinct("customer_id", rsd).alias("_ac"),
     )
-    small = approx.where((F.col("_ao") < EXACT_BELOW) | (F.col("_ac") < EXACT_BELOW)).select("market")
-    exact = (
-        lines.join(small, lines["market"].eqNullSafe(small["market"]), "left_semi")
-        .groupBy("market")
-        .agg(F.count_distinct("order_id").alias("_eo"), F.count_distinct("customer_id").alias("_ec"))
+    small = approx.where((F.col("_ao") < EXACT_BELOW) | (F.col("_ac") < EXACT_BELOW)).select(
+        F.col("market").alias("_m"), (F.col("_ao") < EXACT_BELOW).alias("_few_o"), (F.col("_ac") < EXACT_BELOW).alias("_few_c")
+    )
+    few = lines.join(small, lines["market"].eqNullSafe(small["_m"]))
+    orders, customers = F.when(F.col("_few_o"), F.col("order_id")), F.when(F.col("_few_c"), F.col("customer_id"))
+    exact = few.groupBy("market").agg(
+        F.when(F.bool_or("_few_o"), F.count_distinct(orders)).alias("_eo"),
+        F.when(F.bool_or("_few_c"), F.count_distinct(customers)).alias("_ec"),
     )
     joined = approx.join(exact, approx["market"].eqNullSafe(exact["market"]), "left").select(
         approx["market"], "lines", "_ao", "_ac", "_eo", "_ec"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import catalog
-from orderlens.plans.flows import clean_lines
+from orderlens.plans.flows import clean_lines, unfilled_lines
 from orderlens.sources.catalog import products_path, read_products
 
 
@@ -20,7 +20,7 @@ def sales_by_catalog_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose typed category differs from their product's catalog category."""
-    return catalog.category_mismatch_report(clean_lines(spark, data_dir), _products(spark, data_dir))
+    return catalog.category_mismatch_report(unfilled_lines(spark, data_dir), _products(spark, data_dir))
 
 
 def department_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

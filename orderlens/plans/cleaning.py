@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning
 from orderlens.operators.current_lines import latest_versions, merge_latest, read_current
-from orderlens.plans.flows import clean_lines, deduped_lines, landed_row_count, raw_lines
+from orderlens.plans.flows import clean_lines, deduped_lines, raw_lines
 from orderlens.session import source_tag
 from orderlens.sources.order_lines import LINE_VERSION_KEY, ORDER_LINE_COLUMNS, order_lines_path
 from orderlens.sources.tables import table_location
@@ -31,7 +31,7 @@ def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_numeric_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, quantity and profit with gaps filled by each column's exact median."""
-    fills = cleaning.clean_with_stats(deduped_lines(spark, data_dir), landed_row_count(spark, data_dir)).fills
+    fills = cleaning.clean_with_stats(deduped_lines(spark, data_dir)).fills
     filled = cleaning.impute_medians(deduped_lines(spark, data_dir), fills=fills)
     return filled.select(*LINE_VERSION_KEY, "sales", "quantity", "profit")
 
@@ -64,7 +64,7 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows loaded, duplicates removed, rows kept, and per numeric column the nulls filled and median."""
     raw = raw_lines(spark, data_dir)
-    return cleaning.cleaning_audit(raw, cleaning.drop_duplicate_lines(raw), row_bound=landed_row_count(spark, data_dir))
+    return cleaning.cleaning_audit(raw, cleaning.drop_duplicate_lines(raw))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,13 +24,8 @@ def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_duplicate_lines(raw_lines(spark, data_dir))
 
 
-def landed_row_count(spark: SparkSession, data_dir: str) -> int:
-    """Rows landed, an upper bound for every later step (Parquet answers this from file footers)."""
-    return raw_lines(spark, data_dir).count()
-
-
 def _cleaned(spark: SparkSession, data_dir: str) -> cleaning.CleanLines:
-    return cleaning.clean_with_stats(deduped_lines(spark, data_dir), landed_row_count(spark, data_dir))
+    return cleaning.clean_with_stats(deduped_lines(spark, data_dir))
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +33,11 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cleaned(spark, data_dir).lines
 
 
+def unfilled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines whose numeric gaps stay open, for jobs that read no filled number; no median is computed."""
+    return cleaning.clean_lines(deduped_lines(spark, data_dir), dict.fromkeys(cleaning.IMPUTED_COLUMNS))
+
+
 def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines with all per-line features."""
     cleaned = _cleaned(spark, data_dir)

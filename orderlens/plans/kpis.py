@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import kpis
-from orderlens.plans.flows import clean_lines, fact_rows, landed_row_count
+from orderlens.plans.flows import fact_rows, unfilled_lines
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures in one row: revenue, monthly mean, profit, units, delay, late rate, median margin."""
-    return kpis.kpi_summary(fact_rows(spark, data_dir), landed_row_count(spark, data_dir))
+    return kpis.kpi_summary(fact_rows(spark, data_dir))
 
 
 def kpi_summary_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every market."""
-    return kpis.kpi_summary_by_market(fact_rows(spark, data_dir), landed_row_count(spark, data_dir))
+    return kpis.kpi_summary_by_market(fact_rows(spark, data_dir))
 
 
 def risk_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,4 +40,4 @@ def approx_delay_quantiles_by_market(spark: SparkSession, data_dir: str) -> Data
 
 def approx_distinct_orders_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders and customers per market from HyperLogLog sketches, exact when small."""
-    return kpis.approx_distinct_by_market(clean_lines(spark, data_dir))
+    return kpis.approx_distinct_by_market(unfilled_lines(spark, data_dir))

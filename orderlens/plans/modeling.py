@@ -1,19 +1,19 @@
 """Sales-model jobs: encoding, feature rows, split, forest predictions, scores and importances.
 
-One fitted forest per (application, source folder, feature set) is kept and
+One fitted forest per (application, source files, feature set) is kept and
 shared by the prediction, metric and importance outputs, so they describe the
-same model.
+same model.  New or changed files get a new forest.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.operators import ml
 from orderlens.plans.flows import fact_rows
+from orderlens.sources.order_lines import order_lines_path
 
 _FITTED: dict[tuple, RandomForestRegressionModel] = {}
 
@@ -39,12 +39,20 @@ def split_rows(spark: SparkSession, data_dir: str, features=ml.ALL_FEATURES) ->
     return ml.with_holdout(ml.feature_rows(ml.encode_risk_tier(fact_rows(spark, data_dir)), features))
 
 
+def source_version(spark: SparkSession, data_dir: str) -> int | None:
+    """A checksum of the names, sizes and modification times of the files with order lines."""
+    files = spark.read.parquet(order_lines_path(data_dir)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    )
+    return files.distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+
+
 def sales_forest(
     spark: SparkSession, data_dir: str, features=ml.ALL_FEATURES, settings: ml.ForestSettings | None = None
 ) -> tuple[RandomForestRegressionModel, DataFrame]:
     """The fitted forest for this source and feature set, and the split rows it was fitted on."""
     settings = settings or ml.ForestSettings()
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(features), settings)
+    key = (spark.sparkContext.applicationId, source_version(spark, data_dir), tuple(features), settings)
     rows = split_rows(spark, data_dir, features)
     model = _FITTED.get(key)
     if model is None:

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import features, star
-from orderlens.plans.flows import clean_lines, enriched_lines, landed_row_count
+from orderlens.plans.flows import clean_lines, enriched_lines, unfilled_lines
 from orderlens.sources.order_lines import LINE_VERSION_KEY, order_lines_path, read_parquet_checked
 from orderlens.sources.tables import read_table, table_location, write_csv_table, write_table
 
@@ -15,13 +15,13 @@ CLEAN_EXPORT_TABLE = "clean_order_lines_export"
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar year, month, quarter, ISO week and weekday of each clean line."""
-    out = features.add_calendar_features(clean_lines(spark, data_dir))
+    out = features.add_calendar_features(unfilled_lines(spark, data_dir))
     return out.select(*LINE_VERSION_KEY, "order_year", "order_month", "order_quarter", "order_week", "order_dayofweek")
 
 
 def delivery_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-day delivery delay and late flag of each clean line."""
-    out = features.add_delivery_delay(clean_lines(spark, data_dir))
+    out = features.add_delivery_delay(unfilled_lines(spark, data_dir))
     return out.select(*LINE_VERSION_KEY, "delivery_delay_days", "is_late_delivery")
 
 
@@ -54,19 +54,17 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the category dimension (dense ids by code point) and return it as written."""
-    bound = landed_row_count(spark, data_dir)
-    return _written(spark, star.dim_product(clean_lines(spark, data_dir), bound), "dim_product")
+    return _written(spark, star.dim_product(unfilled_lines(spark, data_dir)), "dim_product")
 
 
 def dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the market dimension (dense ids by code point) and return it as written."""
-    bound = landed_row_count(spark, data_dir)
-    return _written(spark, star.dim_region(clean_lines(spark, data_dir), bound), "dim_region")
+    return _written(spark, star.dim_region(unfilled_lines(spark, data_dir)), "dim_region")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the date dimension of distinct order times and return it as written."""
-    return _written(spark, star.dim_date(clean_lines(spark, data_dir)), "dim_date")
+    return _written(spark, star.dim_date(unfilled_lines(spark, data_dir)), "dim_date")
 
 
 def export_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +88,10 @@ def run_etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the row count of each written table.
     """
     read_parquet_checked(spark, order_lines_path(data_dir))
-    return publish_star_schema(spark, enriched_lines(spark, data_dir), landed_row_count(spark, data_dir))
+    return publish_star_schema(spark, enriched_lines(spark, data_dir))
 
 
-def publish_star_schema(spark: SparkSession, enriched: DataFrame, row_bound: int | None = None) -> DataFrame:
+def publish_star_schema(spark: SparkSession, enriched: DataFrame) -> DataFrame:
     """Replace the fact (partitioned by order_year when there are rows), the three dimensions and the CSV export.
 
     The enriched lines are computed once and kept while the five outputs are
@@ -106,8 +104,8 @@ def publish_star_schema(spark: SparkSession, enriched: DataFrame, row_bound: int
         fact_parts = ("order_year",) if "order_year" in fact.columns and not fact.isEmpty() else ()
         tables = {
             "fact_orders": (fact, fact_parts),
-            "dim_product": (star.dim_product(enriched, row_bound), ()),
-            "dim_region": (star.dim_region(enriched, row_bound), ()),
+            "dim_product": (star.dim_product(enriched), ()),
+            "dim_region": (star.dim_region(enriched), ()),
             "dim_date": (star.dim_date(enriched), ()),
         }
         for name, (df, parts) in tables.items():

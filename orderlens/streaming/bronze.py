@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.session import prepare, source_tag, stream_state_dir
 from orderlens.sources.order_lines import (
@@ -15,6 +16,8 @@ from orderlens.sources.order_lines import (
 from orderlens.sources.tables import table_location
 
 PARTITION = "ingest_month"
+#: Declared, so that a table whose first write left no file can still be read.
+BRONZE_SCHEMA = T.StructType([*ORDER_LINE_SCHEMA.fields, T.StructField(PARTITION, T.StringType())])
 
 
 def bronze_location(spark: SparkSession, source: str) -> str:
@@ -62,7 +65,7 @@ def append_new_lines(spark: SparkSession, batch: DataFrame, location: str) -> No
         # Copies share ingested_at, so only landed rows inside the batch's time range can match;
         # the month filter prunes partitions and the range filter uses Parquet min/max statistics.
         landed = (
-            spark.read.parquet(location)
+            spark.read.schema(BRONZE_SCHEMA).parquet(location)
             .where(F.col(PARTITION).isin(span["months"]))
             .where(F.col("ingested_at").between(span["lo"], span["hi"]))
             .select(*LINE_VERSION_KEY, PARTITION)
@@ -88,4 +91,4 @@ def ingest_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 def read_bronze(spark: SparkSession, location: str) -> DataFrame:
     """The bronze table in landed column order."""
-    return spark.read.parquet(location).select(*ORDER_LINE_COLUMNS)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(location).select(*ORDER_LINE_COLUMNS)

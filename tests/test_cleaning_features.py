@@ -127,9 +127,23 @@ def test_seasonality_index_averages_100(spark, dirty_dir):
     assert abs(sum(idx) / len(idx) - 100.0) < 0.1
 
 
-def test_single_pass_and_narrowing_medians_agree(spark, sf001):
-    deduped = flows.deduped_lines(spark, sf001)
-    small = cleaning.clean_with_stats(deduped, row_bound=10**5)
-    large = cleaning.clean_with_stats(deduped, row_bound=None)
-    assert small.fills == large.fills
-    assert small.risk_stats == large.risk_stats
+def test_audit_takes_ids_of_any_size(spark, tmp_path):
+    folder = write_lines(spark, [line(10**18 + i, "1/2/2023 10:00", order_id=9 * 10**18, ingested_at=dt.datetime(2024, 6, 1)) for i in range(12)], tmp_path)
+    raw = flows.raw_lines(spark, folder)
+    audit = {(r.metric, r.column): r.value for r in cleaning.cleaning_audit(raw, cleaning.drop_duplicate_lines(raw)).collect()}
+    assert audit["median", "order_id"] == 9e18
+    assert audit["rows_kept", None] == 12
+
+
+def test_seasonality_of_a_category_without_sales(spark, tmp_path):
+    rows = [line(i, f"{m}/2/2023 10:00", sales=0.0, product_type="Free") for i, m in enumerate((1, 1, 2))]
+    fact = flows.fact_rows(spark, write_lines(spark, rows, tmp_path))
+    for index in (analytics.seasonality_index(fact), analytics.category_seasonality_index(fact)):
+        assert [(r.month, r.seasonality_index, r.demand_tier) for r in index.collect()] == [(1, None, "Normal"), (2, None, "Normal")]
+
+
+def test_impossible_seconds_and_short_iso_hours_are_not_times(spark):
+    texts = ["1/2/2023 23:59:60", "2023-01-05 8:00:00", "2023-01-05 08:00:60", "2023-01-05", "2023-01-05 08:00:59"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.t is not None for r in cleaning.parse_date_columns(df, ["t"]).collect()] == [False, False, False, False, True]
+    assert [r.t is not None for r in cleaning.parse_date_columns(df, ["t"], iso_days=True).collect()] == [False, False, False, True, True]

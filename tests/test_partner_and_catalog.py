@@ -82,3 +82,10 @@ def test_catalog_reports(spark):
     assert by_product == [(1, "Saw", "Tools", "Hardware", 2, 3.0, 15.0), (2, "Kite", "Toys", "Play", 0, 0.0, 0.0)]
     assert [tuple(r) for r in catalog.category_mismatch_report(lines, products).collect()] == [("Tools", "TOOLS", 1)]
     assert [tuple(r) for r in catalog.department_monthly_sales(lines, products).collect()] == [("2024-01", "Hardware", 2, 15.0, 3.0)]
+
+
+def test_an_override_never_gives_one_column_two_roles(spark):
+    schema = spark.createDataFrame([], "net_amount double, other_amount double").schema
+    bound = roles.bind_roles(schema, {"profit": "net_amount"})
+    assert bound["profit"] == "net_amount"
+    assert len(set(bound.values())) == len(bound)

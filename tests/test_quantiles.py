@@ -43,7 +43,7 @@ def test_narrowing_path_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     got = {
         r.g: r.median
-        for r in exact_medians(df, ["v"], by=["g"], final_rows=50, max_buckets=16).collect()
+        for r in exact_medians(df, ["v"], by=["g"], final_rows=50, buckets=16).collect()
     }
     for g in ("hot", "small", None, "wide"):
         assert got[g] == brute_median([v for k, v in rows if k == g]), g
@@ -53,9 +53,15 @@ def test_narrowing_path_matches_brute_force(spark):
 @given(st.lists(st.one_of(st.none(), st.integers(-50, 50).map(float)), min_size=1, max_size=60))
 def test_property_matches_numpy(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = [r.median for r in exact_medians(df, ["v"], final_rows=8, max_buckets=16).collect()]
+    got = [r.median for r in exact_medians(df, ["v"], final_rows=8, buckets=16).collect()]
     present = [v for v in values if v is not None]
     if not present:
         assert got == []
     else:
         assert got == [float(np.median(present))]
+
+
+def test_more_groups_than_a_driver_should_hold(spark):
+    df = spark.range(120_000).selectExpr("id % 60000 AS g", "CAST(id AS DOUBLE) AS v")
+    medians = exact_medians(df, ["v"], by=["g"], final_rows=1)
+    assert medians.where("median = g + 30000").count() == 60_000

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from orderlens.functions import ids, ranking
 
 
-def test_running_sum_over_partitions_matches_window(spark, monkeypatch):
+def test_running_sum_over_partitions_matches_window(spark):
     rng = random.Random(11)
     rows = [(f"p{i:04d}", float(rng.randint(0, 50))) for i in range(500)]
     df = spark.createDataFrame(rows, "product string, revenue double").repartition(6)
     order = [F.col("revenue").desc(), F.col("product")]
-    monkeypatch.setattr(ranking, "SINGLE_TASK_LIMIT", 10)
     got = ranking.rank_with_running_sum(df, order, "revenue", "rank", "cum").select("product", "rank", "cum")
     w = Window.orderBy(*order)
     want = df.select(
@@ -26,10 +25,9 @@ def test_running_sum_over_partitions_matches_window(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_dense_ids_over_partitions_match_sorted_values(spark, monkeypatch):
+def test_dense_ids_over_partitions_match_sorted_values(spark):
     values = [f"v{i % 97:03d}" for i in range(1000)] + ["Ä", "a", "Z", None]
     df = spark.createDataFrame([(v,) for v in values], "value string").repartition(5)
-    monkeypatch.setattr(ids, "SINGLE_TASK_LIMIT", 3)
     got = sorted(tuple(r) for r in ids.dense_ids(df, "value", "id").collect())
     distinct = sorted({v for v in values if v is not None}, key=lambda s: s.encode("utf-8"))
     assert got == [(i, v) for i, v in enumerate(distinct)]
