@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,21 @@ class BoundedCache(dict):
         return value
 
 
+def text_slices(texts: Sequence[str | None], characters: int = 4_000_000) -> Iterator[slice]:
+    """Cut a batch so that the texts of a slice have about that many characters, or are a single text.
+
+    Words as Python objects take many times the memory of their text, so they are held for a slice at a time.
+    """
+    start = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text or "") > characters:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text or "")
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
 def share_library(spark: SparkSession) -> None:
     """Let Python workers import this library from where the driver found it.
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm.common import share_library
+from orderlens.llm.common import share_library, text_slices
 from orderlens.session import reliable_checkpoint
 
 SEQUENCE_TOKENS = 2048
@@ -48,7 +48,7 @@ _SPACE = re.compile(f"[^\\S{_NO_SPACE}]+")
 class WordIds:
     """Ids of white-space-separated words as bytes.  The vocabulary drops white space and never merges across it."""
 
-    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, limit: int = 500_000):
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
         self.known: dict[str, bytes] = {}
 
@@ -77,12 +77,18 @@ def _word_ids(tokenizer_file: str) -> WordIds:
     return WordIds(tokenizer_file)
 
 
+def _words(text: str) -> list[str]:
+    return [w for w in _SPACE.split(text) if w] if any(c in text for c in _NO_SPACE) else text.split()
+
+
 def token_ids(texts: list[str | None], tokenizer_file: str) -> list[bytes]:
     """Ids of whole texts as little-endian unsigned 32-bit integers."""
-    words = [[w for w in _SPACE.split(t) if w] if any(c in t for c in _NO_SPACE) else t.split() for t in (t or "" for t in texts)]
-    ids = _word_ids(tokenizer_file)
-    ids.learn(set().union(*words))
-    return [b"".join(map(ids.known.__getitem__, w)) for w in words]
+    ids, out = _word_ids(tokenizer_file), []
+    for part in text_slices(texts):
+        words = [_words(t or "") for t in texts[part]]
+        ids.learn(set().union(*words))
+        out += [b"".join(map(ids.known.__getitem__, w)) for w in words]
+    return out
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import BoundedCache, share_library
+from orderlens.llm.common import BoundedCache, share_library, text_slices
 from orderlens.session import reliable_checkpoint
 
 #: Bounds of the training sample: documents per class, training windows per kind, words of a window.
@@ -258,10 +258,12 @@ def toxicity(model: ToxicityModel | None, text: Column) -> Column:
         for batch in batches:
             mass, spans = np.zeros(len(batch)), [[] for _ in range(len(batch))]
             if model and len(batch):
-                for i, p in enumerate(model.marginals([(t or "").split() for t in batch], odds)):
+                texts = [t or "" for t in batch]
+                marginals = (p for part in text_slices(texts) for p in model.marginals([t.split() for t in texts[part]], odds))
+                for i, p in enumerate(marginals):
                     mass[i] = toxic_mass(p)
                     if (p > 0.5).any():
-                        words = re.finditer(r"\S+", batch.iloc[i])
+                        words = re.finditer(r"\S+", texts[i])
                         spans[i] = [[m.start(), m.end()] for m, toxic in zip(words, p > 0.5, strict=True) if toxic]
             yield pd.DataFrame({"score": model.score(mass) if model else mass, "mass": mass, "spans": spans})
 
