@@ -48,7 +48,7 @@ _SPACE = re.compile(f"[^\\S{_NO_SPACE}]+")
 class WordIds:
     """Ids of white-space-separated words as bytes.  The vocabulary drops white space and never merges across it."""
 
-    def __init__(self, tokenizer_file: str, limit: int = 500_000):
+    def __init__(self, tokenizer_file: str, limit: int = 300_000):
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
         self.known: dict[str, bytes] = {}
 
@@ -96,9 +96,10 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         end = np.asarray([END_OF_DOCUMENT], "<u4").tobytes()
-        for batch in batches:
+        slices = (batch.iloc[part] for batch in batches for part in text_slices(list(batch["text"]), 2_000_000))
+        for some in slices:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], token_ids(list(batch["text"]), tokenizer_file), strict=True):
+            for doc_id, ids in zip(some["doc_id"], token_ids(list(some["text"]), tokenizer_file), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
