@@ -48,7 +48,7 @@ _SPACE = re.compile(f"[^\\S{_NO_SPACE}]+")
 class WordIds:
     """Ids of white-space-separated words as bytes.  The vocabulary drops white space and never merges across it."""
 
-    def __init__(self, tokenizer_file: str, limit: int = 300_000):
+    def __init__(self, tokenizer_file: str, limit: int = 700_000):
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
         self.known: dict[str, bytes] = {}
 
