@@ -28,9 +28,8 @@ def _bronze_stream(spark: SparkSession, bronze: str, max_files_per_trigger: int
 
 
 def market_label(c: F.Column) -> F.Column:
-    """Trimmed market; null or empty becomes 'Unknown'."""
-    t = strip_whitespace(c)
-    return F.when(t.isNull() | (t == ""), F.lit("Unknown")).otherwise(t)
+    """Market as in the clean lines: null becomes 'Unknown', then white space is trimmed."""
+    return strip_whitespace(F.coalesce(c, F.lit("Unknown")))
 
 
 def daily_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> str:
