@@ -5,14 +5,17 @@ is order-independent and idempotent: applying batches in any order, or one
 batch twice, gives the same table.  The table is partitioned by a hash bucket
 of ``line_id``; a merge reads and rewrites only the buckets its batch touches
 (dynamic partition overwrite), so a small batch does not rewrite the table.
+
+Replacing a bucket deletes its old files before the new ones are in place.  The
+merged rows are therefore written to a staging folder first, and the next merge
+publishes them again if the last one stopped halfway.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from orderlens.session import reliable_checkpoint
+from pyspark.sql import types as T
 
 BUCKETS = 64
 
@@ -34,6 +37,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def staging_location(location: str) -> str:
+    """Where a merge keeps its rows until the table at ``location`` holds them."""
+    return f"{location.rstrip('/')}_staged"
+
+
+def _publish(spark: SparkSession, location: str, schema: T.StructType) -> None:
+    """Replace the buckets found in the staging folder, then empty that folder."""
+    staged = spark.read.schema(schema).parquet(staging_location(location))
+    (
+        # Several tasks may write a large bucket; small ones share a task.
+        staged.hint("rebalance", "_bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_bucket")
+        .parquet(location)
+    )
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(staging_location(location))
+
+
 def merge_latest(
     spark: SparkSession, location: str, batch: DataFrame, key: str = "line_id", version: str = "ingested_at",
     buckets: int = BUCKETS,
@@ -41,26 +63,19 @@ def merge_latest(
     """Upsert ``batch`` into the current-lines table at ``location``, keeping the latest version of each key."""
     cols = batch.columns
     incoming = latest_versions(batch, key, version).withColumn("_bucket", _bucket(key, buckets))
-    if not _exists(spark, location):
-        # Several tasks may write a large bucket; small ones share a task.
-        incoming.hint("rebalance", "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(location)
-        return
+    staged = staging_location(location)
+    # Rows are left there, fully written, only by a merge that stopped while publishing.
+    if _exists(spark, f"{staged}/_SUCCESS") and not spark.read.schema(incoming.schema).parquet(staged).isEmpty():
+        _publish(spark, location, incoming.schema)
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]  # at most `buckets` values
-    if not touched:
-        return
-    current = spark.read.schema(incoming.schema).parquet(location).where(F.col("_bucket").isin(touched)).select(*cols, "_bucket")
-    merged = latest_versions(current.unionByName(incoming), key, version)
-    # Cut lineage from the files before overwriting the partitions they were read from.
-    merged = reliable_checkpoint(merged.select(*cols, _bucket(key, buckets).alias("_bucket")))
-    (
-        merged.hint("rebalance", "_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(location)
-    )
+    merged = incoming
+    if _exists(spark, location):
+        current = spark.read.schema(incoming.schema).parquet(location).where(F.col("_bucket").isin(touched))
+        merged = latest_versions(current.select(*cols, "_bucket").unionByName(incoming), key, version)
+    merged.write.mode("overwrite").parquet(staged)
+    _publish(spark, location, incoming.schema)
 
 
-def read_current(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:
-    """The current-lines table at ``location`` with the given columns."""
-    return spark.read.parquet(location).select(*columns)
+def read_current(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """The current-lines table at ``location`` with the columns of ``schema``, also when it has no rows yet."""
+    return spark.read.schema(schema).parquet(location).select(*schema.names)

@@ -9,7 +9,7 @@ from orderlens.operators import cleaning
 from orderlens.operators.current_lines import latest_versions, merge_latest, read_current
 from orderlens.plans.flows import clean_lines, deduped_lines, raw_lines
 from orderlens.session import source_tag
-from orderlens.sources.order_lines import LINE_VERSION_KEY, ORDER_LINE_COLUMNS, order_lines_path
+from orderlens.sources.order_lines import LINE_VERSION_KEY, ORDER_LINE_SCHEMA, order_lines_path
 from orderlens.sources.tables import table_location
 
 
@@ -89,7 +89,7 @@ def upsert_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the de-duplicated lines into the current-lines table and return it (latest version per line)."""
     location = table_location(spark, f"current_order_lines_{source_tag(order_lines_path(data_dir))}")
     merge_latest(spark, location, deduped_lines(spark, data_dir))
-    return read_current(spark, location, ORDER_LINE_COLUMNS)
+    return read_current(spark, location, ORDER_LINE_SCHEMA)
 
 
 def latest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

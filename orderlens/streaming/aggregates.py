@@ -7,17 +7,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlens.functions.numeric import SUM_TYPE
 from orderlens.functions.text import strip_whitespace
 from orderlens.functions.timeparse import parse_timestamp
 from orderlens.session import source_tag, stream_state_dir
-from orderlens.sources.order_lines import ORDER_LINE_SCHEMA
 from orderlens.sources.tables import table_location
-from orderlens.streaming.bronze import PARTITION, ingest_stream
+from orderlens.streaming.bronze import BRONZE_SCHEMA, ingest_stream
 
-BRONZE_SCHEMA = T.StructType([*ORDER_LINE_SCHEMA.fields, T.StructField(PARTITION, T.StringType())])
+FINAL_MONTHS = "month date, market string, lines long, sales double"
 
 
 def _bronze_stream(spark: SparkSession, bronze: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -67,9 +65,10 @@ def monthly_sales_watermarked(
 
     The watermark trails the latest order month seen by ``lateness``.  A line
     whose month is already behind the watermark when it lands is discarded,
-    so months are final when published.  Each batch's finished months are
-    written to their own ``batch_id`` partition, so a replayed batch rewrites
-    rather than duplicates them.
+    so months are final when published.  A line ordered later than it landed has
+    a mistyped time: it is left out, as it would close months that are still
+    filling.  A month has its own partition, so publishing it again, after a
+    replayed batch or a lost checkpoint, replaces it.
     """
     bronze = ingest_stream(spark, source, max_files_per_trigger)
     location = table_location(spark, f"monthly_sales_final_{source_tag(source)}")
@@ -78,7 +77,7 @@ def monthly_sales_watermarked(
     month = F.date_trunc("month", ts).cast("timestamp")
     agg = (
         lines.withColumn("month_start", month)
-        .where(F.col("month_start").isNotNull())
+        .where(F.col("month_start").isNotNull() & (ts <= F.col("ingested_at")))
         .withWatermark("month_start", lateness)
         .groupBy("month_start", market_label(F.col("market")).alias("market"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("sales").cast(SUM_TYPE)).alias("_sales"))
@@ -87,14 +86,8 @@ def monthly_sales_watermarked(
         )
     )
 
-    def publish(df: DataFrame, batch_id: int) -> None:
-        (
-            df.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(location)
-        )
+    def publish(df: DataFrame, _id: int) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(location)
 
     query = (
         agg.writeStream.outputMode("append")

@@ -27,4 +27,5 @@ def stream_daily_sales_by_market(spark: SparkSession, data_dir: str) -> DataFram
 def stream_monthly_sales_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales per market, published once the order-time watermark closes the month."""
     location = aggregates.monthly_sales_watermarked(spark, order_lines_path(data_dir))
-    return spark.read.parquet(location).select("month", "market", "lines", "sales").orderBy("month", "market")
+    months = spark.read.schema(aggregates.FINAL_MONTHS).parquet(location)
+    return months.select("month", "market", "lines", "sales").orderBy("month", "market")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.current_lines import merge_latest, read_current
 from orderlens.session import prepare, source_tag, stream_state_dir
-from orderlens.sources.order_lines import ORDER_LINE_COLUMNS
+from orderlens.sources.order_lines import ORDER_LINE_SCHEMA
 from orderlens.sources.tables import table_location
 from orderlens.streaming.bronze import read_landed_stream
 
@@ -33,4 +33,4 @@ def upsert_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 def read_current_lines(spark: SparkSession, table: str) -> DataFrame:
     """The current-lines table in landed column order."""
-    return read_current(spark, table, ORDER_LINE_COLUMNS)
+    return read_current(spark, table, ORDER_LINE_SCHEMA)

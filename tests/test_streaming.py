@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 
+from orderlens.operators import current_lines
 from orderlens.operators.cleaning import drop_duplicate_lines
 from orderlens.operators.current_lines import latest_versions
 from orderlens.sources.order_lines import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA, read_order_lines
@@ -80,7 +82,7 @@ def test_daily_sales_counts_every_line_once(spark, tmp_path):
 
 
 def test_monthly_watermark_discards_lines_that_land_too_late(spark, tmp_path):
-    t0 = dt.datetime(2024, 6, 1)
+    t0 = dt.datetime(2025, 1, 1)
     jan = line(1, "1/10/2024", sales=1.0, ingested_at=t0)
     feb = line(2, "2/10/2024", sales=2.0, ingested_at=t0 + dt.timedelta(seconds=1))
     jun = line(3, "6/10/2024", sales=6.0, ingested_at=t0 + dt.timedelta(seconds=2))
@@ -92,3 +94,39 @@ def test_monthly_watermark_discards_lines_that_land_too_late(spark, tmp_path):
     got = sorted((r.month, r.lines, r.sales) for r in spark.read.parquet(location).collect())
     # January closed when June arrived, so the late January line is not counted; June closed with December.
     assert got == [(dt.date(2024, 1, 1), 1, 1.0), (dt.date(2024, 2, 1), 1, 2.0), (dt.date(2024, 6, 1), 1, 6.0)]
+
+
+def test_merge_recovers_lines_of_a_half_replaced_bucket(spark, tmp_path, monkeypatch):
+    location = str(tmp_path / "current")
+
+    def merge(*rows):
+        batch = spark.createDataFrame([tuple(r[f.name] for f in ORDER_LINE_SCHEMA.fields) for r in rows], ORDER_LINE_SCHEMA)
+        current_lines.merge_latest(spark, location, batch, buckets=1)
+
+    def crash(spark, location, schema):
+        """Stop after the old files are gone and before the new ones are in place."""
+        empty = spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        empty.partitionBy("_bucket").parquet(location)
+        raise RuntimeError("executor lost")
+
+    merge(line(1, "1/1/2024"), line(2, "1/2/2024"))
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(current_lines, "_publish", crash)
+        merge(line(3, "1/3/2024"))
+    assert current_lines.read_current(spark, location, ORDER_LINE_SCHEMA).isEmpty()
+    for _ in range(2):
+        merge(line(3, "1/3/2024"))
+        got = [r.line_id for r in current_lines.read_current(spark, location, ORDER_LINE_SCHEMA).collect()]
+        assert sorted(got) == [1, 2, 3]
+
+
+def test_mistyped_future_order_closes_no_month(spark, tmp_path):
+    t0 = dt.datetime(2024, 6, 1)
+    rows = [line(1, "4/10/2024", sales=1.0, ingested_at=t0), line(2, "4/10/2099", sales=9.0, ingested_at=t0)]
+    later = line(3, "4/20/2024", sales=2.0, ingested_at=t0 + dt.timedelta(days=1))
+    closing = line(4, "9/1/2024", ingested_at=t0 + dt.timedelta(days=100))
+    src = tmp_path / "landing"
+    land(spark, src, [rows, [later], [closing]])
+    location = aggregates.monthly_sales_watermarked(spark, flat_files(src), "31 days", max_files_per_trigger=1)
+    got = [(r.month, r.lines, r.sales) for r in spark.read.schema(aggregates.FINAL_MONTHS).parquet(location).collect()]
+    assert got == [(dt.date(2024, 4, 1), 2, 3.0)]
