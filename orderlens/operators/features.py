@@ -47,13 +47,13 @@ def add_delivery_delay(
 
 
 def add_unit_economics(df: DataFrame) -> DataFrame:
-    """revenue_per_unit (null when quantity is 0) and profit_margin_pct (null when sales is 0)."""
-    return df.withColumns(
-        {
-            "revenue_per_unit": F.try_divide(F.col("sales"), F.col("quantity")),
-            "profit_margin_pct": F.try_divide(F.col("profit"), F.col("sales")) * F.lit(100.0),
-        }
-    )
+    """revenue_per_unit (null when quantity is 0) and profit_margin_pct (null when sales is 0), as far as their columns exist."""
+    ratios = {}
+    if {"sales", "quantity"} <= set(df.columns):
+        ratios["revenue_per_unit"] = F.try_divide(F.col("sales"), F.col("quantity"))
+    if {"profit", "sales"} <= set(df.columns):
+        ratios["profit_margin_pct"] = F.try_divide(F.col("profit"), F.col("sales")) * F.lit(100.0)
+    return df.withColumns(ratios) if ratios else df
 
 
 def risk_tier(score: Column, low: float = -0.5, high: float = 0.5) -> Column:
@@ -96,8 +96,14 @@ def add_stockout_risk(
 
 
 def enrich(clean: DataFrame, risk_stats: tuple | None = None) -> DataFrame:
-    """All calendar, delivery, unit-economics and risk features, appended in that order."""
-    out = add_calendar_features(clean)
-    out = add_delivery_delay(out)
+    """Calendar, delivery, unit-economics and risk features, appended in that order.
+
+    A feature is left out when the lines lack a column that it needs.
+    """
+    have, out = set(clean.columns), clean
+    if "order_date" in have:
+        out = add_calendar_features(out)
+    if {"order_date", "ship_date"} <= have:
+        out = add_delivery_delay(out)
     out = add_unit_economics(out)
-    return add_stockout_risk(out, stats=risk_stats)
+    return add_stockout_risk(out, stats=risk_stats) if {"quantity", "sales"} <= have else out

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators import analytics, dashboard, forecast, kpis
 from orderlens.plans.flows import fact_rows
+from orderlens.plans.star_schema import published_fact
 from orderlens.sources.tables import read_table, write_table
 
 DASHBOARD_TABLE = "dashboard_datasets"
@@ -58,17 +58,12 @@ def dashboard_datasets(fact: DataFrame) -> dict[str, DataFrame]:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute all six datasets and publish them in one table write, so the dashboard never mixes refreshes.
+    """Recompute all six datasets from the stored order fact and publish them in one table write, so the dashboard never mixes refreshes.
 
     Each record is stored as JSON with its dataset name and display position.
     Returns one row per dataset with the number of records published.
     """
-    # Six datasets read the same fact rows: keep them for the duration of the refresh.
-    fact = fact_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _publish(spark, fact)
-    finally:
-        fact.unpersist()
+    _publish(spark, published_fact(spark, data_dir))
     return (
         read_table(spark, DASHBOARD_TABLE)
         .groupBy("dataset")

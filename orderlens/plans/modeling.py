@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.operators import ml
 from orderlens.plans.flows import fact_rows
-from orderlens.sources.order_lines import order_lines_path
+from orderlens.sources.order_lines import source_version
 
 _FITTED: dict[tuple, RandomForestRegressionModel] = {}
 
@@ -34,26 +33,22 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.with_holdout(sales_feature_matrix(spark, data_dir)).select(*ml.KEY, "is_test")
 
 
-def split_rows(spark: SparkSession, data_dir: str, features=ml.ALL_FEATURES) -> DataFrame:
+def split_rows(fact: DataFrame, features=ml.ALL_FEATURES) -> DataFrame:
     """Model rows with the train/test flag, for the given features."""
-    return ml.with_holdout(ml.feature_rows(ml.encode_risk_tier(fact_rows(spark, data_dir)), features))
-
-
-def source_version(spark: SparkSession, data_dir: str) -> int | None:
-    """A checksum of the names, sizes and modification times of the files with order lines."""
-    files = spark.read.parquet(order_lines_path(data_dir)).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-    )
-    return files.distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    return ml.with_holdout(ml.feature_rows(ml.encode_risk_tier(fact), features))
 
 
 def sales_forest(
-    spark: SparkSession, data_dir: str, features=ml.ALL_FEATURES, settings: ml.ForestSettings | None = None
+    spark: SparkSession, data_dir: str, features=ml.ALL_FEATURES, settings: ml.ForestSettings | None = None,
+    fact: DataFrame | None = None,
 ) -> tuple[RandomForestRegressionModel, DataFrame]:
-    """The fitted forest for this source and feature set, and the split rows it was fitted on."""
+    """The fitted forest for this source and feature set, and the split rows it was fitted on.
+
+    ``fact`` saves building the fact rows when the caller has those of this source.
+    """
     settings = settings or ml.ForestSettings()
     key = (spark.sparkContext.applicationId, source_version(spark, data_dir), tuple(features), settings)
-    rows = split_rows(spark, data_dir, features)
+    rows = split_rows(fact if fact is not None else fact_rows(spark, data_dir), features)
     model = _FITTED.get(key)
     if model is None:
         model = ml.fit_forest(rows, features, settings)

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators import forecast, kpis, ml
-from orderlens.plans.flows import fact_rows
 from orderlens.functions.scalars import scalar_columns
 from orderlens.plans.modeling import sales_forest
+from orderlens.plans.star_schema import published_fact
 from orderlens.sources.tables import qualified, read_table, table_location
 
 REPORT_TABLE = "forecast_report"
 
 
-def build_report(spark: SparkSession, data_dir: str, fact: DataFrame | None = None) -> DataFrame:
+def build_report(spark: SparkSession, data_dir: str, fact: DataFrame) -> DataFrame:
     """One row whose columns are the report's sections (structs, arrays and maps)."""
-    fact = fact if fact is not None else fact_rows(spark, data_dir)
     series = forecast.monthly_series(fact)
     k = kpis.kpi_summary(fact)
     tiers = kpis.risk_tier_distribution(fact).agg(
@@ -31,7 +29,7 @@ def build_report(spark: SparkSession, data_dir: str, fact: DataFrame | None = No
         F.sort_array(F.collect_list(F.struct("period", "actual_sales", "forecast_sales"))).alias("forecast_series")
     )
     linear = forecast.trend_metrics(series).select(F.struct("mae", "r2").alias("linear_regression"))
-    model, rows = sales_forest(spark, data_dir)
+    model, rows = sales_forest(spark, data_dir, fact=fact)
     forest_scores = ml.regression_metrics(ml.predict_holdout(model, rows))
     importances = ml.feature_importance(model, ml.ALL_FEATURES, spark).agg(
         F.map_from_entries(F.collect_list(F.struct("feature", "importance"))).alias("feature_importance")
@@ -60,18 +58,13 @@ def build_report(spark: SparkSession, data_dir: str, fact: DataFrame | None = No
 
 
 def run_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the report, replace the JSON report table (explicit nulls kept) and return it as written."""
-    # Every section reads the same fact rows: keep them while the report is built and written.
-    fact = fact_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = build_report(spark, data_dir, fact).coalesce(1)
-        (
-            report.write.format("json")
-            .option("ignoreNullFields", "false")
-            .mode("overwrite")
-            .option("path", table_location(spark, REPORT_TABLE))
-            .saveAsTable(qualified(spark, REPORT_TABLE))
-        )
-    finally:
-        fact.unpersist()
+    """Build the report from the stored order fact, replace the JSON report table (explicit nulls kept) and return it as written."""
+    report = build_report(spark, data_dir, published_fact(spark, data_dir)).coalesce(1)
+    (
+        report.write.format("json")
+        .option("ignoreNullFields", "false")
+        .mode("overwrite")
+        .option("path", table_location(spark, REPORT_TABLE))
+        .saveAsTable(qualified(spark, REPORT_TABLE))
+    )
     return read_table(spark, REPORT_TABLE)

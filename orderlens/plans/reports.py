@@ -6,6 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import analytics
 from orderlens.plans.flows import clean_lines, fact_rows
+from orderlens.plans.star_schema import published_fact
+from orderlens.sources.tables import read_table, write_table
+
+PUBLISHED_REPORTS = {
+    "monthly_sales_variance": analytics.monthly_sales_variance,
+    "stockout_risk_by_category": analytics.stockout_risk_by_category,
+    "delivery_delay_by_region": analytics.delivery_delay_by_region,
+    "quarterly_sales_variance": analytics.quarterly_sales_variance,
+    "top_products_by_revenue": analytics.top_products_by_revenue,
+    "supply_demand_gap": analytics.supply_demand_gap,
+    "shipping_mode_performance": analytics.shipping_mode_performance,
+    "seasonality_index": analytics.seasonality_index,
+}
 
 
 def monthly_sales_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +114,12 @@ def stockout_risk_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty customers with most revenue, with orders, lines, units and share."""
     return analytics.top_customers_by_revenue(clean_lines(spark, data_dir))
+
+
+def run_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute eight reports from the stored order fact, write each as a table of its name and count their rows."""
+    fact = published_fact(spark, data_dir)
+    for name, report in PUBLISHED_REPORTS.items():
+        write_table(report(fact), name)
+    counts = [(name, read_table(spark, name).count()) for name in PUBLISHED_REPORTS]
+    return spark.createDataFrame(counts, "report string, row_count long")

@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import features, star
 from orderlens.plans.flows import clean_lines, enriched_lines, unfilled_lines
-from orderlens.sources.order_lines import LINE_VERSION_KEY, order_lines_path, read_parquet_checked
-from orderlens.sources.tables import read_table, table_location, write_csv_table, write_table
+from orderlens.sources.order_lines import LINE_VERSION_KEY, source_version
+from orderlens.sources.fact import read_fact_table
+from orderlens.sources.tables import (
+    read_table,
+    set_table_source,
+    table_location,
+    table_source,
+    write_csv_table,
+    write_table,
+)
 
 CLEAN_EXPORT_TABLE = "clean_order_lines_export"
 
@@ -49,7 +57,17 @@ def _written(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order fact (partitioned by order_year) and return it as written."""
-    return _written(spark, star.fact_orders(enriched_lines(spark, data_dir)), "fact_orders", ("order_year",))
+    version = source_version(spark, data_dir)
+    fact = _written(spark, star.fact_orders(enriched_lines(spark, data_dir)), "fact_orders", ("order_year",))
+    set_table_source(spark, "fact_orders", version)
+    return fact
+
+
+def published_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored order fact; it is built first when it is missing or its order lines have changed since."""
+    if table_source(spark, "fact_orders") != str(source_version(spark, data_dir)):
+        fact_orders(spark, data_dir)
+    return read_fact_table(spark, view=None)
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +105,16 @@ def run_etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     Fails naming the path, before writing anything, when the input is missing.
     Returns the row count of each written table.
     """
-    read_parquet_checked(spark, order_lines_path(data_dir))
-    return publish_star_schema(spark, enriched_lines(spark, data_dir))
+    version = source_version(spark, data_dir)
+    counts = publish_star_schema(spark, enriched_lines(spark, data_dir))
+    set_table_source(spark, "fact_orders", version)
+    return counts
 
 
 def publish_star_schema(spark: SparkSession, enriched: DataFrame) -> DataFrame:
-    """Replace the fact (partitioned by order_year when there are rows), the three dimensions and the CSV export.
+    """Replace the fact (partitioned by order_year when there are rows), the dimensions and the CSV export.
 
-    The enriched lines are computed once and kept while the five outputs are
+    A dimension whose column the lines lack is left out.  The enriched lines are computed once and kept while the outputs are
     written.  Returns the row count of each table as written.
     """
     enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
@@ -102,12 +122,13 @@ def publish_star_schema(spark: SparkSession, enriched: DataFrame) -> DataFrame:
         fact = star.fact_orders(enriched)
         # An empty partitioned write keeps no schema, so an empty fact is written unpartitioned.
         fact_parts = ("order_year",) if "order_year" in fact.columns and not fact.isEmpty() else ()
-        tables = {
-            "fact_orders": (fact, fact_parts),
-            "dim_product": (star.dim_product(enriched), ()),
-            "dim_region": (star.dim_region(enriched), ()),
-            "dim_date": (star.dim_date(enriched), ()),
+        dimensions = {
+            "dim_product": ("product_type", star.dim_product),
+            "dim_region": ("market", star.dim_region),
+            "dim_date": ("order_date", star.dim_date),
         }
+        tables = {"fact_orders": (fact, fact_parts)}
+        tables |= {name: (build(enriched), ()) for name, (needed, build) in dimensions.items() if needed in enriched.columns}
         for name, (df, parts) in tables.items():
             write_table(df, name, parts)
         write_csv_table(enriched, CLEAN_EXPORT_TABLE)

@@ -45,6 +45,14 @@ def order_lines_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/order_lines.parquet"
 
 
+def source_version(spark: SparkSession, data_dir: str) -> int | None:
+    """A checksum of the names, sizes and modification times of the files with order lines."""
+    files = read_parquet_checked(spark, order_lines_path(data_dir)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    )
+    return files.distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+
+
 def read_parquet_checked(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read Parquet, failing with an error that names the path when it is missing."""
     reader = spark.read if schema is None else spark.read.schema(schema)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+SOURCE_PROPERTY = "orderlens.source_version"
+
 
 def table_location(spark: SparkSession, name: str) -> str:
     """Folder of table ``name`` under the warehouse directory."""
@@ -42,6 +44,19 @@ def read_table(spark: SparkSession, name: str, columns: Sequence[str] | None = N
     return df.select(*columns) if columns else df
 
 
+def set_table_source(spark: SparkSession, name: str, version: object) -> None:
+    """Note on a table which version of its input it was built from; replacing the table clears the note."""
+    spark.sql(f"ALTER TABLE {qualified(spark, name)} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{version}')")
+
+
+def table_source(spark: SparkSession, name: str) -> str | None:
+    """The input version noted on a table; None without a note or a table."""
+    if not spark.catalog.tableExists(qualified(spark, name).replace("`", "")):
+        return None
+    properties = spark.sql(f"SHOW TBLPROPERTIES {qualified(spark, name)}").collect()
+    return next((p.value for p in properties if p.key == SOURCE_PROPERTY), None)
+
+
 def write_csv_table(df: DataFrame, name: str) -> None:
     """Replace a CSV table: UTF-8 with a header row; fields with commas, quotes or line breaks are quoted."""
     writer = (

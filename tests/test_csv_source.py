@@ -7,6 +7,7 @@ import pytest
 from orderlens.plans.csv_lines import clean_csv_lines, enrich_csv_lines
 from orderlens.sources.csv import read_raw_csv
 from orderlens.sources.fact import read_fact_table
+from tests.conftest import line, write_lines
 
 # A made-up dirty order file for the test, written in ISO-8859-1.
 DIRTY_CSV = """ Order ID ,Order Date (UTC),Ship Date,Product Type,Product Name,Market,Ship Mode,Sales,Quantity,Profit
@@ -73,3 +74,26 @@ def test_fact_table_reads_back_in_published_order(spark, sf0001):
     fact = read_fact_table(spark)
     assert fact.columns[:3] == ["line_id", "ingested_at", "order_date"] and fact.columns[-1] == "order_week"
     assert spark.sql("SELECT count(*) AS n FROM fact_orders").first().n == fact.count()
+
+
+def test_csv_without_ship_date_and_market(spark, tmp_path):
+    path = tmp_path / "partial.csv"
+    path.write_text("Order ID,Order Date,Category,Sales,Quantity\n1,2024-07-04,Tools,10,2\n2,2024-07-05,Toys,,1\n3,,Toys,30,0\n")
+    from orderlens.plans.csv_lines import run_csv_etl
+
+    counts = {r.table_name: r.row_count for r in run_csv_etl(spark, str(path)).collect()}
+    assert counts == {"fact_orders": 3, "dim_product": 2, "dim_date": 2}
+    fact = read_fact_table(spark).orderBy("sales", "quantity")
+    assert not {"market", "delivery_delay_days", "is_late_delivery", "profit_margin_pct"} & set(fact.columns)
+    assert [(r.sales, r.revenue_per_unit, r.order_month) for r in fact.collect()] == [(10.0, 5.0, 7), (20.0, 20.0, 7), (30.0, None, None)]
+
+
+def test_stored_fact_is_rebuilt_only_when_its_lines_change(spark, tmp_path):
+    from orderlens.plans import star_schema
+
+    folder = write_lines(spark, [line(1, "1/1/2024")], tmp_path)
+    assert star_schema.published_fact(spark, folder).count() == 1
+    files = star_schema.published_fact(spark, folder).inputFiles()
+    assert star_schema.published_fact(spark, folder).inputFiles() == files
+    write_lines(spark, [line(1, "1/1/2024"), line(2, "1/2/2024")], tmp_path)
+    assert star_schema.published_fact(spark, folder).count() == 2
