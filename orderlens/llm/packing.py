@@ -18,7 +18,6 @@ length and joins them to the runs.
 from __future__ import annotations
 
 import re
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
 
 from orderlens.llm.common import share_library, text_slices
 from orderlens.session import reliable_checkpoint
@@ -38,38 +38,59 @@ LARGE_SHARE, GROUPS = 0.25, 400
 #: Documents of one length are numbered in so many independent cells.
 CELLS = 256
 END_OF_DOCUMENT = 0
-#: Characters that end a pre-token of the vocabulary by themselves after a letter.
-_TRAILING = ".,;:!?"
+#: A lower-case Latin word and the ASCII marks after it; the vocabulary encodes the two separately.
+_WORD_AND_MARKS = re.compile(r"([a-z\u00df-\u00f6\u00f8-\u024f]+)([!-/:-@\[-`{-~]*)")
+#: What the vocabulary's tokens end with where a word ends, and how many words are encoded as one text.
+_WORD_END, WORDS_PER_TEXT = "</w>", 100
 #: Python's white space that is none for the tokenizer.
 _NO_SPACE = "\x1c\x1d\x1e\x1f"
 _SPACE = re.compile(f"[^\\S{_NO_SPACE}]+")
 
 
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> Iterator[np.ndarray]:
+    for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+        yield np.array(encoded.ids, "<u4")
+
+
 class WordIds:
-    """Ids of white-space-separated words as bytes.  The vocabulary drops white space and never merges across it."""
+    """Ids of white-space-separated words as bytes.
+
+    The vocabulary drops white space, never merges across it and marks the last token of a word.
+    """
 
     def __init__(self, tokenizer_file: str, limit: int = 700_000):
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
+        # Plain words are in normal form already.
+        self.plain_tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.plain_tokenizer.normalizer = Sequence([])
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
     def learn(self, words: set[str]) -> None:
-        """Encode those words that are new, in one call.
+        """Encode those words that are new.
 
-        Words share parts that are encoded separately: they are lower-cased, and
-        a final mark after a letter is a token of its own.
+        Most are a plain word and marks, which many words share.  Plain words go
+        to the tokenizer many at a time, and their ids are told apart by the
+        tokens that end a word.
         """
         if len(self.known) > self.limit:
             self.known.clear()
         self.known[""] = b""
-        new = list(words.difference(self.known))
-        bodies = [w.lower() if w.isascii() and "<|" not in w else w for w in new]
-        marks = [w[-1] if len(w) > 1 and w[-1] in _TRAILING and w[-2].isalpha() else "" for w in bodies]
-        bodies = [w[:-1] if mark else w for w, mark in zip(bodies, marks, strict=True)]
-        unknown = list(set(bodies).union(marks).difference(self.known))
-        for part, encoded in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
-            self.known[part] = array("I", encoded.ids).tobytes()
-        for word, body, mark in zip(new, bodies, marks, strict=True):
-            self.known[word] = self.known[body] + self.known[mark]
+        new = {w: m.groups() if (m := _WORD_AND_MARKS.fullmatch(w.lower())) else (None, w) for w in words.difference(self.known)}
+        plain = list({word for word, _ in new.values() if word}.difference(self.known))
+        chunks = [plain[i : i + WORDS_PER_TEXT] for i in range(0, len(plain), WORDS_PER_TEXT)]
+        for chunk, ids in zip(chunks, _encode(self.plain_tokenizer, [" ".join(c) for c in chunks]), strict=True):
+            ends, encoded = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
+            for word, start, end in zip(chunk, [0, *ends[:-1]], ends, strict=True):
+                self.known[word] = encoded[start:end]
+        others = list({other for _, other in new.values()}.difference(self.known))
+        for other, ids in zip(others, _encode(self.tokenizer, others), strict=True):
+            self.known[other] = ids.tobytes()
+        for word, (start, rest) in new.items():
+            if start:
+                self.known[word] = self.known[start] + self.known[rest]
 
 
 @lru_cache(maxsize=2)
