@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.operators import features, star
 from orderlens.plans.flows import clean_lines, enriched_lines, unfilled_lines
@@ -12,7 +13,6 @@ from orderlens.sources.fact import read_fact_table
 from orderlens.sources.tables import (
     read_table,
     set_table_source,
-    table_location,
     table_source,
     write_csv_table,
     write_table,
@@ -87,16 +87,9 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched lines as a CSV table with a header; report rows and columns written."""
-    enriched = enriched_lines(spark, data_dir)
-    write_csv_table(enriched, CLEAN_EXPORT_TABLE)
-    # Read the files back as CSV (quoted line breaks allowed) to count what was written.
-    written = (
-        spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
-        .csv(table_location(spark, CLEAN_EXPORT_TABLE))
-    )
-    return written.groupBy().count().selectExpr(
-        "count AS rows_written", f"CAST({len(written.columns)} AS INT) AS columns_written"
-    )
+    enriched, written = enriched_lines(spark, data_dir), Observation()
+    write_csv_table(enriched.observe(written, F.count(F.lit(1)).alias("rows")), CLEAN_EXPORT_TABLE)
+    return spark.createDataFrame([(written.get["rows"], len(enriched.columns))], "rows_written long, columns_written int")
 
 
 def run_etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from orderlens.session import source_tag, stream_state_dir
 from orderlens.sources.tables import table_location
 from orderlens.streaming.bronze import BRONZE_SCHEMA, ingest_stream
 
+DAILY_TOTALS = "order_day date, market string, lines long, sales double"
 FINAL_MONTHS = "month date, market string, lines long, sales double"
 
 
@@ -33,11 +34,12 @@ def market_label(c: F.Column) -> F.Column:
 def daily_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> str:
     """Running line count and sales per (order day, market), counting every line however late.
 
-    State (one entry per day and market) lives in the checkpoint; each batch
-    publishes the complete result, replacing the previous one.
+    State (one entry per day and market) lives in the checkpoint.  Each batch
+    writes the new totals of the days and markets it changed, in a folder of its
+    own that a replay replaces; ``read_daily_sales`` picks the newest totals.
     """
     bronze = ingest_stream(spark, source, max_files_per_trigger)
-    location = table_location(spark, f"daily_sales_by_market_{source_tag(source)}")
+    location = table_location(spark, f"daily_sales_totals_{source_tag(source)}")
     lines = _bronze_stream(spark, bronze, max_files_per_trigger)
     ts = parse_timestamp(F.col("order_date"))
     agg = (
@@ -48,9 +50,9 @@ def daily_sales_stream(spark: SparkSession, source: str, max_files_per_trigger:
         .select("order_day", "market", "lines", F.col("_sales").cast("double").alias("sales"))
     )
     query = (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _id: df.write.mode("overwrite").parquet(location))
-        .option("checkpointLocation", stream_state_dir(spark, "daily_sales_by_market", source))
+        agg.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch: df.write.mode("overwrite").parquet(f"{location}/batch={batch}"))
+        .option("checkpointLocation", stream_state_dir(spark, "daily_sales_totals", source))
         .trigger(availableNow=True)
         .start()
     )
@@ -58,6 +60,17 @@ def daily_sales_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return location
 
 
+def read_daily_sales(spark: SparkSession, location: str) -> DataFrame:
+    """The newest totals per (order day, market).
+
+    Lines are only ever added, so the newest totals are those with most lines,
+    also after a lost checkpoint has made the stream count from the start again.
+    """
+    totals = spark.read.schema(DAILY_TOTALS).parquet(location)
+    newest = totals.groupBy("order_day", "market").agg(F.max(F.struct("lines", "sales")).alias("newest"))
+    return newest.select("order_day", "market", "newest.lines", "newest.sales")
+
+
 def monthly_sales_watermarked(
     spark: SparkSession, source: str, lateness: str = "62 days", max_files_per_trigger: int | None = None
 ) -> str:

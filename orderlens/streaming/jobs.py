@@ -21,7 +21,7 @@ def stream_upsert_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_sales_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily lines and sales per market after landing every available file."""
     location = aggregates.daily_sales_stream(spark, order_lines_path(data_dir))
-    return spark.read.parquet(location).select("order_day", "market", "lines", "sales").orderBy("order_day", "market")
+    return aggregates.read_daily_sales(spark, location).orderBy("order_day", "market")
 
 
 def stream_monthly_sales_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,8 +77,20 @@ def test_daily_sales_counts_every_line_once(spark, tmp_path):
     src = tmp_path / "landing"
     land(spark, src, [rows, [rows[0], late]])
     location = aggregates.daily_sales_stream(spark, flat_files(src), max_files_per_trigger=1)
-    got = sorted(tuple(r) for r in spark.read.parquet(location).select("order_day", "market", "lines", "sales").collect())
+    got = sorted(tuple(r) for r in aggregates.read_daily_sales(spark, location).collect())
     assert got == [(dt.date(2024, 1, 5), "North", 3, 12.5), (dt.date(2024, 1, 6), "Unknown", 1, 5.0)]
+    # The second batch changed one day, so it wrote only that day's totals.
+    assert [r.lines for r in spark.read.parquet(f"{location}/batch=1").collect()] == [3]
+
+
+def test_daily_sales_after_a_lost_checkpoint(spark, tmp_path, monkeypatch):
+    rows = [line(i, "1/5/2024 10:00", sales=1.0) for i in range(3)]
+    src = tmp_path / "landing"
+    land(spark, src, [[r] for r in rows])
+    for attempt in range(2):
+        monkeypatch.setattr(aggregates, "stream_state_dir", lambda *_, n=attempt: str(tmp_path / f"state{n}"))
+        location = aggregates.daily_sales_stream(spark, flat_files(src), max_files_per_trigger=1)
+        assert [tuple(r) for r in aggregates.read_daily_sales(spark, location).collect()] == [(dt.date(2024, 1, 5), "North", 3, 3.0)]
 
 
 def test_monthly_watermark_discards_lines_that_land_too_late(spark, tmp_path):
