@@ -1,12 +1,15 @@
 """Licence recognition by rules over known sentences.
 
-Texts are cut into sentences and normalised.  Sentences that licence notices
-consist of have identifiers; a document's identifiers, in text order, are
-matched against ordered rules, the most specific first.
+Sentences that licence notices consist of have identifiers.  A text's words are
+searched for whole known sentences, on one line or wrapped over several, also
+inside comments.  A document's identifiers, in text order, are matched against
+ordered rules, the most specific first.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,27 +72,34 @@ RULES = (
 )
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, with one space for everything between letters and digits."""
-    return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def marked_lines(text: Column) -> Column:
+    """Lower-case words with one space for everything between them, but line breaks kept.
 
+    Comment marks at the start of lines go.  A sentence that ends at a full
+    stop, question or exclamation mark before white space is followed by an
+    empty line, like a paragraph.
+    """
+    lines = F.concat(F.lit("\n"), F.lower(text), F.lit("\n"))
+    bare = F.regexp_replace(lines, r"\n[^\p{L}\p{N}\n]*+(?:(?:rem|dnl)(?![\p{L}\p{N}])[^\p{L}\p{N}\n]*+)?+", "\n")
+    return F.regexp_replace(F.regexp_replace(bare, r"[.!?](?=\s)", "\n\n"), r"[^\p{L}\p{N}\n]+", " ")
 
-def sentences(text: Column) -> Column:
-    """A text's sentences: they end at a line break or at a full stop, question or exclamation mark before white space.
 
-    Line breaks inside a paragraph of notices do not matter where the notice is one line per sentence.
-    """
-    return F.split(text, r"[.!?]+(?=\s|$)|\n+")
+def _known() -> dict[str, str]:
+    """Identifiers by their sentence's words, the longest first.  A sentence with a full stop inside is known by its longest part."""
+    words = {" ".join(re.findall(r"[^\W_]+", max(re.split(r"[.!?]+(?=\s|$)", text), key=len).lower())): i for i, text in SENTENCES.items()}
+    return dict(sorted(words.items(), key=lambda known: -len(known[0])))
 
 
-def _known(spark) -> DataFrame:
-    """The known sentences, cut and normalised like texts; a bounded table."""
-    rows = spark.createDataFrame(list(SENTENCES.items()), "sentence_id string, text string")
-    cut = rows.select("sentence_id", F.posexplode(sentences(F.col("text"))).alias("part", "sentence"))
-    cut = cut.select("sentence_id", "part", normalised(F.col("sentence")).alias("sentence")).where("sentence <> ''")
-    # A sentence with a full stop inside is known by its longest part.
-    longest = cut.groupBy("sentence_id").agg(F.max_by("sentence", F.length("sentence")).alias("sentence"))
-    return longest
+def known_sentences(text: Column) -> Column:
+    """Identifiers of the known sentences in a text, in order.
+
+    They begin and end where a line or a sentence does, and single line breaks inside them count as spaces.
+    """
+    known = _known()
+    any_known = "|".join(words.replace(" ", r"(?: \n?|\n)") for words in known)
+    found = F.regexp_extract_all(marked_lines(text), F.lit(rf"\n ?({any_known})(?= ?\n)"), F.lit(1))
+    ids = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
+    return F.transform(found, lambda words: ids[F.regexp_replace(words, r"\s+", " ")])
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -102,16 +112,9 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    lines = texts.select("doc_id", F.posexplode(sentences(F.col("text"))).alias("position", "sentence"))
-    found = (
-        lines.select("doc_id", "position", normalised(F.col("sentence")).alias("sentence"))
-        .join(F.broadcast(_known(docs.sparkSession)), "sentence")
-        .select("doc_id", F.struct("position", "sentence_id").alias("hit"))
-    )
-    every = texts.select("doc_id", F.lit(None).cast("struct<position:int,sentence_id:string>").alias("hit"))
-    # collect_set drops the nulls; a document has no more hits than it has sentences.
-    grouped = found.union(every).groupBy("doc_id").agg(F.array_sort(F.collect_set("hit")).alias("hits"))
-    grouped = grouped.select("doc_id", F.transform("hits", lambda h: h["sentence_id"]).alias("sentence_ids"))
+    found = texts.select("doc_id", F.coalesce(known_sentences(F.col("text")), F.array().cast("array<string>")).alias("ids"))
+    # Equal rows give one list; different texts of one id follow each other.
+    grouped = found.groupBy("doc_id").agg(F.flatten(F.array_sort(F.collect_set("ids"))).alias("sentence_ids"))
     order = F.concat(F.lit(","), F.array_join("sentence_ids", ","), F.lit(","))
     matched = [F.when(order.contains(f",{','.join(ids)},"), F.lit(name)) for name, ids in RULES]
     licenses = F.array_distinct(F.array_compact(F.array(*matched)))

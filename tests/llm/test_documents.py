@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -105,6 +106,29 @@ def test_licences_by_ordered_rules(spark):
     assert found == {0: ["MIT"], 1: ["BSD-3-Clause"], 2: ["BSD-2-Clause"], 3: [], 4: ["GPL-3.0-only", "CC-BY-NC-4.0"], 5: [], 6: [], 7: []}
 
 
+def test_licences_of_wrapped_notices(spark):
+    """Notices wrapped at 70 columns, plain and inside comments, next to short one-line notices."""
+    notices = {
+        "Apache-2.0": ["apache-header", "apache-copy", "apache-warranty"],
+        "BSD-3-Clause": ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"],
+        "GPL-3.0-or-later": ["gpl-free", "gpl-hope"],
+        "ISC": ["isc-grant"],
+        "MIT": ["mit-grant", "mit-notice"],
+    }
+    texts, expected = [], []
+    for name, ids in notices.items():
+        for mark in ("", " * ", "# ", "! ", "@rem "):
+            lines = ["Copyright 2020 Nobody"]
+            for number, i in enumerate(ids):
+                lines += textwrap.wrap(f"{number}. {SENTENCES[i]}.", 70)
+            texts.append("\r\n".join(mark + line for line in [*lines, "", "Licensed under", "CC0 1.0", "and more"]))
+            expected.append(([name, "CC0-1.0"], [*ids, "cc0"]))
+    texts += ["A file\nMIT License\nCopyright 2020 Nobody", "Licensed under the\n\nMIT License, they say", "We like the\nMIT License a lot"]
+    expected += [(["MIT"], ["mit-name"]), ([], []), ([], [])]
+    found = {r.doc_id: (r.licenses, r.sentence_ids) for r in find_licenses(spark.createDataFrame([(i, t, *"abcde") for i, t in enumerate(texts)], CLASHING)).collect()}
+    assert found == dict(enumerate(expected))
+
+
 def test_shards_are_balanced_and_numbered(spark):
     rng = random.Random(9)
     rows = [(i, "same text" if i % 3 == 0 else "y" * rng.randrange(40), *"abcde") for i in range(6000)] + [(None, None, *"abcde")] * 3
