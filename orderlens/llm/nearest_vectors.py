@@ -1,14 +1,16 @@
 """Approximate nearest vectors by multi-probe p-stable hashing.
 
 Largest inner products become smallest distances by one more coordinate that
-gives all base vectors the same norm.  Each table hashes a vector by a few random
+gives base vectors of similar norms the same norm, so that a few very long ones
+do not press the others together.  Each table hashes a vector by a few random
 projections cut into cells of equal width.  A query visits its own bucket and
 perturbed ones, those first whose cells are likeliest to hold near vectors, as
 estimated from its distances to the cells' borders.  The tables' candidates are
 merged and ranked by their exact inner products.
 
 Queries and base vectors meet in blocks of bounded size.  A block keeps only the
-best of its candidates per query, so few rows are shuffled.
+best of its candidates per query, so few rows are shuffled.  A query that finds too
+few candidates in a block is compared with the whole block.
 """
 
 from __future__ import annotations
@@ -41,24 +43,33 @@ _STEPS = np.array(list(itertools.product((0, -1, 1), repeat=PROJECTIONS)))
 _MIX = np.array([1_009**i for i in range(PROJECTIONS)], dtype=np.int64)
 
 
-def _places(vectors: np.ndarray, norm: float, lift: bool) -> np.ndarray:
-    """Positions on all projections in cell widths, for vectors lifted to the common norm (queries have 0 there)."""
-    scaled = vectors / norm
-    more = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1))) if lift else np.zeros(len(scaled))
-    times, plus = _projections(vectors.shape[1] + 1)
-    return np.column_stack([scaled, more]) @ times / WIDTH + plus
+def _places(points: np.ndarray) -> np.ndarray:
+    """Positions on all projections in cell widths."""
+    times, plus = _projections(points.shape[1])
+    return points @ times / WIDTH + plus
 
 
-def bucket_keys(vectors: np.ndarray, norm: float) -> np.ndarray:
-    """Each base vector's bucket in every table."""
-    cells = np.floor(_places(vectors, norm, True)).astype(np.int64).reshape(-1, TABLES, PROJECTIONS)
+def common_norms(vectors: np.ndarray) -> np.ndarray:
+    """For each vector the largest norm in its range; norms within a range differ by a factor of two at most."""
+    norms = np.linalg.norm(vectors, axis=1)
+    _, ranges = np.unique(np.floor(np.log2(norms.max()) - np.log2(norms)), return_inverse=True)
+    largest = np.zeros(ranges.max() + 1)
+    np.maximum.at(largest, ranges, norms)
+    return largest[ranges]
+
+
+def bucket_keys(vectors: np.ndarray) -> np.ndarray:
+    """Each base vector's bucket in every table, after lifting it to its range's common norm."""
+    scaled = vectors / common_norms(vectors)[:, None]
+    more = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
+    cells = np.floor(_places(np.column_stack([scaled, more]))).astype(np.int64).reshape(-1, TABLES, PROJECTIONS)
     return (cells * _MIX).sum(axis=2)
 
 
-def probe_keys(queries: np.ndarray, norm: float, probes: int = PROBES) -> np.ndarray:
-    """Buckets that each query visits in every table, in the estimated order of success."""
-    lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-    places = _places(queries / lengths * norm, norm, False).reshape(-1, TABLES, PROJECTIONS)
+def probe_keys(queries: np.ndarray, probes: int = PROBES) -> np.ndarray:
+    """Buckets that each query visits in every table, in the estimated order of success; they hold for all ranges of norms."""
+    scaled = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+    places = _places(np.column_stack([scaled, np.zeros(len(scaled))])).reshape(-1, TABLES, PROJECTIONS)
     cells = np.floor(places)
     down = places - cells
     # The chance of a near vector beyond a border falls with the squared distance to it.
@@ -78,19 +89,20 @@ def _best(ids: np.ndarray, scores: np.ndarray, top: int) -> np.ndarray:
     return near[np.lexsort((ids[near], -scores[near]))[:top]]
 
 
-def _search_block(base: pd.DataFrame, queries: pd.DataFrame, norm: float, top: int, probes: int) -> pd.DataFrame:
+def _search_block(base: pd.DataFrame, queries: pd.DataFrame, top: int, probes: int) -> pd.DataFrame:
     out = []
     if len(base) and len(queries):
         ids, vectors = base["vec_id"].to_numpy(), np.stack(base["vector"].to_numpy()).astype(float)
         wanted = np.stack(queries["vector"].to_numpy()).astype(float)
-        buckets = [np.unique(keys, return_inverse=True) for keys in bucket_keys(vectors, norm).T]
-        probed = np.concatenate([probe_keys(wanted[i : i + 128], norm, probes) for i in range(0, len(wanted), 128)])
+        buckets = [np.unique(keys, return_inverse=True) for keys in bucket_keys(vectors).T]
+        probed = np.concatenate([probe_keys(wanted[i : i + 128], probes) for i in range(0, len(wanted), 128)])
         for i, query_id in enumerate(queries["query_id"].to_numpy()):
             found = np.zeros(len(ids), bool)
             for table, (keys, of_row) in enumerate(buckets):
                 found |= np.isin(keys, probed[i, table])[of_row]
-            found &= ids != query_id
-            rows = np.flatnonzero(found)
+            others = ids != query_id
+            found &= others
+            rows = np.flatnonzero(found if found.sum() >= top else others)
             scores = vectors[rows] @ wanted[i]
             best = _best(ids[rows], scores, top)
             out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows[best]], "score": scores[best]}))
@@ -115,16 +127,14 @@ def nearest_vectors(base: DataFrame, queries: DataFrame, top: int = TOP, probes:
     once.
     """
     share_library(base.sparkSession)
-    total = base.agg(F.max("norm"), F.count("*")).first()
-    n_queries = queries.count()
+    n_base, n_queries = base.count(), queries.count()
     schema = "query_id long, vec_id long, score double"
-    norm = float(total[0] or 1.0)
-    base_blocks, query_blocks = 1 + total[1] // BASE_BLOCK, 1 + n_queries // QUERY_BLOCK
+    base_blocks, query_blocks = 1 + n_base // BASE_BLOCK, 1 + n_queries // QUERY_BLOCK
     block = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     base = base.select("vec_id", "vector", block("vec_id", base_blocks).alias("b"), every(query_blocks).alias("q"))
     queries = queries.select(F.col("vec_id").alias("query_id"), "vector", every(base_blocks).alias("b"), block("vec_id", query_blocks).alias("q"))
-    search = lambda x, y: _search_block(x, y, norm, top, probes)
+    search = lambda x, y: _search_block(x, y, top, probes)
     found = base.groupBy("b", "q").cogroup(queries.groupBy("b", "q")).applyInPandas(search, schema).distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")

@@ -59,3 +59,25 @@ def test_unusable_vectors_and_ties(spark):
     found = sorted(nearest_vectors(table, table.where("vec_id = 0")).collect(), key=lambda r: r.rank)
     assert [r.vec_id for r in found] == list(range(1, 21))
     assert nearest_vectors(table.limit(0), table.limit(0)).collect() == []
+
+
+def test_one_very_long_vector_hides_no_neighbours(spark):
+    vectors = np.random.default_rng(2).standard_normal((600, 16))
+    vectors[1] *= 1e6
+    table = usable_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    found = nearest_vectors(table, table.where("vec_id % 20 = 0")).collect()
+    hits = 0
+    for q in range(0, 600, 20):
+        scores = vectors @ vectors[q]
+        scores[q] = -math.inf
+        rows = {r.vec_id for r in found if r.query_id == q}
+        assert len(rows) == 20
+        hits += len(rows & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.9 * 30 * 20
+
+
+def test_query_far_from_all_others_still_finds_the_nearest(spark):
+    rows = [(0, [1.0] + [0.0] * 7)] + [(i, [-1.0, i / 1000] + [0.0] * 6) for i in range(1, 60)] + [(60, [-0.9] + [0.0] * 7)]
+    table = usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = sorted(nearest_vectors(table, table.where("vec_id = 0"), probes=1).collect(), key=lambda r: r.rank)
+    assert [r.vec_id for r in found] == [60, *range(1, 20)]
