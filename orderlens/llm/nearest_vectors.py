@@ -89,9 +89,18 @@ def _best(ids: np.ndarray, scores: np.ndarray, top: int) -> np.ndarray:
     return near[np.lexsort((ids[near], -scores[near]))[:top]]
 
 
+def _once(rows: pd.DataFrame, id_col: str) -> pd.DataFrame:
+    """One row per id; of different vectors the smallest, whatever the order of the rows."""
+    if rows[id_col].is_unique:
+        return rows
+    return rows.assign(order=rows["vector"].map(tuple)).sort_values([id_col, "order"]).drop_duplicates(id_col)
+
+
 def _search_block(base: pd.DataFrame, queries: pd.DataFrame, top: int, probes: int) -> pd.DataFrame:
     out = []
     if len(base) and len(queries):
+        # All rows of an id are in the same block.
+        base, queries = _once(base, "vec_id"), _once(queries, "query_id")
         ids, vectors = base["vec_id"].to_numpy(), np.stack(base["vector"].to_numpy()).astype(float)
         wanted = np.stack(queries["vector"].to_numpy()).astype(float)
         buckets = [np.unique(keys, return_inverse=True) for keys in bucket_keys(vectors).T]
@@ -124,7 +133,7 @@ def nearest_vectors(base: DataFrame, queries: DataFrame, top: int = TOP, probes:
     Both tables come from ``usable_vectors`` and have vectors of one length.
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller
     vec_id.  A query is never its own candidate.  Rows that repeat an id count
-    once.
+    once, with the smallest of their vectors.
     """
     share_library(base.sparkSession)
     n_base, n_queries = base.count(), queries.count()
@@ -135,6 +144,6 @@ def nearest_vectors(base: DataFrame, queries: DataFrame, top: int = TOP, probes:
     base = base.select("vec_id", "vector", block("vec_id", base_blocks).alias("b"), every(query_blocks).alias("q"))
     queries = queries.select(F.col("vec_id").alias("query_id"), "vector", every(base_blocks).alias("b"), block("vec_id", query_blocks).alias("q"))
     search = lambda x, y: _search_block(x, y, top, probes)
-    found = base.groupBy("b", "q").cogroup(queries.groupBy("b", "q")).applyInPandas(search, schema).distinct()
+    found = base.groupBy("b", "q").cogroup(queries.groupBy("b", "q")).applyInPandas(search, schema)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")

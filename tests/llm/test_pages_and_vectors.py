@@ -81,3 +81,13 @@ def test_query_far_from_all_others_still_finds_the_nearest(spark):
     table = usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     found = sorted(nearest_vectors(table, table.where("vec_id = 0"), probes=1).collect(), key=lambda r: r.rank)
     assert [r.vec_id for r in found] == [60, *range(1, 20)]
+
+
+def test_repeated_rows_take_no_places(spark):
+    vectors = np.random.default_rng(3).standard_normal((200, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    schema = "vec_id long, embedding array<double>"
+    once, twice = (usable_vectors(spark.createDataFrame(r, schema)) for r in (rows, rows + rows[::-1]))
+    expected, found = (sorted(nearest_vectors(t, t.where("vec_id % 20 = 0")).collect()) for t in (once, twice))
+    key = lambda rows: [(r.query_id, r.rank, r.vec_id) for r in rows]
+    assert len(found) == 10 * 20 and key(found) == key(expected)
