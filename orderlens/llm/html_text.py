@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.common import share_library
 
-#: Comments, elements whose content is no text, declarations and tags.
+#: Comments, elements whose content is no text, declarations and tags.  Only scripts, styles and the like run to the
+#: end of the page when they are not closed; of the others then only the tag is left out.
 _MARKUP = re.compile(
     r"<!--(?:.*?-->|.*)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|button|title)\b[^>]*+>(?:.*?</\1\s*>|.*)"
+    r"|<(script|style|textarea|title)\b[^>]*+>(?:.*?</\1\s*>|.*)"
+    r"|<svg\b[^>]*+(?<=/)>"
+    r"|<(noscript|template|svg|iframe|select|button)\b[^>]*+>(?:[^<]*+(?:<(?!/?\2\b)[^<]*+)*+</\2\s*>)?"
     r"|<[!?][^>]*+>"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>",
     re.S | re.I,
@@ -92,23 +95,23 @@ def text_blocks(page: str | None) -> list[Block]:
         if m.start() > end:
             add(page[end : m.start()])
         end = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m[4] or "").lower()
         if not tag:
             continue
         if tag == "a":
-            in_link = not m[2]
+            in_link = not m[3]
         elif tag in ("br", "img"):
             parts.append(" ")
         elif tag not in _INLINE:
             close()
             in_link = False
-            if m[2]:
+            if m[3]:
                 at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
                 if at:
                     del stack[at:]
-            elif tag not in _EMPTY and not m[4].endswith("/") and tag not in ("p", "li"):
-                stack.append((tag, _kind(tag, m[4], stack[-1][1])))
-            if " data-label=" in m[4]:
+            elif tag not in _EMPTY and not m[5].endswith("/") and tag not in ("p", "li"):
+                stack.append((tag, _kind(tag, m[5], stack[-1][1])))
+            if " data-label=" in m[5]:
                 label = "main"
     if end < len(page):
         add(page[end:])

@@ -23,6 +23,14 @@ def test_article_without_its_surroundings():
     assert main_text(PAGE) == "Fish & chips\n\nFirst words of it. Second line.\n\nTom <3 Ann and they lived by the sea for many years."
 
 
+def test_unclosed_and_self_closed_icons_keep_the_article():
+    article = "<article><p>They lived by the sea for many years.</p></article>"
+    for before in ('<svg class="i"/>', "<svg>", "<button>", "<select>", "<template>", "<svg><path/></svg>", "<button>Menu</button>"):
+        for after in ("", "<svg><text>x</text></svg><button>y</button><select></select><template></template>"):
+            assert "They lived by the sea for many years." in main_text(before + article + after), (before, after)
+    assert main_text("<title>" + article) == main_text("<script>" + article) == ""
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "<script>never closed", "<article>" + "<div>" * 3000 + "words here", "<article><p a=\"x>y</p>" * 200, "<article><p>a</p></article>" * 2]
     rows = spark.createDataFrame([(i, "u", h, "x") for i, h in enumerate(pages)], "page_id long, url string, html string, text string")
