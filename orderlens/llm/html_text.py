@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -60,19 +60,41 @@ class Block:
     label: str = ""
 
 
-def _kind(tag: str, attributes: str, outer: int) -> int:
+def _kind(tag: str, attributes: str, outer: int, wrapper: bool, seen: bool) -> int:
+    """2 inside an article tag, 1 inside something else named as main, -1 inside something merely named aside, -2 surely aside.
+
+    ``wrapper``: the element holds the article, so words that name it aside do
+    not count.  ``seen``: there was an article outside all that is named aside.
+    """
+    if outer == -2 or tag in _ASIDE_TAGS or (tag == "header" and outer < 1):
+        return -2
+    if tag in ("html", "body"):
+        return outer
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if attributes else ""
     words = set(re.split(r"[^a-z]+", names)) if names else frozenset()
-    if outer == -1 or tag in _ASIDE_TAGS or words & _ASIDE_WORDS or (tag == "header" and outer != 1):
-        return -1
-    return 1 if tag in _MAIN_TAGS or words & _MAIN_WORDS else outer
+    aside, main = bool(words & _ASIDE_WORDS) and not wrapper, bool(words & _MAIN_WORDS)
+    if tag == "main":
+        return max(outer, 1)
+    if tag == "article" and outer < 2:
+        # Comments and teasers can be articles too.
+        return -1 if (aside and (outer == -1 or not main)) or (outer == -1 and seen) else 2
+    if aside:
+        return -2 if outer == 2 else -1
+    return 1 if main and outer == 0 else outer
 
 
 def text_blocks(page: str | None) -> list[Block]:
     """Text blocks in page order, without empty ones.  Unclosed and stray tags are tolerated."""
-    page = page or ""
+    blocks, wrappers = _parsed(page or "", frozenset())
+    return _parsed(page or "", wrappers)[0] if wrappers else blocks
+
+
+def _parsed(page: str, wrappers: Set[int]) -> tuple[list[Block], set[int]]:
+    """Text blocks, and where elements start that are named aside but hold the article; ``wrappers`` are known ones."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int]] = [("", 0)]
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]
+    holders: set[int] = set()
+    seen = False
     parts: list[str] = []
     links, in_link, label = 0, False, ""
 
@@ -80,7 +102,7 @@ def text_blocks(page: str | None) -> list[Block]:
         nonlocal links, label
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, len(text.split()), links, stack[-1][1], label))
+            blocks.append(Block(text, len(text.split()), links, max(-1, min(1, stack[-1][1])), label))
         parts.clear()
         links, label = 0, ""
 
@@ -110,13 +132,19 @@ def text_blocks(page: str | None) -> list[Block]:
                 if at:
                     del stack[at:]
             elif tag not in _EMPTY and not m[5].endswith("/") and tag not in ("p", "li"):
-                stack.append((tag, _kind(tag, m[5], stack[-1][1])))
+                outer = stack[-1][1]
+                kind = _kind(tag, m[5], outer, m.start() in wrappers, seen)
+                if tag in _MAIN_TAGS and kind > 0:
+                    if outer == -1:
+                        holders.update(start for _, k, start in stack if k == -1)
+                    seen |= tag == "article" and outer != -1
+                stack.append((tag, kind, m.start()))
             if " data-label=" in m[5]:
                 label = "main"
     if end < len(page):
         add(page[end:])
     close()
-    return blocks
+    return blocks, holders
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:

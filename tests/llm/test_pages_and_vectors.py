@@ -31,6 +31,21 @@ def test_unclosed_and_self_closed_icons_keep_the_article():
     assert main_text("<title>" + article) == main_text("<script>" + article) == ""
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    text = "They lived by the sea for many years and were happy there."
+    article = f"<article><p>{text}</p><div class='share'><p>Tell all your friends about it today.</p></div></article>"
+    comments = "<section class='comments'><article><p>I liked this very much and so did all my friends.</p></article></section>"
+    for before, after in (
+        ('<body class="single-post has-sidebar">', comments),
+        ('<html class="widget"><body>', comments),
+        ('<div id="share-page"><div class="has-sidebar">', "</div></div>"),
+        ('<main><div class="has-sidebar">', "</div></main>"),
+        ('<div class="no-comments"><main>', "</main></div>"),
+    ):
+        assert main_text(before + article + after) == text, before
+    assert main_text(f'<article class="post tag-social"><p>{text}</p></article>') == text
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "<script>never closed", "<article>" + "<div>" * 3000 + "words here", "<article><p a=\"x>y</p>" * 200, "<article><p>a</p></article>" * 2]
     rows = spark.createDataFrame([(i, "u", h, "x") for i, h in enumerate(pages)], "page_id long, url string, html string, text string")
