@@ -4,8 +4,8 @@ A long text is cut into overlapping chunks that tasks pre-tokenise in parallel.
 A chunk may begin inside a pre-token, so its first boundaries can differ from
 those of the chunk before it.  Splitting depends only on what follows a
 boundary: from the first boundary that both chunks find, they agree.  The text
-is cut there, the pieces are encoded in parallel, and their ids are joined in
-order.  Decoding joins the tokens' bytes.
+is cut there, but never after white space, which splits differently at the end of
+a text.  The pieces are encoded in parallel, and their ids are joined in order.  Decoding joins the tokens' bytes.
 """
 
 from __future__ import annotations
@@ -42,12 +42,12 @@ def boundaries(chunk: str) -> list[int]:
 
 
 def _edge_boundaries(chunks: pd.Series, size: pd.Series, overlap: pd.Series) -> pd.DataFrame:
-    """Boundaries in a chunk's first characters and, counted from the next chunk's start, in its overlap."""
+    """Boundaries in a chunk's first characters and, counted from the next chunk's start, those in its overlap not after white space."""
     head, tail = [], []
     for chunk, n, more in zip(chunks, size, overlap, strict=True):
         found = boundaries(chunk)
         head.append([p for p in found if p < more])
-        tail.append([p - n for p in found if p >= n])
+        tail.append([p - n for p in found if p >= n and not chunk[p - 1].isspace()])
     return pd.DataFrame({"head": head, "tail": tail})
 
 

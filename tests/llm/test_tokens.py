@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import zlib
 
@@ -54,6 +55,17 @@ def test_byte_ids_equal_the_library_for_any_chunks(spark, chunk):
         assert found[i].decoded.decode() == (text or "")
 
 
+def test_chunks_do_not_join_line_breaks(spark, tmp_path):
+    """With a token for two line breaks, ids are the library's wherever a chunk starts."""
+    ranks = tmp_path / "made_up.tiktoken"
+    tokens = [*(bytes([i]) for i in range(256)), b"\n\n"]
+    ranks.write_text("".join(f"{base64.b64encode(t).decode()} {i}\n" for i, t in enumerate(tokens)))
+    texts = ["a" * n + "\n\nwords after a blank line" for n in range(30, 42)]
+    found = {r.doc_id: r.ids for r in encode_texts(rows_of(spark, texts), str(ranks), chunk=40, overlap=16).collect()}
+    for i, text in enumerate(texts):
+        assert np.frombuffer(found[i], "<u4").tolist() == encoding(str(ranks)).encode_ordinary(text)
+
+
 def test_repeated_long_rows_come_back(spark):
     docs = spark.createDataFrame([(1, "ab cd " * 40, "", 0)] * 3 + [(None, "ab cd " * 40, "", 0)], SCHEMA)
     found = encode_texts(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"), chunk=50, overlap=10).collect()
