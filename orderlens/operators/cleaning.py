@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.quantiles import column_profile, exact_medians
+from orderlens.functions.quantiles import column_statistics
 from orderlens.functions.text import strip_whitespace
 from orderlens.functions.timeparse import parse_timestamp_columns
 from orderlens.sources.order_lines import LABEL_COLUMNS, LINE_VERSION_KEY, ORDER_LINE_COLUMNS
@@ -44,12 +44,18 @@ def parse_date_columns(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS, iso
     return parse_timestamp_columns(df, columns, iso_days)
 
 
+def column_profile(df: DataFrame, columns: Sequence[str] = IMPUTED_COLUMNS, moments: Sequence[str] = ()) -> dict[str, dict]:
+    """Per column its n, nulls, median and, for ``moments``, sum and sumsq; see ``column_statistics``."""
+    found = {r["column"]: r.asDict() for r in column_statistics(df, columns, moments=moments).collect()}
+    empty = {"n": 0, "nulls": 0, "median": None, "sum": None, "sumsq": None}
+    return {c: found.get(c, empty) for c in columns}
+
+
 def median_fill_values(
     df: DataFrame, columns: Sequence[str] = IMPUTED_COLUMNS
 ) -> dict[str, float | None]:
     """Exact interpolated median of each column over all rows of ``df``."""
-    found = {r["column"]: r["median"] for r in exact_medians(df, columns).collect()}
-    return {c: found.get(c) for c in columns}
+    return {c: p["median"] for c, p in column_profile(df, columns).items()}
 
 
 def filled_moments(profile: dict, fill: float | None) -> tuple[float | None, float | None]:
@@ -86,8 +92,8 @@ class CleanLines:
 
 def clean_with_stats(deduped: DataFrame) -> CleanLines:
     """Clean lines, their medians, and the filled moments of quantity and sales."""
-    profile = column_profile(deduped, ("quantity", "sales"), moments=True)
-    fills = median_fill_values(deduped, IMPUTED_COLUMNS)
+    profile = column_profile(deduped, IMPUTED_COLUMNS, moments=("quantity", "sales"))
+    fills = {c: p["median"] for c, p in profile.items()}
     mq, sq = filled_moments(profile["quantity"], fills["quantity"])
     ms, ss = filled_moments(profile["sales"], fills["sales"])
     return CleanLines(clean_lines(deduped, fills), fills, (mq, sq, ms, ss))
@@ -145,9 +151,8 @@ def cleaning_audit(
     """
     spark = raw.sparkSession
     loaded = raw.count()
-    kept = deduped.count()
     profile = column_profile(deduped, numeric)
-    medians = median_fill_values(deduped, numeric)
+    kept = max(p["n"] + p["nulls"] for p in profile.values())
     rows = [
         ("rows_loaded", None, float(loaded)),
         ("columns_loaded", None, float(len(raw.columns))),
@@ -156,5 +161,5 @@ def cleaning_audit(
     ]
     for c in numeric:
         rows.append(("nulls_filled", c, float(profile[c]["nulls"])))
-        rows.append(("median", c, medians[c]))
+        rows.append(("median", c, profile[c]["median"]))
     return spark.createDataFrame(rows, "metric string, column string, value double")

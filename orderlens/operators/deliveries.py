@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+import uuid
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.ml import with_holdout
+from orderlens.session import checkpoint_root
 
 ORDER_TIME_FEATURES = ["market", "ship_mode", "product_type", "promised_days", "mode_and_days", "order_weekday"]
 
@@ -49,6 +51,8 @@ def late_probabilities(delivered: DataFrame) -> DataFrame:
     )
     hasher = FeatureHasher(inputCols=ORDER_TIME_FEATURES, outputCol="features", numFeatures=4096)
     regression = LogisticRegression(labelCol="is_late_delivery", regParam=0.001, maxIter=50)
-    model = Pipeline(stages=[hasher, regression]).fit(rows.where("not is_test"))
-    scored = model.transform(rows.where("is_test"))
+    # A fitted model's summary holds the session, which cannot be sent to tasks once a job was observed; a stored model has none.
+    stored = f"{checkpoint_root(rows.sparkSession)}/late-deliveries-{uuid.uuid4()}"
+    regression.fit(hasher.transform(rows.where("not is_test"))).save(stored)
+    scored = LogisticRegressionModel.load(stored).transform(hasher.transform(rows.where("is_test")))
     return scored.select("line_id", "is_late_delivery", vector_to_array("probability")[1].alias("late_probability"))

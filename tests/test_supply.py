@@ -6,6 +6,8 @@ import datetime as dt
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from orderlens.operators import deliveries, quarantine, replenishment, revisions
 from orderlens.operators.cleaning import parse_date_columns
@@ -90,6 +92,9 @@ def test_promised_delay_counts_calendar_days(spark):
 
 
 def test_late_probabilities_beat_the_share_of_late_lines(spark, sf001):
+    observed = Observation()  # a session that has observed a job must still be able to predict
+    spark.range(3).observe(observed, F.count("*").alias("n")).collect()
+    assert observed.get == {"n": 3}
     scored = supply.late_delivery_predictions(spark, sf001).toPandas()
     lines = supply.promised_date_delay(spark, sf001).where("promise_delay_days is not null").toPandas()
     train = lines[~lines.line_id.isin(scored.line_id)]
