@@ -15,6 +15,7 @@ from orderlens.llm.html_text import extract_main_text
 from orderlens.llm.licenses import find_licenses
 from orderlens.llm.near_duplicates import near_duplicate_groups
 from orderlens.llm.nearest_vectors import nearest_vectors, usable_vectors
+from orderlens.llm.neural_lm import score_texts
 from orderlens.llm.packing import pack_documents
 from orderlens.llm.quality_rules import judge_quality
 from orderlens.llm.sharding import assign_shards
@@ -23,6 +24,8 @@ from orderlens.llm.toxicity import score_toxicity, train_toxicity
 
 #: One in so many vectors is a query; one in so many labelled documents is kept from training.
 QUERY_EVERY, HELD_OUT_OF = 20, 5
+#: One in so many documents, by checksum, is kept from the language model.
+UNREAD_OF = 7
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +93,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to, and whether it stands for it."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by word counts and by the neural language model, learnt without the held-out fold."""
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % UNREAD_OF == 2
+    scored = score_texts(_table(spark, data_dir, "documents"), ~held)
+    return scored.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
