@@ -7,9 +7,10 @@ import uuid
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.scalars import scalar_columns
 from orderlens.operators.ml import with_holdout
 from orderlens.session import checkpoint_root
 
@@ -56,3 +57,29 @@ def late_probabilities(delivered: DataFrame) -> DataFrame:
     regression.fit(hasher.transform(rows.where("not is_test"))).save(stored)
     scored = LogisticRegressionModel.load(stored).transform(hasher.transform(rows.where("is_test")))
     return scored.select("line_id", "is_late_delivery", vector_to_array("probability")[1].alias("late_probability"))
+
+
+def undelivered_shares(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Share of lines still undelivered after each number of days, per carrier and shipping mode.
+
+    Lines not delivered yet count as undelivered up to the latest delivery of the
+    table and as unknown after it (the Kaplan-Meier estimate), so recent orders do
+    not make deliveries look faster than they are.  ``lines`` has one version per
+    line.  Lines in one table only, without an order time or delivered before
+    they were ordered are left out.
+    """
+    records = deliveries.select("line_id", "carrier", F.to_date("delivered_at").alias("delivered")).dropDuplicates(["line_id"])
+    latest = scalar_columns(deliveries.agg(F.max(F.to_date("delivered_at")).alias("latest")))["latest"]
+    days = F.date_diff(F.coalesce("delivered", latest), F.to_date("order_date"))
+    timed = lines.join(records, "line_id").select("carrier", "ship_mode", days.alias("days"), F.col("delivered").isNotNull().alias("delivered"))
+    counted = timed.where("days >= 0").groupBy("carrier", "ship_mode", "days").agg(
+        F.count("*").alias("lines"), F.count_if("delivered").alias("delivered_lines")
+    )
+    # One row per group and day: bounded by the calendar.
+    group = Window.partitionBy("carrier", "ship_mode")
+    at_risk = F.sum("lines").over(group.orderBy(F.desc("days")))
+    left = 1 - F.col("delivered_lines") / F.col("at_risk_lines")
+    curve = counted.withColumn("at_risk_lines", at_risk).where("delivered_lines > 0")
+    return curve.select(
+        "carrier", "ship_mode", "days", "at_risk_lines", "delivered_lines", F.product(left).over(group.orderBy("days")).alias("undelivered_share")
+    )

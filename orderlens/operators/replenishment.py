@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.numeric import exact_sum, round_half_away
+from orderlens.functions.numeric import SUM_TYPE, exact_sum, round_half_away
 from orderlens.functions.scalars import scalar_columns
 from orderlens.session import reliable_checkpoint
 
@@ -118,3 +118,50 @@ def stockouts_by_tier(lines: DataFrame, stock_levels: DataFrame, days: int = 30)
     )
     pct = round_half_away(F.col("stockout_lines") * F.lit(100.0) / F.col("lines"), 1)
     return counted.withColumn("stockout_pct", pct).orderBy("stockout_risk_tier")
+
+
+def turnover_by_quarter(lines: DataFrame, stock_levels: DataFrame) -> DataFrame:
+    """How often each product's average stock is sold per quarter, and how often warehouses were without it.
+
+    A stock record holds until the warehouse's next one, the last until the end
+    of the table.  Records are weighted by the days they hold in a quarter, so no
+    day is written out.  Only days on which some warehouse's stock is known
+    count.  ``lines`` holds one version per line; those ordered after they landed are left out.
+    """
+    end = scalar_columns(stock_levels.agg(F.max("stock_day").alias("end")))["end"]
+    known = stock_levels.where("on_hand is not null").select("warehouse_id", "product_id", "stock_day", "on_hand").distinct()
+    following = F.lead("stock_day").over(Window.partitionBy("warehouse_id", "product_id").orderBy("stock_day"))
+    held = known.withColumn("last_day", F.coalesce(F.date_sub(following, 1), end))
+    quarters = F.explode(F.sequence(F.to_date(F.date_trunc("quarter", "stock_day")), "last_day", F.expr("INTERVAL 3 MONTHS")))
+    parts = held.withColumn("quarter_start", quarters)
+    first_day = F.greatest("stock_day", "quarter_start")
+    quarter_end = F.date_sub(F.add_months("quarter_start", 3), 1)
+    days = F.date_diff(F.least("last_day", quarter_end), first_day) + 1
+    # Once some warehouse's stock is known it stays known, so the known days of a quarter are one stretch to its end.
+    stock = parts.groupBy("product_id", "quarter_start").agg(
+        F.min(first_day).alias("known_from"),
+        F.max(F.least("last_day", quarter_end)).alias("known_to"),
+        F.sum(F.col("on_hand").cast("long") * days).alias("unit_days"),
+        F.sum(days).alias("record_days"),
+        F.sum(F.when(F.col("on_hand") <= 0, days).otherwise(0)).alias("empty_days"),
+    )
+    ordered = lines.where("order_date <= ingested_at").select(
+        "product_id", F.to_date("order_date").alias("day"), F.to_date(F.date_trunc("quarter", "order_date")).alias("quarter_start"), "quantity"
+    )
+    daily = ordered.groupBy("product_id", "quarter_start", "day").agg(F.sum(F.col("quantity").cast(SUM_TYPE)).alias("units"))
+    sold = F.when(F.col("day").between(F.col("known_from"), F.col("known_to")), F.col("units"))
+    average = F.col("unit_days") / (F.date_diff("known_to", "known_from") + 1)
+    measures = ["known_from", "known_to", "unit_days", "record_days", "empty_days"]
+    return (
+        stock.join(daily, ["product_id", "quarter_start"], "left")
+        .groupBy("product_id", "quarter_start", *measures)
+        .agg(F.coalesce(F.sum(sold).cast("double"), F.lit(0.0)).alias("units_sold"))
+        .select(
+            "product_id",
+            "quarter_start",
+            average.alias("avg_on_hand"),
+            (F.col("empty_days") * F.lit(100.0) / F.col("record_days")).alias("out_of_stock_pct"),
+            "units_sold",
+            F.try_divide("units_sold", average).alias("turnover"),
+        )
+    )

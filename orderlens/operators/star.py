@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,6 @@ def dim_date(clean: DataFrame, ts: str = "order_date") -> DataFrame:
     )
 
 
-def fact_orders(enriched: DataFrame) -> DataFrame:
-    """Project the fact columns that exist (in fact order); one row per enriched line version."""
-    return enriched.select(*[c for c in FACT_COLUMNS if c in enriched.columns])
+def fact_orders(enriched: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Project ``keys`` and the fact columns that exist (in fact order); one row per enriched line version."""
+    return enriched.select(*keys, *[c for c in FACT_COLUMNS if c in enriched.columns and c not in keys])

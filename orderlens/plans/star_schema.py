@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -104,15 +106,15 @@ def run_etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
-def publish_star_schema(spark: SparkSession, enriched: DataFrame) -> DataFrame:
+def publish_star_schema(spark: SparkSession, enriched: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Replace the fact (partitioned by order_year when there are rows), the dimensions and the CSV export.
 
     A dimension whose column the lines lack is left out.  The enriched lines are computed once and kept while the outputs are
-    written.  Returns the row count of each table as written.
+    written.  ``keys`` are further columns of the fact.  Returns the row count of each table as written.
     """
     enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fact = star.fact_orders(enriched)
+        fact = star.fact_orders(enriched, keys)
         # An empty partitioned write keeps no schema, so an empty fact is written unpartitioned.
         fact_parts = ("order_year",) if "order_year" in fact.columns and not fact.isEmpty() else ()
         dimensions = {

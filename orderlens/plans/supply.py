@@ -6,15 +6,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import cleaning, deliveries, quarantine, replenishment, revisions
+from orderlens.operators import baskets, cleaning, customers, deliveries, demand_plan, name_match, quarantine, replenishment, revisions
 from orderlens.operators.current_lines import latest_versions
-from orderlens.plans.flows import clean_lines, deduped_lines, enriched_lines, unfilled_lines
+from orderlens.plans.flows import clean_lines, deduped_lines, enriched_lines, raw_lines, unfilled_lines
+from orderlens.session import reliable_checkpoint
 from orderlens.sources.catalog import products_path, read_products
 from orderlens.sources.order_lines import LINE_VERSION_KEY, read_parquet_checked
 from orderlens.sources.tables import read_table, write_table
 
 QUARANTINE_TABLE, ACCEPTED_TABLE = "quarantined_order_lines", "accepted_order_lines"
 REPLENISHMENT_TABLE = "replenishment_report"
+CUSTOMER_SKETCHES, DEMAND_PLAN, UNMATCHED_NAMES = "daily_customer_sketches", "demand_plan", "unmatched_product_names"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +74,40 @@ def run_replenishment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_tier_vs_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of order lines followed by a stock-out of their product, per stock-out risk tier."""
     return replenishment.stockouts_by_tier(enriched_lines(spark, data_dir), _table(spark, data_dir, "stock_levels"))
+
+
+def stock_turnover_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product's stock was sold per quarter, and how often warehouses were out of it."""
+    lines = latest_versions(clean_lines(spark, data_dir))
+    return replenishment.turnover_by_quarter(lines, _table(spark, data_dir, "stock_levels"))
+
+
+def delivery_time_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of lines still undelivered after each number of days, per carrier and shipping mode."""
+    lines = unfilled_lines(spark, data_dir).select(*LINE_VERSION_KEY, "ship_mode", "order_date")
+    return deliveries.undelivered_shares(latest_versions(lines), _table(spark, data_dir, "deliveries"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of products that many orders share, as rules from all but one of them to that one."""
+    return baskets.products_bought_together(raw_lines(spark, data_dir).select("order_id", "product_id"))
+
+
+def active_customers_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored daily customer sketches and count the customers of the last 7, 30 and 365 days from them."""
+    write_table(customers.daily_customer_sketches(unfilled_lines(spark, data_dir)), CUSTOMER_SKETCHES)
+    return customers.active_customers(read_table(spark, CUSTOMER_SKETCHES))
+
+
+def run_demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the plan of monthly sales per product, category, department and in total, and return it as written."""
+    lines = latest_versions(clean_lines(spark, data_dir)).where("order_date <= ingested_at")
+    write_table(demand_plan.demand_plan(lines, read_products(spark, products_path(data_dir))), DEMAND_PLAN)
+    return read_table(spark, DEMAND_PLAN)
+
+
+def match_typed_products(spark: SparkSession, typed: DataFrame, data_dir: str) -> DataFrame:
+    """The catalog products nearest to each ``typed_name``; names without one go to a table for review."""
+    matched = reliable_checkpoint(name_match.match_products(typed, read_products(spark, products_path(data_dir))))
+    write_table(typed.select("typed_name").distinct().join(matched, "typed_name", "left_anti"), UNMATCHED_NAMES)
+    return matched

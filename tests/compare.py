@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("order_lines", "partner_lines", "products")
+TABLES = ("order_lines", "partner_lines", "products", "deliveries", "stock_levels")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
