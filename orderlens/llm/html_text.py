@@ -165,6 +165,11 @@ LABELLED_PAGES = (
     '<aside><h3>{2}</h3><p>{50}</p></aside><article><p data-label>{7}</p></article><form><p>{15}</p></form><footer><p>{25}</p></footer>',
     '<p><a>{1}</a> <a>{1}</a> <a>{1}</a></p><h1 data-label>{7}</h1><p data-label>{80}</p><blockquote data-label>{18}</blockquote><p data-label>{33}</p><p><a>{7}</a></p><p><a>{5}</a></p><p>{4}</p>',
     '<article><h1 data-label>{3}</h1><p data-label>{3}</p><div class="share"><a>{1}</a><a>{1}</a></div><p data-label><a>{5}</a></p><p data-label>{14}</p><section class="related"><a>{6}</a><p>{22}</p></section></article>',
+    # Plain containers: bars of several links in one block, and paragraphs of a few words between others.
+    '<div><a>{3}</a> <a>{3}</a> <a>{3}</a> <a>{3}</a> <a>{3}</a></div><h1 data-label>{6}</h1><p data-label>{45}</p><p data-label>{3}</p><p data-label>{60}</p><div><a>{2}</a> <a>{4}</a> <a>{3}</a> <a>{9}</a></div>',
+    '<div><a>{1}</a> | <a>{2}</a> | <a>{2}</a> | <a>{1}</a></div><div><a>{9}</a> <a>{8}</a> <a>{12}</a></div><h2 data-label>{4}</h2><p data-label>{20} <a>{4}</a></p><p data-label>{2}</p><p data-label>{35}</p><p data-label>{4}</p><p data-label>{50} <a>{9}</a></p><div><a>{20}</a> <a>{14}</a></div>',
+    '<div><a>{3}</a> <a>{3}</a> <a>{3}</a> <a>{2}</a></div><h1 data-label>{8}</h1><p data-label>{30}</p><p data-label>{1}</p><p data-label>{5}</p><p data-label>{33}</p><p data-label>{3}</p><p data-label>{28}</p><div>{2} <a>{6}</a> <a>{5}</a> <a>{7}</a></div>',
+    '<article><h1 data-label>{4}</h1><div class="share"><a>{1}</a></div><p data-label>{13}</p><div class="tags"><a>{2}</a></div><p data-label>{30}</p><p data-label><a>{4}</a></p><div class="promo"><a>{5}</a></div><p data-label>{20}</p></article>',
     '<div><p><a>{2}</a></p><p><a>{3}</a></p></div><div><p data-label>{28}</p><p data-label>{70}</p><p data-label>{16}</p></div><div><p>{5}</p><p><a>{2}</a></p></div>',
 )
 

@@ -46,6 +46,15 @@ def test_names_of_wrappers_do_not_hide_the_article():
     assert main_text(f'<article class="post tag-social"><p>{text}</p></article>') == text
 
 
+def test_link_bars_and_short_paragraphs_in_plain_containers():
+    """Link density tells a menu without a name from the article, whose shortest paragraphs stay."""
+    links = " ".join(f'<a href="/{i}">Some other page</a>' for i in range(8))
+    paragraphs = ["They lived by the sea for many years " * 5, "He said yes.", "The boats came back to the old harbour at night " * 5]
+    article = "".join(f"<p>{p}</p>" for p in paragraphs)
+    expected = "\n\n".join(p.strip() for p in ["How it all began by the sea", *paragraphs])
+    assert main_text(f"<div>{links}</div><h1>How it all began by the sea</h1>{article}<div>{links}</div>") == expected
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "<script>never closed", "<article>" + "<div>" * 3000 + "words here", "<article><p a=\"x>y</p>" * 200, "<article><p>a</p></article>" * 2]
     rows = spark.createDataFrame([(i, "u", h, "x") for i, h in enumerate(pages)], "page_id long, url string, html string, text string")
