@@ -34,6 +34,12 @@ SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-author": "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission",
+    "lgpl-2.1-free": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl-3-free": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "epl-2": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     "mpl-source": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense": "This is free and unencumbered software released into the public domain",
@@ -47,6 +53,7 @@ SENTENCES = {
 #: Rules in order: licence and the identifiers that must follow each other.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-author")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-header", "apache-copy")),
     ("Apache-2.0", ("apache-header",)),
@@ -60,6 +67,11 @@ RULES = (
     ("GPL-2.0-or-later", ("gpl-2-free",)),
     ("GPL-3.0-only", ("gpl-3-work",)),
     ("GPL-2.0-only", ("gpl-2-work",)),
+    ("LGPL-2.1-or-later", ("lgpl-2.1-free",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-free",)),
+    ("AGPL-3.0-or-later", ("agpl-free",)),
+    ("EPL-2.0", ("epl-2",)),
+    ("Zlib", ("zlib-grant",)),
     ("ISC", ("isc-grant",)),
     ("MPL-2.0", ("mpl-source",)),
     ("Unlicense", ("unlicense",)),
@@ -71,6 +83,13 @@ RULES = (
     ("CC0-1.0", ("cc0",)),
 )
 
+# Source files often name their licence by a tag only.
+TAGGED = tuple(dict.fromkeys(name for name, _ in RULES))
+SENTENCES |= {f"tag-{name}": f"SPDX-License-Identifier: {name}" for name in TAGGED}
+RULES += tuple((name, (f"tag-{name}",)) for name in TAGGED)
+#: Words around a name that each notice fills in, and the name in the known sentence.
+NAME_BETWEEN = ("neither the name of", "nor the names of its contributors", "the copyright holder")
+
 
 def marked_lines(text: Column) -> Column:
     """Lower-case words with one space for everything between them, but line breaks kept.
@@ -81,7 +100,10 @@ def marked_lines(text: Column) -> Column:
     """
     lines = F.concat(F.lit("\n"), F.lower(text), F.lit("\n"))
     bare = F.regexp_replace(lines, r"\n[^\p{L}\p{N}\n]*+(?:(?:rem|dnl)(?![\p{L}\p{N}])[^\p{L}\p{N}\n]*+)?+", "\n")
-    return F.regexp_replace(F.regexp_replace(bare, r"[.!?](?=\s)", "\n\n"), r"[^\p{L}\p{N}\n]+", " ")
+    plain = F.regexp_replace(F.regexp_replace(bare, r"[.!?](?=\s)", "\n\n"), r"[^\p{L}\p{N}\n]+", " ")
+    before, after = (words.replace(" ", r"\s{1,3}") for words in NAME_BETWEEN[:2])
+    named = F.regexp_replace(plain, rf"({before})\s{{1,3}}(?:[\p{{L}}\p{{N}}]+\s{{1,3}}){{1,20}}?({after})", f"$1 {NAME_BETWEEN[2]} $2")
+    return F.when(plain.contains("neither"), named).otherwise(plain)
 
 
 def _known() -> dict[str, str]:
