@@ -3,7 +3,8 @@
 Every shard has many virtual nodes on a ring.  A document belongs to the next
 node clockwise from the hash of its text, so equal texts share a shard.  No
 shard takes more than its bound: what overflows continues clockwise to the next
-node whose shard has room, which splits even one text that fills several shards.
+node whose shard has room.  Rows of one text part only where they reach from one
+shard into the next and are too many to go to either side.
 The ring has a fixed number of slots, so the loads that decide the overflow are
 a bounded table however many documents there are.
 """
@@ -73,12 +74,15 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.pmod(F.xxhash64(text), F.lit(SLOTS)).cast("int").alias("ring_slot"),
-            F.pmod(F.xxhash64(F.lit("cell"), F.col(id_col)), F.lit(CELLS)).cast("int").alias("cell"),
+            F.pmod(F.xxhash64(F.lit("cell"), text), F.lit(CELLS)).cast("int").alias("cell"),
+            # Differs between equal rows; stored, so it stays the same.
+            F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(CELLS)).cast("int").alias("row_cell"),
         )
     )
     nodes = ring_nodes(spark, shards)
     loads = {r.ring_slot: r.load for r in rows.groupBy("ring_slot").agg(F.sum("size").alias("load")).collect()}
-    ring = Ring(nodes, sum(loads.values()) / shards * (1 + SLACK))
+    mean = sum(loads.values()) / shards
+    ring = Ring(nodes, mean * (1 + SLACK))
     whole, split = [], []
     for slot in sorted(loads):
         home = nodes[bisect_left(nodes, (slot, -1)) % len(nodes)][1]
@@ -89,24 +93,35 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             begins = [0, *(end for end, _ in parts)]
             split += [(slot, home, float(begin), float(end), shard) for begin, (end, shard) in zip(begins, parts, strict=False)]
 
-    # At most one split per shard: its bound is reached once.  A split slot is divided by cells.
+    # At most one split per shard: its bound is reached once.  A split slot is divided by texts, in cells.
     whole_slots = spark.createDataFrame(whole, "ring_slot int, home_shard int, shard int")
-    split_slots = spark.createDataFrame(split, "ring_slot int, home_shard int, begin double, end double, shard int")
+    split_slots = F.broadcast(spark.createDataFrame(split, "ring_slot int, home_shard int, begin double, end double, shard int"))
     in_split = rows.join(F.broadcast(split_slots.select("ring_slot").distinct()), "ring_slot")
     cells = in_split.groupBy("ring_slot", "cell").agg(F.sum("size").alias("load"))
     until = F.sum("load").over(Window.partitionBy("ring_slot").orderBy("cell"))
-    middle = cells.select("ring_slot", "cell", (until - F.col("load") / 2).alias("middle"))
-    placed_cells = (
-        middle.join(F.broadcast(split_slots), "ring_slot").where("middle >= begin and middle < end").select("ring_slot", "cell", "home_shard", "shard")
+    middle = (F.col("from") + F.col("to")) / 2
+    holds_middle = (middle >= F.col("begin")) & (middle < F.col("end"))
+    cells = cells.select("ring_slot", "cell", (until - F.col("load")).alias("from"), until.alias("to")).join(split_slots, "ring_slot").where(holds_middle)
+    cells = reliable_checkpoint(cells.withColumn("beyond", F.greatest(F.col("begin") - F.col("from"), F.col("to") - F.col("end"))))
+    fits = F.col("beyond") <= mean * SLACK / 2
+    whole_cells = cells.where(fits).select("ring_slot", "cell", "home_shard", "shard")
+    # The few cells that reach too far into the next shard are divided by rows.
+    heavy = in_split.join(F.broadcast(cells.where(~fits).select("ring_slot", "cell", "from")), ["ring_slot", "cell"])
+    parts = heavy.groupBy("ring_slot", "cell", "from", "row_cell").agg(F.sum("size").alias("load"))
+    until = F.col("from") + F.sum("load").over(Window.partitionBy("ring_slot", "cell").orderBy("row_cell"))
+    parts = parts.select("ring_slot", "cell", "row_cell", (until - F.col("load")).alias("from"), until.alias("to")).join(split_slots, "ring_slot")
+    row_cells = parts.where(holds_middle).select("ring_slot", "cell", "row_cell", "home_shard", "shard")
+    placed = (
+        rows.join(F.broadcast(whole_slots), "ring_slot")
+        .unionByName(rows.join(F.broadcast(whole_cells), ["ring_slot", "cell"]))
+        .unionByName(rows.join(F.broadcast(row_cells), ["ring_slot", "cell", "row_cell"]))
     )
-    placed = rows.join(F.broadcast(whole_slots), "ring_slot").unionByName(rows.join(F.broadcast(placed_cells), ["ring_slot", "cell"]))
     return _numbered(placed).select("doc_id", "size", "text_crc32", "shard", "home_shard", "slot")
 
 
 def _numbered(placed: DataFrame) -> DataFrame:
     """Number each shard's rows from 0 without gaps, in independent parts of the shard."""
-    part = F.pmod(F.xxhash64(F.lit("part"), "doc_id", "text_crc32"), F.lit(NUMBERED_PARTS)).cast("int")
-    placed = placed.withColumn("part", part)
+    placed = placed.withColumn("part", F.col("row_cell") % NUMBERED_PARTS)
     counts = placed.groupBy("shard", "part").count()
     before = (F.sum("count").over(Window.partitionBy("shard").orderBy("part")) - F.col("count")).alias("before")
     within = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32")) - 1

@@ -129,6 +129,53 @@ def test_licences_of_wrapped_notices(spark):
     assert found == dict(enumerate(expected))
 
 
+#: Notices as they stand in source files, with holders of their own.
+NOTICES = {
+    "BSD-3-Clause": """Copyright (c) 1999 The Regents of the University.
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.""",
+    "Apache-2.0": "// SPDX-License-Identifier: Apache-2.0\nint main;",
+    "LGPL-2.1-or-later": """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.""",
+    "EPL-2.0": """ * This program and the accompanying materials are made
+ * available under the terms of the Eclipse Public License 2.0
+ * which is available at some address""",
+    "BSD-2-Clause": "# SPDX-License-Identifier: BSD-2-Clause",
+}
+
+
+def test_licences_of_whole_notices(spark):
+    rows = spark.createDataFrame([(i, t, *"abcde") for i, t in enumerate(NOTICES.values())], CLASHING)
+    found = {r.doc_id: r.licenses for r in find_licenses(rows).collect()}
+    assert found == {i: [name] for i, name in enumerate(NOTICES)}
+
+
+def test_equal_texts_share_a_shard_unless_they_are_too_many(spark):
+    texts = [f"text {i} " + "z" * (i % 50) for i in range(5000)]
+    rows = [(i, t, *"abcde") for i, t in enumerate(texts * 2)]
+    # Made-up copies without an id fill several shards.
+    rows += [(None, "one text of many copies", *"abcde")] * 20_000
+    placed = assign_shards(spark.createDataFrame(rows, CLASHING)).collect()
+    shards, sizes = {}, Counter()
+    for r in placed:
+        sizes[r.shard] += r.size
+        if r.doc_id is not None:
+            shards.setdefault(texts[r.doc_id % 5000], set()).add(r.shard)
+    assert len(placed) == len(rows) and all(len(s) == 1 for s in shards.values())
+    assert sum(sizes.values()) == sum(len(r[1]) + 1 for r in rows)
+    assert len(sizes) == 8 and max(sizes.values()) <= 1.01 * min(sizes.values())
+
+
 def test_shards_are_balanced_and_numbered(spark):
     rng = random.Random(9)
     rows = [(i, "same text" if i % 3 == 0 else "y" * rng.randrange(40), *"abcde") for i in range(6000)] + [(None, None, *"abcde")] * 3
