@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import weakref
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -18,17 +19,32 @@ class BoundedCache(dict):
     and nothing else.
     """
 
+    #: All caches of this worker.  Workers outlive a job and would keep what only earlier ones used.
+    alive: list[weakref.ref] = []
+
     def __init__(self, compute, limit: int = 400_000, fixed: dict | None = None):
         super().__init__(fixed or {})
+        self.alive.append(weakref.ref(self))
         self.compute, self.limit, self.fixed = compute, limit + len(fixed or {}), fixed or {}
 
     def __missing__(self, key):
         if len(self) >= self.limit:
-            self.clear()
-            self.update(self.fixed)
+            self.empty()
         value = self[key] = self.compute(key)
         return value
 
+    def empty(self) -> None:
+        """Keep only the fixed entries."""
+        self.clear()
+        self.update(self.fixed)
+
+
+def forget_caches() -> None:
+    """Empty the caches of this worker, before an operator that needs much memory of its own."""
+    for reference in BoundedCache.alive:
+        if (cache := reference()) is not None:
+            cache.empty()
+
 
 def text_slices(texts: Sequence[str | None], characters: int = 4_000_000) -> Iterator[slice]:
     """Cut a batch so that the texts of a slice have about that many characters, or are a single text.

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Sequence
 
-from orderlens.llm.common import share_library, text_slices
+from orderlens.llm.common import forget_caches, share_library, text_slices
 from orderlens.session import reliable_checkpoint
 
 SEQUENCE_TOKENS = 2048
@@ -47,9 +47,11 @@ _NO_SPACE = "\x1c\x1d\x1e\x1f"
 _SPACE = re.compile(f"[^\\S{_NO_SPACE}]+")
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> Iterator[np.ndarray]:
-    for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-        yield np.array(encoded.ids, "<u4")
+def _encode(tokenizer: Tokenizer, texts: list[str], at_once: int = 256) -> Iterator[np.ndarray]:
+    # What the tokenizer returns takes far more memory than the ids, so it is held for few texts at a time.
+    for start in range(0, len(texts), at_once):
+        for encoded in tokenizer.encode_batch_fast(texts[start : start + at_once], add_special_tokens=False):
+            yield np.array(encoded.ids, "<u4")
 
 
 class WordIds:
@@ -75,10 +77,13 @@ class WordIds:
         to the tokenizer many at a time, and their ids are told apart by the
         tokens that end a word.
         """
-        if len(self.known) > self.limit:
+        unknown = words.difference(self.known)
+        # A new word may bring a plain word and marks with it.
+        if len(self.known) + 2 * len(unknown) > self.limit:
             self.known.clear()
+            unknown = words
         self.known[""] = b""
-        new = {w: m.groups() if (m := _WORD_AND_MARKS.fullmatch(w.lower())) else (None, w) for w in words.difference(self.known)}
+        new = {w: m.groups() if (m := _WORD_AND_MARKS.fullmatch(w.lower())) else (None, w) for w in unknown}
         plain = list({word for word, _ in new.values() if word}.difference(self.known))
         chunks = [plain[i : i + WORDS_PER_TEXT] for i in range(0, len(plain), WORDS_PER_TEXT)]
         for chunk, ids in zip(chunks, _encode(self.plain_tokenizer, [" ".join(c) for c in chunks]), strict=True):
@@ -93,8 +98,9 @@ class WordIds:
                 self.known[word] = self.known[start] + self.known[rest]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _word_ids(tokenizer_file: str) -> WordIds:
+    forget_caches()
     return WordIds(tokenizer_file)
 
 
@@ -117,7 +123,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         end = np.asarray([END_OF_DOCUMENT], "<u4").tobytes()
-        slices = (batch.iloc[part] for batch in batches for part in text_slices(list(batch["text"]), 2_000_000))
+        slices = (batch.iloc[part] for batch in batches for part in text_slices(list(batch["text"]), 1_000_000))
         for some in slices:
             rows = []
             for doc_id, ids in zip(some["doc_id"], token_ids(list(some["text"]), tokenizer_file), strict=True):
