@@ -7,6 +7,8 @@ label teach nothing and are judged like others.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from orderlens.llm.common import tokenizer_file
 from orderlens.llm.jobs import held_out
 from orderlens.llm.near_duplicates import near_duplicate_groups
 from orderlens.llm.packing import pack_documents
-from orderlens.llm.quality_rules import keeps, rules_from_labels, text_statistics, with_text_statistics
+from orderlens.llm.quality_rules import keeps, rules_from_labels, with_text_statistics
 from orderlens.llm.toxicity import toxicity, train_toxicity
 from orderlens.session import checkpoint_root
 
@@ -25,10 +27,11 @@ def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the learned quality rules keep; null and empty texts go."""
-    labels = _labels(spark, sf_dir)
-    labelled = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
-    rules = rules_from_labels(text_statistics(labelled), labels)
-    rows = with_text_statistics(docs.select(F.struct("*").alias("document"), "text"))
+    # Statistics are computed once and stored with the documents; learning reads only them and the ids.
+    judged = f"{checkpoint_root(spark)}/statistics-{uuid.uuid4()}"
+    with_text_statistics(docs.select(F.struct("*").alias("document"), "text")).drop("text").write.parquet(judged)
+    rows = spark.read.parquet(judged)
+    rules = rules_from_labels(rows.select("document.doc_id", *(c for c in rows.columns if c != "document")), _labels(spark, sf_dir))
     return rows.where(keeps(rules)).select("document.*")
 
 
