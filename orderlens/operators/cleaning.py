@@ -23,6 +23,8 @@ from orderlens.sources.order_lines import LABEL_COLUMNS, LINE_VERSION_KEY, ORDER
 
 IMPUTED_COLUMNS = ("sales", "quantity", "profit")
 DATE_COLUMNS = ("order_date", "ship_date")
+#: The profile of a column in a table without rows.
+NO_VALUES = {"n": 0, "nulls": 0, "median": None, "sum": None, "sumsq": None}
 
 
 def drop_duplicate_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
@@ -47,8 +49,7 @@ def parse_date_columns(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS, iso
 def column_profile(df: DataFrame, columns: Sequence[str] = IMPUTED_COLUMNS, moments: Sequence[str] = ()) -> dict[str, dict]:
     """Per column its n, nulls, median and, for ``moments``, sum and sumsq; see ``column_statistics``."""
     found = {r["column"]: r.asDict() for r in column_statistics(df, columns, moments=moments).collect()}
-    empty = {"n": 0, "nulls": 0, "median": None, "sum": None, "sumsq": None}
-    return {c: found.get(c, empty) for c in columns}
+    return {c: found.get(c, NO_VALUES) for c in columns}
 
 
 def median_fill_values(
@@ -81,6 +82,11 @@ def filled_moments(profile: dict, fill: float | None) -> tuple[float | None, flo
         return float(mean), float(max(var, Decimal(0)).sqrt())
 
 
+def risk_moments(profile: dict[str, dict]) -> tuple:
+    """Mean and deviation of quantity and of sales, gaps filled with the medians, as risk scores need them."""
+    return tuple(m for c in ("quantity", "sales") for m in filled_moments(profile[c], profile[c]["median"]))
+
+
 @dataclass(frozen=True)
 class CleanLines:
     """Clean lines plus the whole-table statistics that later features need."""
@@ -94,9 +100,7 @@ def clean_with_stats(deduped: DataFrame) -> CleanLines:
     """Clean lines, their medians, and the filled moments of quantity and sales."""
     profile = column_profile(deduped, IMPUTED_COLUMNS, moments=("quantity", "sales"))
     fills = {c: p["median"] for c, p in profile.items()}
-    mq, sq = filled_moments(profile["quantity"], fills["quantity"])
-    ms, ss = filled_moments(profile["sales"], fills["sales"])
-    return CleanLines(clean_lines(deduped, fills), fills, (mq, sq, ms, ss))
+    return CleanLines(clean_lines(deduped, fills), fills, risk_moments(profile))
 
 
 def impute_medians(
@@ -127,6 +131,11 @@ def clean_lines(deduped: DataFrame, fills: dict[str, float | None] | None = None
     return fill_and_trim(imputed).select(*ORDER_LINE_COLUMNS)
 
 
+def unfilled(deduped: DataFrame) -> DataFrame:
+    """Clean lines whose numeric gaps stay open."""
+    return clean_lines(deduped, dict.fromkeys(IMPUTED_COLUMNS))
+
+
 NUMERIC_AUDIT_COLUMNS = (
     "line_id",
     "order_id",

@@ -31,7 +31,8 @@ def _bucket(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reaches."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -65,11 +66,11 @@ def merge_latest(
     incoming = latest_versions(batch, key, version).withColumn("_bucket", _bucket(key, buckets))
     staged = staging_location(location)
     # Rows are left there, fully written, only by a merge that stopped while publishing.
-    if _exists(spark, f"{staged}/_SUCCESS") and not spark.read.schema(incoming.schema).parquet(staged).isEmpty():
+    if path_exists(spark, f"{staged}/_SUCCESS") and not spark.read.schema(incoming.schema).parquet(staged).isEmpty():
         _publish(spark, location, incoming.schema)
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]  # at most `buckets` values
     merged = incoming
-    if _exists(spark, location):
+    if path_exists(spark, location):
         current = spark.read.schema(incoming.schema).parquet(location).where(F.col("_bucket").isin(touched))
         merged = latest_versions(current.select(*cols, "_bucket").unionByName(incoming), key, version)
     merged.write.mode("overwrite").parquet(staged)

@@ -35,7 +35,7 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unfilled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines whose numeric gaps stay open, for jobs that read no filled number; no median is computed."""
-    return cleaning.clean_lines(deduped_lines(spark, data_dir), dict.fromkeys(cleaning.IMPUTED_COLUMNS))
+    return cleaning.unfilled(deduped_lines(spark, data_dir))
 
 
 def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:

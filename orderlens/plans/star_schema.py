@@ -60,7 +60,12 @@ def _written(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order fact (partitioned by order_year) and return it as written."""
     version = source_version(spark, data_dir)
-    fact = _written(spark, star.fact_orders(enriched_lines(spark, data_dir)), "fact_orders", ("order_year",))
+    return publish_fact(spark, enriched_lines(spark, data_dir), version)
+
+
+def publish_fact(spark: SparkSession, enriched: DataFrame, version: object) -> DataFrame:
+    """Replace the order fact, noting the version of the lines behind it, and return it as written."""
+    fact = _written(spark, star.fact_orders(enriched), "fact_orders", ("order_year",))
     set_table_source(spark, "fact_orders", version)
     return fact
 
