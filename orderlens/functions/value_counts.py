@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numeric import SUM_TYPE
 
 #: Cells per doubling of a value, and a number above the cell of any double.
-CELLS, CELL_LIMIT = 128, 200_000
+CELLS, CELL_LIMIT = 64, 100_000
 
 VALUE_COUNTS = "column string, v double, cell int, copies long, batch string"
 
@@ -42,26 +42,23 @@ def statistics_as_of(counts: DataFrame, batches: Sequence[str]) -> DataFrame:
     ``median``, and ``sum`` and ``sumsq`` as decimals of values taken to 6 places.
     """
     d, copies = F.col("v").cast(SUM_TYPE), F.col("copies")
-    cells = counts.groupBy("batch", "column", "cell").agg(
-        F.sum("copies").alias("copies"), F.sum(d * copies).alias("sum"), F.sum(d * d * copies).alias("sumsq")
-    )
-    # Cells are few, so each can be added to every later batch that is asked for.
+    known = F.when(F.col("v").isNotNull(), copies).otherwise(0)
+    sums = {"n": known, "nulls": copies - known, "sum": d * copies, "sumsq": d * d * copies}
     later = F.filter(F.array(*map(F.lit, batches)).cast("array<string>"), lambda b: b >= F.col("batch"))
-    merged = (
-        cells.select(F.explode(later).alias("as_of"), "column", "cell", "copies", "sum", "sumsq")
-        .groupBy("as_of", "column", "cell")
-        .agg(*(F.sum(c).alias(c) for c in ("copies", "sum", "sumsq")))
-    )
-    known = F.when(F.col("cell").isNotNull(), copies).otherwise(0)
-    totals = merged.groupBy("as_of", "column").agg(
-        F.sum(known).alias("n"), F.sum(copies - known).alias("nulls"), F.sum("sum").alias("sum"), F.sum("sumsq").alias("sumsq")
-    )
 
+    def merged(keys: Sequence[str], parts: dict[str, Column]) -> DataFrame:
+        """Sums per batch, then added to every later batch that is asked for."""
+        per_batch = counts.groupBy("batch", *keys).agg(*(F.sum(c).alias(name) for name, c in parts.items()))
+        spread = per_batch.select(F.explode(later).alias("as_of"), *keys, *parts)
+        return spread.groupBy("as_of", *keys).agg(*(F.sum(name).alias(name) for name in parts))
+
+    totals = merged(["column"], sums)
     group = Window.partitionBy("as_of", "column")
     n, until = F.sum("copies").over(group), F.sum("copies").over(group.orderBy("cell"))
     holds = lambda rank: (F.col("until") >= F.col(rank)) & (F.col("until") - copies < F.col(rank))
     middle = (
-        merged.where("cell is not null")
+        merged(["column", "cell"], {"copies": copies})
+        .where("cell is not null")
         .select("*", F.floor((n + 1) / 2).alias("first"), (F.floor(n / 2) + 1).alias("last"), until.alias("until"))
         .where(holds("first") | holds("last"))
         .select("as_of", "column", "cell", "first", "last", (F.col("until") - copies).alias("before"))
