@@ -37,8 +37,8 @@ FEATURES = (
     "dup_line_share",
     "words_per_line",
 )
-#: Candidate thresholds per feature, and the limits of a rule and of the list.
-THRESHOLDS, MAX_CONDITIONS, MAX_RULES = 40, 3, 12
+#: Candidate thresholds per feature, and conditions of a rule.
+THRESHOLDS, MAX_CONDITIONS = 40, 3
 #: A rule stays when it is this precise on rows kept back and covers so many labelled rows.
 MIN_PRECISION, MIN_COVERED = 0.95, 5
 
@@ -201,10 +201,8 @@ def learn_rules(labelled: DataFrame) -> list[Rule]:
     """
     learner = _Learner(labelled)
     left, rules = learner.rows, []
-    while len(rules) < MAX_RULES:
-        rule = learner.grow(left.where("not held"))
-        if not rule:
-            break
+    # Every rule takes labelled rows away, so the list ends with the poor documents that rules can tell.
+    while rule := learner.grow(left.where("not held")):
         rule, bad, good = learner.prune(rule, left.where("held"))
         if bad < MIN_COVERED or bad / (bad + good) < MIN_PRECISION:
             break
