@@ -32,8 +32,8 @@ from orderlens.session import reliable_checkpoint
 
 #: Bounds of the training sample: documents per class, training windows per kind, words of a window.
 SAMPLE_DOCS, SAMPLE_WINDOWS, WINDOW_WORDS = 5_000, 5_000, 48
-#: Candidates for toxic words: documents they need, share of toxic ones among these, how many are considered.
-MIN_DOCS, MIN_TOXIC_SHARE, MAX_CANDIDATES = 3, 0.98, 4_000
+#: Candidates for toxic words: documents they need, and share of toxic ones among these.
+MIN_DOCS, MIN_TOXIC_SHARE = 3, 0.98
 #: Chosen words that explain a toxic document.
 EXPLAINING_WORDS = 2
 #: Feature weights live in a table of this size; beginnings of these lengths are features.
@@ -224,10 +224,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         words.groupBy("word")
         .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
         .where((F.col("bad") >= MIN_DOCS) & (F.col("bad") >= MIN_TOXIC_SHARE * F.col("n")))
-        .orderBy(F.desc("bad"), "word")
-        .limit(MAX_CANDIDATES)
     )
-    per_document = words.where("toxic = 1").join(F.broadcast(candidates), "word").groupBy("doc_id").agg(F.sort_array(F.collect_set("word")).alias("words"))
+    per_document = words.where("toxic = 1").join(candidates, "word").groupBy("doc_id").agg(F.sort_array(F.collect_set("word")).alias("words"))
     documents = [r.words for r in per_document.orderBy("doc_id").collect()]
     if not documents:
         return None
