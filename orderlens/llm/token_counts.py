@@ -4,11 +4,13 @@ The model never merges across the start of a run of spaces, so a text's count is
 the sum over its pre-tokens: a run of spaces with the characters up to the next.
 Frequent pre-tokens have their lengths in a compact table that every task gets;
 the others are encoded once per worker and remembered there.  Pre-tokens are
-never shuffled: tasks hand on only a bounded summary of their frequent ones.
+never shuffled: each task sums up its frequent ones in a single row of bounded
+size, and such rows are merged a few at a time until one is left.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 import uuid
 from collections import Counter
@@ -17,15 +19,18 @@ from functools import lru_cache
 
 import pandas as pd
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import BoundedCache, share_library
+from orderlens.session import reliable_checkpoint
 
 #: Entries of the shared table, and the longest pre-token in it: it stays below a few MB.
 FREQUENT, LONGEST = 50_000, 24
-#: Pre-tokens a task counts at once, and those it hands on.
-COUNTED, HANDED_ON = 200_000, 20_000
+#: Pre-tokens a task counts at once, those it hands on, and how many summaries are merged at a time.
+COUNTED, HANDED_ON, MERGED = 200_000, 20_000, 16
+SUMMARY = "place long, parts array<string>, counts array<long>"
 TOKEN_LIMIT = 4096
 
 _SPACED = re.compile(" +[^ ]*|[^ ]+")
@@ -61,20 +66,33 @@ def _frequent_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             if len(counts) > COUNTED:
                 counts = Counter(dict(counts.most_common(COUNTED // 2)))
     top = [(w, n) for w, n in counts.most_common(HANDED_ON) if 0 < len(w) <= LONGEST and n > 1]
-    yield pd.DataFrame(top, columns=["part", "n"])
+    yield _summary(TaskContext.get().partitionId(), top)
+
+
+def _summary(place: int, top: list[tuple[str, int]]) -> pd.DataFrame:
+    return pd.DataFrame({"place": [place], "parts": [[w for w, _ in top]], "counts": [[n for _, n in top]]})
+
+
+def _merged(summaries: pd.DataFrame) -> pd.DataFrame:
+    """One summary of several; ties go to the smaller pre-token."""
+    total: Counter[str] = Counter()
+    for parts, counts in zip(summaries["parts"], summaries["counts"], strict=True):
+        for part, n in zip(parts, counts, strict=True):
+            total[part] += int(n)
+    return _summary(summaries["place"].iloc[0] // MERGED, heapq.nsmallest(FREQUENT, total.items(), key=lambda x: (-x[1], x[0])))
 
 
 def frequent_lengths(texts: DataFrame, model_file: str) -> dict[str, int]:
     """Token counts of the most frequent short pre-tokens over all texts."""
-    top = (
-        texts.mapInPandas(_frequent_in_task, "part string, n long")
-        .groupBy("part")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "part")
-        .limit(FREQUENT)
-    )
+    summaries = reliable_checkpoint(texts.mapInPandas(_frequent_in_task, SUMMARY))
+    last = summaries.agg(F.max("place")).first()[0] or 0
+    while True:
+        summaries = summaries.groupBy(F.floor(F.col("place") / MERGED)).applyInPandas(_merged, SUMMARY)
+        last //= MERGED
+        if not last:
+            break
     length = _length(model_file)
-    return {row.part: length(row.part) for row in top.select("part").collect()}
+    return {part: length(part) for row in summaries.select("parts").collect() for part in row.parts}
 
 
 #: The worker's lengths, by the shared table that they started from.
