@@ -153,7 +153,7 @@ def _sharing_rare_shingles(placed: DataFrame, texts: DataFrame, percent: int) ->
     for row in counts.collect():
         held[row.i] = row["count"]
     rarest_first = F.pandas_udf(lambda batch: batch.map(lambda s: s[np.lexsort((s, held[s % COUNTERS]))]), "array<long>")
-    ordered = sets.select("doc_id", "root", "parity", F.size("shingles").alias("n"), rarest_first("shingles").alias("s"))
+    ordered = reliable_checkpoint(sets.select("doc_id", "root", "parity", F.size("shingles").alias("n"), rarest_first("shingles").alias("s")))
     size_class = lambda n: F.floor(F.log(n) / F.log(F.lit(SIZE_STEP)))
     rest = lambda n, common: F.expr(f"slice(s, 1, least(n, cast(n - ceil({common} - 1e-6) + 1 as int)))")
     short = ordered.select(
@@ -168,10 +168,16 @@ def _sharing_rare_shingles(placed: DataFrame, texts: DataFrame, percent: int) ->
     long = ordered.withColumn("class", F.explode(classes)).select(
         "doc_id", "root", "n", "parity", "class", F.explode(rest("n", f"{t / (1 + t)} * (n + floor(power({SIZE_STEP}, class)))")).alias("shingle")
     )
+    # Where one root holds most documents of a shingle, these meet only the others, never each other.
+    key = ["class", "shingle"]
+    holders = long.select(*key, "root").union(short.select(*key, "rx")).groupBy(*key, "root").count()
+    mixed = holders.groupBy(*key).agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
+    mixed = reliable_checkpoint(mixed.where("roots > 1").drop("roots"))
+    long, short = long.join(mixed, key), short.join(mixed.withColumnRenamed("main", "main_x"), key)
+    met = long.where("root <> main").join(short, key).union(long.where("root = main").join(short.where("rx <> main_x"), key))
     different = reduce(add, (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("px")[i])) for i in range(PARITY_WORDS)))
     return (
-        long.join(short, ["class", "shingle"])
-        .where("root <> rx and nx <= n")
+        met.where("root <> rx and nx <= n")
         .where(different <= (1 - t) / (1 + t) * (F.col("n") + F.col("nx")) + 1e-6)
         .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b"))
         .distinct()
