@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.session import prepare, source_tag, stream_state_dir
+from orderlens.session import prepare, source_tag, state_on_disk, stream_state_dir
 from orderlens.sources.tables import table_location
 
 PROMISES = "line_id long, carrier string, promised_date date, arrived_at timestamp_ntz"
@@ -23,6 +23,8 @@ SCANS = "line_id long, delivered_at timestamp_ntz"
 ALERTS = "line_id long, carrier string, promised_date date, alert_at timestamp_ntz"
 #: Stands for rows that only carry the time.
 CLOCK_ROW = -1
+#: No row is as old as this.
+BEFORE_ALL = "0001-01-01 00:00:00"
 
 
 def _stream(spark: SparkSession, folder: str, schema: str, files: int | None) -> DataFrame:
@@ -49,7 +51,10 @@ def overdue_stream(
     arrivals = known.select(F.lit(CLOCK_ROW).cast("long").alias("scanned_line"), arrived.alias("delivered_at"))
     scanned = _stream(spark, scans, SCANS, max_files_per_trigger)
     scanned = scanned.select(line.alias("scanned_line"), F.col("delivered_at").cast("timestamp").alias("delivered_at"))
-    delivered = scanned.withWatermark("delivered_at", lateness).union(arrivals.withWatermark("delivered_at", lateness))
+    # They leave again once their time is noted: all share one id, so a single task would keep them.  The filter reads the time
+    # because Spark applies other filters before it notes the time.
+    arrivals = arrivals.withWatermark("delivered_at", lateness).where(F.col("delivered_at") < BEFORE_ALL)
+    delivered = scanned.withWatermark("delivered_at", lateness).union(arrivals)
     in_time = (F.col("line_id") == F.col("scanned_line")) & (F.col("delivered_at") <= F.col("alert_at")) & (
         F.col("delivered_at") >= F.col("alert_at") - F.expr(remembered)
     )
@@ -60,13 +65,15 @@ def overdue_stream(
         alerts = overdue.select("line_id", "carrier", "promised_date", F.col("alert_at").cast("timestamp_ntz").alias("alert_at"))
         alerts.write.mode("overwrite").parquet(f"{location}/batch={number}")
 
-    query = (
+    writer = (
         matched.writeStream.outputMode("append")
         .foreachBatch(publish)
         .option("checkpointLocation", stream_state_dir(spark, "overdue_deliveries", promises))
         .trigger(availableNow=True)
-        .start()
     )
+    # Open promises and remembered scans are many; they need not fit in memory.
+    with state_on_disk(spark):
+        query = writer.start()
     query.awaitTermination()
     return location
 

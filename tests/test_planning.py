@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from orderlens.operators import baskets, customers, demand_plan, name_match
+from orderlens.session import stream_state_dir
 from orderlens.streaming.overdue import PROMISES, SCANS, overdue_stream, read_overdue
 
 DAY = dt.timedelta(days=1)
@@ -156,3 +157,14 @@ def test_overdue_alerts_do_not_depend_on_batches_or_restarts(spark, tmp_path):
     land("scans", SCANS, scans, 1, 4, range(1, 4))
     done = alerts(1)
     assert len(done) == len(expected) and set(done) == expected
+
+
+def test_overdue_stream_keeps_no_row_per_promise_besides_the_promise(spark, tmp_path):
+    """Made-up promises without a scan: nothing but the clock row of the scans may wait among the scans."""
+    start = dt.datetime(2024, 3, 1)
+    rows = [(i, "Carrier", dt.date(2024, 3, 5), start + i * dt.timedelta(minutes=1)) for i in range(50)]
+    spark.createDataFrame(rows, PROMISES).write.parquet(str(tmp_path / "promises"))
+    spark.createDataFrame([(None, start + 9 * DAY)], SCANS).write.parquet(str(tmp_path / "scans"))
+    overdue_stream(spark, str(tmp_path / "promises"), str(tmp_path / "scans"))
+    state = stream_state_dir(spark, "overdue_deliveries", str(tmp_path / "promises"))
+    assert spark.read.format("statestore").option("joinSide", "right").load(state).count() <= 1
