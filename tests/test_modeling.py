@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators import ml
+from orderlens.plans.modeling import holdout_split
+from tests.conftest import line, write_lines
 from tests.test_reports import fact
 
 
@@ -66,3 +68,10 @@ def test_regression_metrics_edge_cases(spark):
     assert ml.regression_metrics(same).first().r2 == 1.0
     assert tuple(ml.regression_metrics(off).first()) == (1.0, 1.0, 0.0)
     assert ml.regression_metrics(one).first().r2 is None
+
+
+def test_filters_on_calendar_parts_do_not_parse_times_again(spark, tmp_path):
+    folder = write_lines(spark, [line(i, "1/5/2024 10:00") for i in range(3)], tmp_path)
+    split = holdout_split(spark, folder)
+    filters = [part for part in split._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in part]
+    assert split.count() == 3 and not any("RLIKE" in part for part in filters)
