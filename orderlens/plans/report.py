@@ -9,6 +9,7 @@ from orderlens.operators import forecast, kpis, ml
 from orderlens.functions.scalars import scalar_columns
 from orderlens.plans.modeling import sales_forest
 from orderlens.plans.star_schema import published_fact
+from orderlens.session import reliable_checkpoint
 from orderlens.sources.tables import qualified, read_table, table_location
 
 REPORT_TABLE = "forecast_report"
@@ -16,7 +17,7 @@ REPORT_TABLE = "forecast_report"
 
 def build_report(spark: SparkSession, data_dir: str, fact: DataFrame) -> DataFrame:
     """One row whose columns are the report's sections (structs, arrays and maps)."""
-    series = forecast.monthly_series(fact)
+    series = reliable_checkpoint(forecast.monthly_series(fact))
     k = kpis.kpi_summary(fact)
     tiers = kpis.risk_tier_distribution(fact).agg(
         F.map_from_entries(F.collect_list(F.struct("stockout_risk_tier", "order_count"))).alias("dist")

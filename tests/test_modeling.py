@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators import ml
+from orderlens.plans.forecasting import trend_fit_by_category
 from orderlens.plans.modeling import holdout_split
 from tests.conftest import line, write_lines
 from tests.test_reports import fact
@@ -75,3 +76,9 @@ def test_filters_on_calendar_parts_do_not_parse_times_again(spark, tmp_path):
     split = holdout_split(spark, folder)
     filters = [part for part in split._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in part]
     assert split.count() == 3 and not any("RLIKE" in part for part in filters)
+
+
+def test_trend_per_category_reads_its_lines_once(spark, tmp_path):
+    folder = write_lines(spark, [line(i, f"{i}/5/2024 10:00") for i in range(1, 4)], tmp_path)
+    trend = trend_fit_by_category(spark, folder)
+    assert trend.first().months == 3 and "order_lines" not in trend._jdf.queryExecution().toString()
