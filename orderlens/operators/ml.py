@@ -69,18 +69,38 @@ class ForestSettings:
     max_bins: int = 64
     # Memory for the per-level split statistics: larger means fewer passes per level.
     max_memory_mb: int = 1024
+    # Rows that trees are grown from; more training rows than that are merged into about so many blocks.
+    max_blocks: int = 250_000
+
+
+def merged_blocks(rows: DataFrame, features: Sequence[str], blocks: int) -> DataFrame:
+    """Training rows merged into about ``blocks`` rows of equal features: their mean label, and their number as weight.
+
+    Features are calendar parts and a tier, so there are few different ones.  The
+    gain of a split depends only on the sums of labels on either side, which
+    blocks keep, so no row is lost to the forest.  A tree draws blocks instead of
+    rows; as rows are dealt to blocks by ``_deal``, a hash, means vary between
+    trees as much as before.
+    """
+    kinds = rows.select(*features).distinct().count()
+    block = F.pmod("_deal", F.lit(max(1, blocks // kinds)))
+    return rows.groupBy(*features, block.alias("_block")).agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
 
 
 def fit_forest(
     split_rows: DataFrame, features: Sequence[str] = ALL_FEATURES, settings: ForestSettings | None = None
 ) -> RandomForestRegressionModel:
-    """Fit the regression forest on the training rows (is_test false) with a non-null label."""
+    """Fit the regression forest on the training rows (is_test false) with a non-null label.
+
+    Trees keep some 900 bytes for each row they are grown from, so a large table's rows are merged first.
+    """
     s = settings or ForestSettings()
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    train = assembler.transform(split_rows.where(~F.col("is_test") & F.col("label").isNotNull()))
+    train = split_rows.where(~F.col("is_test") & F.col("label").isNotNull())
     forest = RandomForestRegressor(
         featuresCol="features",
         labelCol="label",
+        weightCol="weight",
         numTrees=s.num_trees,
         maxDepth=s.max_depth,
         maxBins=s.max_bins,
@@ -89,10 +109,11 @@ def fit_forest(
         maxMemoryInMB=s.max_memory_mb,
         cacheNodeIds=True,
     )
-    # Tree growing passes over the rows once per level; keep them instead of recomputing the chain.
-    rows = train.select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    # Several passes read the rows; keep them instead of recomputing the chain.
+    rows = train.select(*features, "label", F.lit(1.0).alias("weight"), F.xxhash64(*KEY).alias("_deal")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return forest.fit(rows)
+        grown_from = merged_blocks(rows, features, s.max_blocks) if rows.count() > s.max_blocks else rows
+        return forest.fit(assembler.transform(grown_from).select("features", "label", "weight"))
     finally:
         rows.unpersist()
 

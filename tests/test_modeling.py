@@ -71,6 +71,20 @@ def test_regression_metrics_edge_cases(spark):
     assert ml.regression_metrics(one).first().r2 is None
 
 
+def test_forest_of_merged_rows_counts_every_row(spark, planted):
+    rows = ml.with_holdout(ml.feature_rows(ml.encode_risk_tier(planted), ["order_month"]))
+    train = rows.where(~F.col("is_test")).withColumn("_deal", F.xxhash64(*ml.KEY))
+    blocks = ml.merged_blocks(train, ["order_month"], 60)
+    assert blocks.count() <= 60
+    total = lambda df, weight: {tuple(r) for r in df.groupBy("order_month").agg(F.round(F.sum(F.col("label") * weight), 4), F.sum(weight)).collect()}
+    assert total(blocks, F.col("weight")) == total(train, F.lit(1.0))
+    scores = [
+        ml.regression_metrics(ml.predict_holdout(ml.fit_forest(rows, ["order_month"], settings), rows, ["order_month"])).first().rmse
+        for settings in (ml.ForestSettings(num_trees=20, max_depth=5, max_blocks=n) for n in (60, 10_000))
+    ]
+    assert scores[0] == pytest.approx(scores[1], rel=0.05)
+
+
 def test_filters_on_calendar_parts_do_not_parse_times_again(spark, tmp_path):
     folder = write_lines(spark, [line(i, "1/5/2024 10:00") for i in range(3)], tmp_path)
     split = holdout_split(spark, folder)
