@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Orders per task that grows patterns.
+ORDERS_PER_TASK = 50_000
+
+
 def products_bought_together(lines: DataFrame, least_orders: int = 10, one_in: int = 10_000) -> DataFrame:
     """Every set of two or more products that is frequent in orders, as one rule per product in it.
 
@@ -21,7 +25,10 @@ def products_bought_together(lines: DataFrame, least_orders: int = 10, one_in: i
         return lines.sparkSession.createDataFrame([], "antecedent string, consequent long, orders long, confidence double, lift double")
     needed = max(least_orders, -(-total // one_in))
     # Half an order less, as the share is turned back into a count and rounded up.
-    frequent = FPGrowth(itemsCol="items", minSupport=min((needed - 0.5) / total, 1.0)).fit(baskets).freqItemsets
+    # Each task keeps the orders that hold its products, so their number follows that of the orders.
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, -(-total // ORDERS_PER_TASK))
+    growth = FPGrowth(itemsCol="items", minSupport=min((needed - 0.5) / total, 1.0), numPartitions=tasks)
+    frequent = growth.fit(baskets).freqItemsets
     sets = frequent.select(F.array_sort("items").alias("items"), F.col("freq").alias("orders")).where(F.col("orders") >= needed)
     rules = sets.where("size(items) > 1").select("items", "orders", F.explode("items").alias("consequent"))
     rules = rules.withColumn("others", F.array_remove("items", F.col("consequent")))

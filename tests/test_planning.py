@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
 from orderlens.operators import baskets, customers, demand_plan, name_match
 from orderlens.session import stream_state_dir
@@ -168,3 +169,12 @@ def test_overdue_stream_keeps_no_row_per_promise_besides_the_promise(spark, tmp_
     overdue_stream(spark, str(tmp_path / "promises"), str(tmp_path / "scans"))
     state = stream_state_dir(spark, "overdue_deliveries", str(tmp_path / "promises"))
     assert spark.read.format("statestore").option("joinSide", "right").load(state).count() <= 1
+
+
+def test_pattern_growth_is_dealt_to_tasks_by_the_number_of_orders(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(baskets, "FPGrowth", lambda numPartitions, **rest: tasks.append(numPartitions) or FPGrowth(numPartitions=numPartitions, **rest))
+    monkeypatch.setattr(baskets, "ORDERS_PER_TASK", 2)
+    rows = [(i, p) for i in range(100) for p in (1, 2)]
+    assert baskets.products_bought_together(spark.createDataFrame(rows, "order_id long, product_id long")).count() == 2
+    assert tasks == [50]
