@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.operators.cleaning import drop_copies_by_line
 from orderlens.session import prepare, source_tag, stream_state_dir
 from orderlens.sources.order_lines import (
     LINE_VERSION_KEY,
@@ -55,7 +56,7 @@ def append_new_lines(spark: SparkSession, batch: DataFrame, location: str) -> No
     Copies inside the batch are dropped; versions already landed are removed by
     an anti-join against only the ingest-date partitions the batch touches.
     """
-    incoming = batch.dropDuplicates(LINE_VERSION_KEY).withColumn(PARTITION, F.date_format("ingested_at", "yyyy-MM"))
+    incoming = drop_copies_by_line(batch).withColumn(PARTITION, F.date_format("ingested_at", "yyyy-MM"))
     if _path_exists(spark, location):
         span = incoming.agg(
             F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi"), F.collect_set(PARTITION).alias("months")

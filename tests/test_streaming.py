@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from orderlens.operators import current_lines
-from orderlens.operators.cleaning import drop_duplicate_lines
+from orderlens.operators.cleaning import drop_copies_by_line, drop_duplicate_lines
 from orderlens.operators.current_lines import latest_versions
 from orderlens.sources.order_lines import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA, read_order_lines
 from orderlens.streaming import aggregates, bronze, upsert
@@ -142,3 +142,12 @@ def test_mistyped_future_order_closes_no_month(spark, tmp_path):
     location = aggregates.monthly_sales_watermarked(spark, flat_files(src), "31 days", max_files_per_trigger=1)
     got = [(r.month, r.lines, r.sales) for r in spark.read.schema(aggregates.FINAL_MONTHS).parquet(location).collect()]
     assert got == [(dt.date(2024, 4, 1), 2, 3.0)]
+
+
+def test_latest_versions_shuffle_whole_lines_once(spark):
+    rows = [line(1, "1/1/2024"), line(1, "1/1/2024"), line(2, "1/2/2024")]
+    lines = spark.createDataFrame([tuple(r[f.name] for f in ORDER_LINE_SCHEMA.fields) for r in rows], ORDER_LINE_SCHEMA)
+    latest = latest_versions(drop_copies_by_line(lines))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange") :]
+    assert sorted(r.line_id for r in latest.collect()) == [1, 2]
