@@ -87,7 +87,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the de-duplicated lines into the current-lines table and return it (latest version per line)."""
     location = table_location(spark, f"current_order_lines_{source_tag(order_lines_path(data_dir))}")
-    merge_latest(spark, location, deduped_lines(spark, data_dir))
+    merge_latest(spark, location, cleaning.drop_copies_by_line(raw_lines(spark, data_dir)))
     return read_current(spark, location, ORDER_LINE_SCHEMA)
 
 
