@@ -1,14 +1,15 @@
 """Texts scored by a log-bilinear neural language model and by word counts.
 
-Words are counted over the whole corpus.  The most frequent ones are an output
-of the network each; the others share one of a few hundred groups by how they
-end, and a group's words are told apart by their counts.  The network adds up a
-vector for each word before, weighted by its distance, and compares the sum
-with a vector for every output.  It is trained by noise-contrastive estimation:
-each word is told from words drawn at random, so no sum over all outputs is
-needed.  Every task trains on its own documents and the weights are averaged;
-half of the documents teach the first round and the others the second.  Scoring
-divides by the full sum, so the probabilities of all texts add up to one.
+Words are counted over the whole corpus.  Thousands of frequent ones are an
+output of the network each; the others share one of a few hundred groups by how
+they end, and a group's words are told apart by their counts.  The network adds
+up a vector for each word before, weighted by its distance.  The outputs are the
+leaves of a binary tree: at each node on the way down, the sum is compared with
+the node's vector, which gives the probability of turning right.  So a word costs
+as many comparisons as its way has nodes, however many outputs there are, and the
+probabilities of all texts add up to one.  Every task trains on its own documents
+and the weights are averaged; half of the documents teach the first round and the
+others the second.
 
 A bounded table of frequent words goes to every task.  What a text holds besides
 is looked up by a join on the word.
@@ -16,6 +17,7 @@ is looked up by a join on the word.
 
 from __future__ import annotations
 
+import heapq
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -24,6 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +34,17 @@ from orderlens.llm.common import BoundedCache, share_library, text_slices
 from orderlens.session import reliable_checkpoint
 
 #: Words with an output of their own, groups of other words, numbers in a word's vector, and words before that count.
-OUTPUTS, GROUPS, WIDTH, CONTEXT = 128, 128, 16, 4
+OUTPUTS, GROUPS, WIDTH, CONTEXT = 8192, 128, 16, 4
 #: Words that every task knows by heart.
 SHARED_WORDS = 200_000
-#: Words per training step, random words each is told from, and the length of a step.
-BATCH, NOISE, RATE = 4096, 64, 0.1
+#: Weights that travel together.
+BLOCK = 4096
+#: A task sends its counts on when it holds more words than this.
+COUNTED_WORDS = 400_000
+#: Nodes at the top of the tree that are computed for all words at once.
+TOP_NODES = 64
+#: Most and fewest words per training step, the length of a step, and the usual gradient of a weight that all words use.
+BATCH, LEAST_BATCH, RATE, START = 8192, 128, 0.1, 0.05
 #: The end of a text; no word is empty.
 END = b""
 
@@ -45,42 +54,92 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
+@dataclass
+class Tree:
+    """A binary tree with the outputs as leaves, frequent ones near the root; its inner nodes are numbered from the root.
+
+    A way down turns right (1) or left (-1) at each node.  ``top`` has the turns
+    of every output at the first nodes, which most ways pass, and 0 at nodes off
+    its way.  The others stand in ``nodes`` and ``turns``, those of output i from
+    ``starts[i]`` to ``starts[i + 1]``.
+    """
+
+    top: np.ndarray
+    starts: np.ndarray
+    nodes: np.ndarray
+    turns: np.ndarray
+
+    @classmethod
+    def over(cls, share: np.ndarray) -> tuple[Tree, np.ndarray]:
+        """The tree with the shortest ways on average (a Huffman tree), and the share that goes left and right at each node."""
+        size = len(share)
+        heap, above, sides = [(float(s), i) for i, s in enumerate(share)], {}, np.empty((size - 1, 2))
+        heapq.heapify(heap)
+        for node in range(size - 2, -1, -1):
+            (low, left), (high, right) = heapq.heappop(heap), heapq.heappop(heap)
+            above[left], above[right], sides[node] = (node, -1), (node, 1), (low, high)
+            heapq.heappush(heap, (low + high, size + node))
+        top, starts, rest = np.zeros((size, min(TOP_NODES, size - 1)), np.float32), [0], []
+        for i in range(size):
+            at = i
+            while at in above:
+                node, turn = above[at]
+                if node < TOP_NODES:
+                    top[i, node] = turn
+                else:
+                    rest.append((node, turn))
+                at = size + node
+            starts.append(len(rest))
+        nodes, turns = np.array(rest, np.int64).reshape(-1, 2).T
+        return cls(top, np.array(starts), nodes.copy(), turns.astype(np.float32)), sides
+
+    def below_top(self, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The turns below the top on the ways to the outputs: position in ``outputs``, node and turn."""
+        first, length = self.starts[outputs], np.diff(self.starts)[outputs]
+        step = np.arange(length.sum()) + np.repeat(first - np.cumsum(length) + length, length)
+        return np.repeat(np.arange(len(outputs)), length), self.nodes[step], self.turns[step]
+
+
 @dataclass
 class Network:
-    """Vectors of the words before (the last one for the start), of the outputs, their biases, and the weight of each distance."""
+    """Vectors of the words before (the last one for the start), of the tree's nodes, their biases, and the weight of each distance."""
 
     before: np.ndarray
-    after: np.ndarray
+    node: np.ndarray
     bias: np.ndarray
     distance: np.ndarray
+    tree: Tree
 
     @classmethod
     def start(cls, share: np.ndarray) -> Network:
         """An untrained network that gives every output its share of the corpus."""
-        before = np.random.default_rng(0).normal(0, 0.1, (len(share) + 1, WIDTH))
-        parts = before, np.zeros((len(share), WIDTH)), np.log(share), np.ones((CONTEXT, WIDTH))
-        return cls(*(p.astype(np.float32) for p in parts))
+        (tree, sides), size = Tree.over(share), len(share)
+        before = np.random.default_rng(0).normal(0, 0.1, (size + 1, WIDTH))
+        parts = before, np.zeros((size - 1, WIDTH)), np.log(sides[:, 1] / sides[:, 0]), np.ones((CONTEXT, WIDTH))
+        return cls(*(p.astype(np.float32) for p in parts), tree)
 
     def weights(self) -> list[np.ndarray]:
-        return [self.before, self.after, self.bias, self.distance]
+        return [self.before, self.node, self.bias, self.distance]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights()])
 
     def with_weights(self, flat: np.ndarray) -> Network:
         ends = np.cumsum([w.size for w in self.weights()])[:-1]
-        return Network(*(part.reshape(w.shape).astype(np.float32) for part, w in zip(np.split(flat, ends), self.weights(), strict=True)))
+        parts = (part.reshape(w.shape).astype(np.float32) for part, w in zip(np.split(flat, ends), self.weights(), strict=True))
+        return Network(*parts, self.tree)
 
     def log_probabilities(self, contexts: np.ndarray, outputs: np.ndarray) -> np.ndarray:
         """Natural logarithm of each output's probability after its context."""
-        tables, result = self.before * self.distance[:, None], np.empty(len(outputs))
-        for start in range(0, len(outputs), 512):  # scores of a slice stay in the processor's cache
-            rows = slice(start, start + 512)
-            query = sum(table[contexts[rows, j]] for j, table in enumerate(tables))
-            scores = query @ self.after.T + self.bias
-            scores -= scores.max(axis=1, keepdims=True)
-            chosen = scores[np.arange(len(scores)), outputs[rows]]
-            result[rows] = chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
+        tables, result, top = self.before * self.distance[:, None], np.empty(len(outputs)), self.tree.top.shape[1]
+        for start in range(0, len(outputs), 1024):  # scores of a slice stay in the processor's cache
+            rows = slice(start, start + 1024)
+            query = sum(table.take(contexts[rows, j], axis=0) for j, table in enumerate(tables))
+            turns = self.tree.top.take(outputs[rows], axis=0)
+            against = np.log1p(np.exp(-turns * (query @ self.node[:top].T + self.bias[:top]))) * np.abs(turns)
+            at, nodes, turns = self.tree.below_top(outputs[rows])
+            below = np.log1p(np.exp(-turns * (np.einsum("ij,ij->i", query.take(at, axis=0), self.node.take(nodes, axis=0)) + self.bias[nodes])))
+            result[rows] = -against.sum(axis=1) - np.bincount(at, below, len(query))
         return result
 
 
@@ -98,32 +157,34 @@ def _summed_by(keys: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 class Trainer:
-    """Noise-contrastive estimation by stochastic gradient steps that shrink for weights that moved much."""
+    """Maximum likelihood by stochastic gradient steps that shrink for weights that moved much."""
 
     def __init__(self, network: Network, share: np.ndarray):
-        self.network, self.share = network.with_weights(network.flat()), share
-        self.moved = [np.full_like(w, 1e-6) for w in network.weights()]
-        self.random = np.random.default_rng(1)
+        self.network = network.with_weights(network.flat())
+        tree = network.tree
+        below = np.bincount(tree.nodes, np.repeat(share, np.diff(tree.starts)), len(share) - 1)
+        passed = np.append(share @ np.abs(tree.top), below[tree.top.shape[1] :])
+        # A rare word is in few positions of a batch, so its mean gradient is small; its steps shall not be.
+        usual = np.append(share, share.max())[:, None], passed[:, None], passed, np.ones((1, 1))
+        self.moved = [np.broadcast_to((START * u) ** 2, w.shape).astype(np.float32) for u, w in zip(usual, network.weights(), strict=True)]
 
     def step(self, contexts: np.ndarray, outputs: np.ndarray) -> None:
-        """One step over a batch of positions that share their random words."""
-        net, size = self.network, len(self.share)
-        before = net.before[contexts]
-        query = (before * net.distance).sum(axis=1)
-        noise = np.searchsorted(np.cumsum(self.share), self.random.random(NOISE) * self.share.sum()).clip(max=size - 1)
-        # A score is compared with how often the random draw gives the word.
-        offset = net.bias - np.log(self.share * NOISE).astype(np.float32)
-        right = np.einsum("ij,ij->i", query, net.after[outputs]) + offset[outputs]
-        wrong = query @ net.after[noise].T + offset[noise]
-        right, wrong = -1 / (1 + np.exp(right)), 1 / (1 + np.exp(-wrong))
-        to_query = right[:, None] * net.after[outputs] + wrong @ net.after[noise]
-        to_before = to_query[:, None, :] * net.distance
-        gradients = [
-            _summed_by(contexts.ravel(), to_before.reshape(-1, WIDTH), size + 1),
-            _summed_by(outputs, right[:, None] * query, size) + _summed_by(noise, wrong.T @ query, size),
-            np.bincount(outputs, right, size) + np.bincount(noise, wrong.sum(axis=0), size),
-            np.einsum("ik,ijk->jk", to_query, before),
-        ]
+        """One step over a batch of positions."""
+        net, top = self.network, self.network.tree.top.shape[1]
+        before = net.before.take(contexts, axis=0)
+        query = np.einsum("ijk,jk->ik", before, net.distance)
+        turns = net.tree.top.take(outputs, axis=0)
+        wrong = -turns / (1 + np.exp(turns * (query @ net.node[:top].T + net.bias[:top])))
+        to_query, to_top, to_top_bias = wrong @ net.node[:top], wrong.T @ query, wrong.sum(axis=0)
+        at, nodes, turns = net.tree.below_top(outputs)
+        queries, vectors = query.take(at, axis=0), net.node.take(nodes, axis=0)
+        wrong = -turns / (1 + np.exp(turns * (np.einsum("ij,ij->i", queries, vectors) + net.bias[nodes])))
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        to_query[at[first]] += np.add.reduceat(wrong[:, None] * vectors, first)
+        to_node = np.concatenate([to_top, _summed_by(nodes, wrong[:, None] * queries, len(net.node))[top:]])
+        to_bias = np.append(to_top_bias, np.bincount(nodes, wrong, len(net.node))[top:])
+        to_before = _summed_by(contexts.ravel(), (to_query[:, None, :] * net.distance).reshape(-1, WIDTH), len(net.before))
+        gradients = to_before, to_node, to_bias, np.einsum("ik,ijk->jk", to_query, before)
         for weights, moved, gradient in zip(net.weights(), self.moved, gradients, strict=True):
             gradient = (gradient / len(outputs)).astype(np.float32)
             moved += gradient**2
@@ -160,14 +221,22 @@ class Vocabulary:
 
 
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    seen, learnt = Counter(), Counter()
+
+    def counted() -> pd.DataFrame:
+        words = list(learnt.keys() | seen.keys())
+        return pd.DataFrame({"word": words, "n": [learnt[w] + seen[w] for w in words], "learnt": [learnt[w] for w in words]})
+
     for batch in batches:
         for part in text_slices(batch.text):
-            rows = batch.iloc[part]
-            seen, learnt = Counter(), Counter()
-            for text, learns in zip(rows.text, rows.learns, strict=True):
+            for text, learns in zip(batch.text.iloc[part], batch.learns.iloc[part], strict=True):
                 (learnt if learns else seen).update(words_of(text))
-            words = list(learnt.keys() | seen.keys())
-            yield pd.DataFrame({"word": words, "n": [learnt[w] + seen[w] for w in words], "learnt": [learnt[w] for w in words]})
+            if len(learnt) + len(seen) > COUNTED_WORDS:
+                yield counted()
+                learnt.clear()
+                seen.clear()
+    if learnt or seen:
+        yield counted()
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -203,30 +272,47 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(known, np.array(output, int), np.array([learnt[w] for w in known], float), tokens, distinct)
 
 
+def _summed_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add up the blocks of weights with the same number; a network has few."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, weights in zip(batch.block, batch.weights, strict=True):
+            sums[block] = sums.get(block, 0.0) + np.frombuffer(weights)
+    if sums:
+        yield pd.DataFrame({"block": [*sums], "weights": [w.tobytes() for w in sums.values()]})
+
+
 def train(docs: DataFrame, vocab: Vocabulary) -> Network:
     """Train on all documents to learn from, in two rounds, each over half of them."""
     spark, network = docs.sparkSession, Network.start(vocab.share())
     shared = spark.sparkContext.broadcast(vocab)
     for half in (0, 1):
+        begun = spark.sparkContext.broadcast(network)
 
-        def trained(batches: Iterable[pd.DataFrame], start: Network = network) -> Iterator[pd.DataFrame]:
-            known, trainer, positions = shared.value.cache(), Trainer(start, shared.value.share()), 0
+        def trained(batches: Iterable[pd.DataFrame], begun: Broadcast = begun) -> Iterator[pd.DataFrame]:
+            known, trainer, positions = shared.value.cache(), Trainer(begun.value, shared.value.share()), 0
             for batch in batches:
                 for part in text_slices(batch.text):
                     texts = [np.fromiter(map(known.__getitem__, words_of(t)), int) for t in batch.text.iloc[part]]
                     outputs = [shared.value.outputs(t) for t in texts]
-                    contexts, targets = contexts_of(outputs, len(start.bias)), np.concatenate(outputs)
-                    for at in range(0, len(targets), BATCH):
-                        trainer.step(contexts[at : at + BATCH], targets[at : at + BATCH])
+                    contexts, targets = contexts_of(outputs, len(begun.value.before) - 1), np.concatenate(outputs)
+                    # Few texts still make some steps.
+                    size = min(BATCH, max(LEAST_BATCH, len(targets) // 64))
+                    for at in range(0, len(targets), size):
+                        trainer.step(contexts[at : at + size], targets[at : at + size])
                     positions += len(targets)
             if positions:
-                yield pd.DataFrame({"place": range(start.flat().size), "weight": trainer.network.flat() * float(positions), "positions": positions})
+                # The number of positions is the last weight, so it is added up like the others.
+                weights = np.append(trainer.network.flat() * float(positions), positions)
+                blocks = [weights[at : at + BLOCK].tobytes() for at in range(0, len(weights), BLOCK)]
+                yield pd.DataFrame({"block": range(len(blocks)), "weights": blocks})
 
         rows = docs.where(F.col("learns") & (F.pmod(F.xxhash64("text"), F.lit(2)) == half)).select("text")
-        parts = rows.mapInPandas(trained, "place int, weight double, positions long")
-        mean = parts.groupBy("place").agg((F.sum("weight") / F.sum("positions")).alias("weight")).toPandas()
-        if len(mean):
-            network = network.with_weights(mean.sort_values("place").weight.to_numpy())
+        blocks = "block int, weights binary"
+        summed = rows.mapInPandas(trained, blocks).repartition("block").mapInPandas(_summed_blocks, blocks).toPandas()
+        if len(summed):
+            total = np.concatenate([np.frombuffer(w) for w in summed.sort_values("block").weights])
+            network = network.with_weights(total[:-1] / total[-1])
     return network
 
 
@@ -260,7 +346,7 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
                 sizes, flat, place = [len(p) for p in places], np.concatenate(outputs), np.concatenate(places)
                 text, own = np.repeat(np.arange(len(words)), sizes), flat < OUTPUTS
                 base = np.where(place >= 0, count[place], 0.0)
-                score = network.log_probabilities(contexts_of(outputs, len(network.bias)), flat) / np.log(10) - within[flat] + np.where(own, 0.0, base)
+                score = network.log_probabilities(contexts_of(outputs, len(network.before) - 1), flat) / np.log(10) - within[flat] + np.where(own, 0.0, base)
                 yield pd.DataFrame({
                     "row": batch.row.iloc[part].to_numpy(),
                     "doc_id": batch.doc_id.iloc[part].to_numpy(),

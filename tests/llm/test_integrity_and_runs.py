@@ -145,3 +145,24 @@ def test_probabilities_of_all_next_words_add_up_to_one():
     total = sum(np.exp(trainer.network.log_probabilities(contexts[:9], np.full(9, word))) for word in range(12))
     np.testing.assert_allclose(total, 1, rtol=1e-5)
     assert zlib.crc32(b"ab") % neural_lm.GROUPS + neural_lm.OUTPUTS == -1 - neural_lm.Vocabulary({}, *[np.zeros(0)] * 4).entry(b"xab")
+
+
+def test_thousands_of_words_have_an_output_of_their_own(spark):
+    number = F.lit(9000) - F.col("id")
+    counts = spark.range(3000).select(F.format_string("%dxy", "id").cast("binary").alias("word"), number.alias("n"), number.alias("learnt"))
+    vocabulary = neural_lm.vocabulary(counts)
+    assert len(set(vocabulary.output.tolist())) == 3000
+
+
+def test_probabilities_add_up_to_one_with_many_outputs():
+    share = 1 / np.arange(1, 401)
+    trainer = neural_lm.Trainer(neural_lm.Network.start(share / share.sum()), share / share.sum())
+    rng = np.random.default_rng(0)
+    contexts = rng.integers(0, 401, (2000, neural_lm.CONTEXT))
+    follows = contexts[:, 0] % 400  # each word is followed by itself
+    untrained = trainer.network.log_probabilities(contexts, follows).mean()
+    for _ in range(60):
+        trainer.step(contexts, follows)
+    total = sum(np.exp(trainer.network.log_probabilities(contexts[:5], np.full(5, word))) for word in range(400))
+    np.testing.assert_allclose(total, 1, rtol=1e-4)
+    assert trainer.network.log_probabilities(contexts, follows).mean() > untrained + 0.5
