@@ -39,8 +39,20 @@ class BoundedCache(dict):
         self.update(self.fixed)
 
 
-def forget_caches() -> None:
-    """Empty the caches of this worker, before an operator that needs much memory of its own."""
+#: The operator that filled this worker's caches last.
+_filled_by = ""
+
+
+def take_caches(operator: str) -> None:
+    """Empty the caches of this worker if another operator filled them.
+
+    Called before an operator fills caches of its own, so that what a worker keeps
+    from job to job does not add up, in whatever order and however often they run.
+    """
+    global _filled_by
+    if _filled_by == operator:
+        return
+    _filled_by = operator
     for reference in BoundedCache.alive:
         if (cache := reference()) is not None:
             cache.empty()

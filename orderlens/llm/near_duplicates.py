@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import BoundedCache, share_library
+from orderlens.llm.common import BoundedCache, share_library, take_caches
 from orderlens.llm.components import component_roots
 from orderlens.session import reliable_checkpoint
 
@@ -61,6 +61,7 @@ def shingle_set(text: str | None) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, np.uint64)
+    take_caches("near duplicates")
     hashes = np.fromiter(map(_word_hash.__getitem__, words), np.uint64, len(words))
     width = min(SHINGLE_WORDS, len(words))
     out = np.full(len(words) - width + 1, width, np.uint64)

@@ -18,6 +18,7 @@ length and joins them to the runs.
 from __future__ import annotations
 
 import re
+import weakref
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Sequence
 
-from orderlens.llm.common import forget_caches, share_library, text_slices
+from orderlens.llm.common import BoundedCache, share_library, take_caches, text_slices
 from orderlens.session import reliable_checkpoint
 
 SEQUENCE_TOKENS = 2048
@@ -66,10 +67,15 @@ class WordIds:
         self.plain_tokenizer = Tokenizer.from_file(tokenizer_file)
         self.plain_tokenizer.normalizer = Sequence([])
         self.known: dict[str, bytes] = {}
+        BoundedCache.alive.append(weakref.ref(self))
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
+    def empty(self) -> None:
+        """Forget all words."""
+        self.known.clear()
+
     def learn(self, words: set[str]) -> None:
         """Encode those words that are new.
 
@@ -100,7 +106,6 @@ class WordIds:
 
 @lru_cache(maxsize=1)
 def _word_ids(tokenizer_file: str) -> WordIds:
-    forget_caches()
     return WordIds(tokenizer_file)
 
 
@@ -110,6 +115,7 @@ def _words(text: str) -> list[str]:
 
 def token_ids(texts: list[str | None], tokenizer_file: str) -> list[bytes]:
     """Ids of whole texts as little-endian unsigned 32-bit integers."""
+    take_caches("packing")
     ids, out = _word_ids(tokenizer_file), []
     for part in text_slices(texts):
         words = [_words(t or "") for t in texts[part]]

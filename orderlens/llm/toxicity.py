@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import BoundedCache, share_library, text_slices
+from orderlens.llm.common import BoundedCache, share_library, take_caches, text_slices
 from orderlens.session import reliable_checkpoint
 
 #: Bounds of the training sample: documents per class, training windows per kind, words of a window.
@@ -252,6 +252,7 @@ def toxicity(model: ToxicityModel | None, text: Column) -> Column:
 
     @F.pandas_udf("score double, mass double, spans array<array<int>>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        take_caches("toxicity")
         odds = BoundedCache(model.word_odds()) if model else None
         for batch in batches:
             mass, spans = np.zeros(len(batch)), [[] for _ in range(len(batch))]

@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 
 from orderlens.llm.byte_bpe import encode_texts, encoding
 from orderlens.llm.common import BoundedCache, tokenizer_file
-from orderlens.llm.packing import pack_documents, pack_pieces, plan_runs, token_ids
+from orderlens.llm.near_duplicates import _word_hash, shingle_set
+from orderlens.llm.packing import _word_ids, pack_documents, pack_pieces, plan_runs, token_ids
 from orderlens.llm.token_counts import count_tokens
 
 SCHEMA = "doc_id long, text string, length string, n_tokens int"
@@ -121,3 +122,14 @@ def test_cache_forgets_but_keeps_fixed_entries():
     cache = BoundedCache(len, limit=3, fixed={"fixed": -1})
     assert [cache[w] for w in ("a", "bb", "ccc", "dddd", "fixed", "a")] == [1, 2, 3, 4, -1, 1]
     assert len(cache) <= 4
+
+
+def test_a_worker_keeps_the_words_of_one_operator_at_a_time():
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    for _ in range(2):
+        first = token_ids(["Some words, known to packing."], vocabulary)
+        assert _word_ids(vocabulary).known and not _word_hash
+        shingles = shingle_set("some words known to the search for duplicates")
+        assert _word_hash and not _word_ids(vocabulary).known
+    assert token_ids(["Some words, known to packing."], vocabulary) == first
+    assert (shingle_set("some words known to the search for duplicates") == shingles).all()
