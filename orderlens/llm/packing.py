@@ -19,16 +19,20 @@ from __future__ import annotations
 
 import re
 import weakref
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.normalizers import Sequence
+from tokenizers.pre_tokenizers import ByteLevel
 
 from orderlens.llm.common import BoundedCache, share_library, take_caches, text_slices
 from orderlens.session import reliable_checkpoint
@@ -39,13 +43,8 @@ LARGE_SHARE, GROUPS = 0.25, 400
 #: Documents of one length are numbered in so many independent cells.
 CELLS = 256
 END_OF_DOCUMENT = 0
-#: A lower-case Latin word and the ASCII marks after it; the vocabulary encodes the two separately.
-_WORD_AND_MARKS = re.compile(r"([a-z\u00df-\u00f6\u00f8-\u024f]+)([!-/:-@\[-`{-~]*)")
-#: What the vocabulary's tokens end with where a word ends, and how many words are encoded as one text.
-_WORD_END, WORDS_PER_TEXT = "</w>", 100
-#: Python's white space that is none for the tokenizer.
-_NO_SPACE = "\x1c\x1d\x1e\x1f"
-_SPACE = re.compile(f"[^\\S{_NO_SPACE}]+")
+#: Per line, a lower-case Latin word and the ASCII marks after it, which the vocabulary encodes separately; nothing for other lines.
+_WORD_AND_MARKS = re.compile(r"^(?:([a-z\u00df-\u00f6\u00f8-\u024f]+)([!-/:-@\[-`{-~]*)$|.*$)", re.MULTILINE)
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str], at_once: int = 256) -> Iterator[np.ndarray]:
@@ -63,45 +62,43 @@ class WordIds:
 
     def __init__(self, tokenizer_file: str, limit: int = 700_000):
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
-        # Plain words are in normal form already.
-        self.plain_tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.plain_tokenizer.normalizer = Sequence([])
+        self.model = self.tokenizer.model
+        # The vocabulary spells other letters than ASCII by their bytes.
+        spelling = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {letter: spelling.pre_tokenize_str(chr(letter))[0][0] for letter in range(0xDF, 0x250)}
         self.known: dict[str, bytes] = {}
         BoundedCache.alive.append(weakref.ref(self))
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
     def empty(self) -> None:
         """Forget all words."""
         self.known.clear()
 
-    def learn(self, words: set[str]) -> None:
-        """Encode those words that are new.
+    def plain(self, word: str) -> bytes:
+        """Ids of a lower-case Latin word or of marks, which are in normal form and undivided already."""
+        if (ids := self.known.get(word)) is None:
+            tokens = self.model.tokenize(word if word.isascii() else word.translate(self.spelling))
+            ids = self.known[word] = array("I", [t.id for t in tokens]).tobytes()
+        return ids
 
-        Most are a plain word and marks, which many words share.  Plain words go
-        to the tokenizer many at a time, and their ids are told apart by the
-        tokens that end a word.
+    def learn(self, words: list[str]) -> None:
+        """Encode those words that are new; no word holds a line feed.
+
+        Most are a plain word and marks, which many words share.
         """
-        unknown = words.difference(self.known)
+        unknown = [w for w in words if w not in self.known]
         # A new word may bring a plain word and marks with it.
         if len(self.known) + 2 * len(unknown) > self.limit:
             self.known.clear()
             unknown = words
         self.known[""] = b""
-        new = {w: m.groups() if (m := _WORD_AND_MARKS.fullmatch(w.lower())) else (None, w) for w in unknown}
-        plain = list({word for word, _ in new.values() if word}.difference(self.known))
-        chunks = [plain[i : i + WORDS_PER_TEXT] for i in range(0, len(plain), WORDS_PER_TEXT)]
-        for chunk, ids in zip(chunks, _encode(self.plain_tokenizer, [" ".join(c) for c in chunks]), strict=True):
-            ends, encoded = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
-            for word, start, end in zip(chunk, [0, *ends[:-1]], ends, strict=True):
-                self.known[word] = encoded[start:end]
-        others = list({other for _, other in new.values()}.difference(self.known))
+        unknown, others = [w for w in unknown if w], []
+        for word, (start, marks) in zip(unknown, _WORD_AND_MARKS.findall("\n".join(unknown).lower()) if unknown else [], strict=True):
+            if start:
+                self.known[word] = self.plain(start) + self.plain(marks) if marks else self.plain(start)
+            else:
+                others.append(word)
         for other, ids in zip(others, _encode(self.tokenizer, others), strict=True):
             self.known[other] = ids.tobytes()
-        for word, (start, rest) in new.items():
-            if start:
-                self.known[word] = self.known[start] + self.known[rest]
 
 
 @lru_cache(maxsize=1)
@@ -109,18 +106,21 @@ def _word_ids(tokenizer_file: str) -> WordIds:
     return WordIds(tokenizer_file)
 
 
-def _words(text: str) -> list[str]:
-    return [w for w in _SPACE.split(text) if w] if any(c in text for c in _NO_SPACE) else text.split()
-
-
 def token_ids(texts: list[str | None], tokenizer_file: str) -> list[bytes]:
     """Ids of whole texts as little-endian unsigned 32-bit integers."""
     take_caches("packing")
     ids, out = _word_ids(tokenizer_file), []
     for part in text_slices(texts):
-        words = [_words(t or "") for t in texts[part]]
-        ids.learn(set().union(*words))
-        out += [b"".join(map(ids.known.__getitem__, w)) for w in words]
+        # Words are looked up once per slice.  Those with other white space inside are left to the tokenizer.
+        words = pc.ascii_split_whitespace(pa.array([t or "" for t in texts[part]], pa.large_string()))
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids.learn(distinct)
+        encoded = pa.array(map(ids.known.__getitem__, distinct), pa.large_binary()).take(coded.indices)
+        # The ids of all words now stand one after another.
+        _, starts, joined = encoded.buffers()
+        ends = np.frombuffer(starts, np.int64)[words.offsets.to_numpy()].tolist()
+        out += [joined[start:end].to_pybytes() for start, end in pairwise(ends)]
     return out
 
 

@@ -80,6 +80,21 @@ def test_word_ids_equal_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_a_repeated_word_is_looked_up_once(monkeypatch):
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+    path = tokenizer_file("word_bpe_49k.json")
+    once = token_ids(["often,"], path)[0]
+    monkeypatch.setattr(_word_ids(path), "known", counted := Counted())
+    assert token_ids(["often, " * 1000, None, " often,"], path) == [once * 1000, b"", once]
+    assert counted.lookups < 20
+
+
 def test_packing_is_complete_and_tight(spark):
     path = tokenizer_file("word_bpe_49k.json")
     rng = random.Random(5)
