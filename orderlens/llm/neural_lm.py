@@ -19,13 +19,14 @@ from __future__ import annotations
 
 import heapq
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,19 +40,39 @@ OUTPUTS, GROUPS, WIDTH, CONTEXT = 8192, 128, 16, 4
 SHARED_WORDS = 200_000
 #: Weights that travel together.
 BLOCK = 4096
-#: A task sends its counts on when it holds more words than this.
-COUNTED_WORDS = 400_000
+#: A task adds up its counts when it holds more than this, and sends them on when half as many are left.
+COUNTED_WORDS = 1_000_000
 #: Nodes at the top of the tree that are computed for all words at once.
-TOP_NODES = 64
+TOP_NODES = 16
 #: Most and fewest words per training step, the length of a step, and the usual gradient of a weight that all words use.
 BATCH, LEAST_BATCH, RATE, START = 8192, 128, 0.1, 0.05
 #: The end of a text; no word is empty.
 END = b""
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between ASCII white space with A-Z in lower case, then the end."""
-    return [*(text or "").encode().lower().split(), END]
+@dataclass
+class Words:
+    """The words of some texts one after another: each as its place among the distinct ones, and the text it stands in."""
+
+    distinct: pa.Array
+    place: np.ndarray
+    text: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pd.Series) -> Words:
+        """Words between ASCII white space with A-Z in lower case, then the end of each text."""
+        lower = pc.ascii_trim_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string(), from_pandas=True).fill_null("")))
+        # White space after the last word leaves an empty one behind it, and so does a text without words.
+        empty, space = pa.array(["", " "], pa.large_string())
+        words = pc.ascii_split_whitespace(pc.if_else(pc.equal(lower, empty), lower, pc.binary_join_element_wise(lower, empty, space)))
+        coded, sizes = words.values.dictionary_encode(), np.diff(words.offsets.to_numpy())
+        return cls(coded.dictionary.cast(pa.large_binary()), coded.indices.to_numpy(), np.repeat(np.arange(len(sizes)), sizes), sizes)
+
+    def places_in(self, known: BoundedCache) -> np.ndarray:
+        """What ``known`` holds for each word; every distinct word is looked up once."""
+        words = self.distinct.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(known.__getitem__, words), int, len(words))[self.place]
 
 
 @dataclass
@@ -143,17 +164,17 @@ class Network:
         return result
 
 
-def contexts_of(outputs: list[np.ndarray], start: int) -> np.ndarray:
-    """The CONTEXT outputs before each position of each text, nearest first; before a text there is ``start``."""
-    gap = np.full(CONTEXT, start)
-    padded = np.concatenate([part for text in outputs for part in (gap, text)])
-    at = np.flatnonzero(np.concatenate([np.r_[np.zeros(CONTEXT, bool), np.ones(len(text), bool)] for text in outputs]))
+def contexts_of(outputs: np.ndarray, text: np.ndarray, start: int) -> np.ndarray:
+    """The CONTEXT outputs before each position of its text, nearest first; before a text there is ``start``."""
+    at = np.arange(len(outputs)) + CONTEXT * (text + 1)
+    padded = np.full(at[-1] + 1, start)
+    padded[at] = outputs
     return padded[at[:, None] - np.arange(1, CONTEXT + 1)]
 
 
-def _summed_by(keys: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sum the rows of ``values`` that share a key."""
-    return np.stack([np.bincount(keys, column, size) for column in values.T], axis=1)
+def _summed_by(keys: np.ndarray, columns: Iterable[np.ndarray], size: int) -> np.ndarray:
+    """Sum the rows that share a key; columns come one at a time, so that each stays in the processor's cache."""
+    return np.stack([np.bincount(keys, column, size) for column in columns], axis=1)
 
 
 class Trainer:
@@ -173,18 +194,27 @@ class Trainer:
         net, top = self.network, self.network.tree.top.shape[1]
         before = net.before.take(contexts, axis=0)
         query = np.einsum("ijk,jk->ik", before, net.distance)
-        turns = net.tree.top.take(outputs, axis=0)
-        wrong = -turns / (1 + np.exp(turns * (query @ net.node[:top].T + net.bias[:top])))
-        to_query, to_top, to_top_bias = wrong @ net.node[:top], wrong.T @ query, wrong.sum(axis=0)
+        to_query, to_top, to_top_bias = np.empty_like(query), 0.0, 0.0
+        for start in range(0, len(outputs), 1024):  # scores of a slice stay in the processor's cache
+            rows = slice(start, start + 1024)
+            turns = net.tree.top.take(outputs[rows], axis=0)
+            against = query[rows] @ net.node[:top].T
+            against += net.bias[:top]
+            against *= turns
+            np.exp(against, out=against)
+            against += 1
+            wrong = np.divide(-turns, against, out=against)
+            to_query[rows], to_top, to_top_bias = wrong @ net.node[:top], to_top + wrong.T @ query[rows], to_top_bias + np.ones(len(wrong), np.float32) @ wrong
         at, nodes, turns = net.tree.below_top(outputs)
-        queries, vectors = query.take(at, axis=0), net.node.take(nodes, axis=0)
-        wrong = -turns / (1 + np.exp(turns * (np.einsum("ij,ij->i", queries, vectors) + net.bias[nodes])))
-        first = np.flatnonzero(np.diff(at, prepend=-1))
-        to_query[at[first]] += np.add.reduceat(wrong[:, None] * vectors, first)
-        to_node = np.concatenate([to_top, _summed_by(nodes, wrong[:, None] * queries, len(net.node))[top:]])
+        wrong = -turns / (1 + np.exp(turns * (np.einsum("ij,ij->i", query.take(at, axis=0), net.node.take(nodes, axis=0)) + net.bias[nodes])))
+        wrong = wrong.astype(float)
+        to_query = to_query.T + [np.bincount(at, wrong * column[nodes], len(query)) for column in net.node.T.astype(float)]
+        to_below = _summed_by(nodes, (wrong * column[at] for column in query.T.astype(float)), len(net.node))
+        to_node = np.concatenate([to_top, to_below[top:]])
         to_bias = np.append(to_top_bias, np.bincount(nodes, wrong, len(net.node))[top:])
-        to_before = _summed_by(contexts.ravel(), (to_query[:, None, :] * net.distance).reshape(-1, WIDTH), len(net.before))
-        gradients = to_before, to_node, to_bias, np.einsum("ik,ijk->jk", to_query, before)
+        words = contexts.T.ravel()
+        to_before = _summed_by(words, (np.outer(*pair).ravel() for pair in zip(net.distance.T, to_query, strict=True)), len(net.before))
+        gradients = to_before, to_node, to_bias, np.einsum("ik,ijk->jk", to_query.T.astype(np.float32), before)
         for weights, moved, gradient in zip(net.weights(), self.moved, gradients, strict=True):
             gradient = (gradient / len(outputs)).astype(np.float32)
             moved += gradient**2
@@ -220,28 +250,30 @@ class Vocabulary:
         return self.tokens + self.words + 1.0
 
 
-def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen, learnt = Counter(), Counter()
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.Table] = []
 
-    def counted() -> pd.DataFrame:
-        words = list(learnt.keys() | seen.keys())
-        return pd.DataFrame({"word": words, "n": [learnt[w] + seen[w] for w in words], "learnt": [learnt[w] for w in words]})
+    def summed() -> pa.Table:
+        return pa.concat_tables(held).group_by("word", use_threads=False).aggregate([("n", "sum"), ("learnt", "sum")]).rename_columns(["word", "n", "learnt"])
 
     for batch in batches:
-        for part in text_slices(batch.text):
-            for text, learns in zip(batch.text.iloc[part], batch.learns.iloc[part], strict=True):
-                (learnt if learns else seen).update(words_of(text))
-            if len(learnt) + len(seen) > COUNTED_WORDS:
-                yield counted()
-                learnt.clear()
-                seen.clear()
-    if learnt or seen:
-        yield counted()
+        texts, learns = batch["text"].to_pandas(), batch["learns"].to_numpy(zero_copy_only=False)
+        for part in text_slices(texts):
+            words = Words.of(texts.iloc[part])
+            n = np.bincount(words.place)
+            learnt = np.bincount(words.place, learns[part][words.text], len(n)).astype(int)
+            held.append(pa.table({"word": words.distinct.cast(pa.binary()), "n": n, "learnt": learnt}))
+            if sum(map(len, held)) > COUNTED_WORDS:
+                held = [summed()]
+                if len(held[0]) > COUNTED_WORDS // 2:
+                    yield from held.pop().to_batches()
+    if held:
+        yield from summed().to_batches()
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """Every word of the corpus: how often it stands in all texts (n) and in those to learn from (learnt)."""
-    parts = docs.select("text", "learns").mapInPandas(_word_counts, "word binary, n long, learnt long")
+    parts = docs.select("text", "learns").mapInArrow(_word_counts, "word binary, n long, learnt long")
     return reliable_checkpoint(parts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("learnt").alias("learnt")))
 
 
@@ -293,9 +325,9 @@ def train(docs: DataFrame, vocab: Vocabulary) -> Network:
             known, trainer, positions = shared.value.cache(), Trainer(begun.value, shared.value.share()), 0
             for batch in batches:
                 for part in text_slices(batch.text):
-                    texts = [np.fromiter(map(known.__getitem__, words_of(t)), int) for t in batch.text.iloc[part]]
-                    outputs = [shared.value.outputs(t) for t in texts]
-                    contexts, targets = contexts_of(outputs, len(begun.value.before) - 1), np.concatenate(outputs)
+                    words = Words.of(batch.text.iloc[part])
+                    targets = shared.value.outputs(words.places_in(known))
+                    contexts = contexts_of(targets, words.text, len(begun.value.before) - 1)
                     # Few texts still make some steps.
                     size = min(BATCH, max(LEAST_BATCH, len(targets) // 64))
                     for at in range(0, len(targets), size):
@@ -340,21 +372,20 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
         count = np.log10(shared.value.count + 1)
         for batch in batches:
             for part in text_slices(batch.text):
-                words = [words_of(t) for t in batch.text.iloc[part]]
-                places = [np.fromiter(map(known.__getitem__, text), int) for text in words]
-                outputs = [shared.value.outputs(p) for p in places]
-                sizes, flat, place = [len(p) for p in places], np.concatenate(outputs), np.concatenate(places)
-                text, own = np.repeat(np.arange(len(words)), sizes), flat < OUTPUTS
-                base = np.where(place >= 0, count[place], 0.0)
-                score = network.log_probabilities(contexts_of(outputs, len(network.before) - 1), flat) / np.log(10) - within[flat] + np.where(own, 0.0, base)
+                words = Words.of(batch.text.iloc[part])
+                place, text, texts = words.places_in(known), words.text, len(words.sizes)
+                flat, base = shared.value.outputs(place), np.where(place >= 0, count[place], 0.0)
+                score = network.log_probabilities(contexts_of(flat, text, len(network.before) - 1), flat) / np.log(10) - within[flat] + np.where(flat < OUTPUTS, 0.0, base)
+                rare = np.flatnonzero(place < 0)
+                rare_words = words.distinct.take(pa.array(words.place[rare])).to_numpy(zero_copy_only=False)
                 yield pd.DataFrame({
                     "row": batch.row.iloc[part].to_numpy(),
                     "doc_id": batch.doc_id.iloc[part].to_numpy(),
-                    "n_tokens": sizes,
-                    "n_known": np.bincount(text, (place >= 0) & (base > 0), len(words)).astype(int),
-                    "base": np.bincount(text, base, len(words)),
-                    "score": np.bincount(text, score, len(words)),
-                    "rare": [[ws[i] for i in np.flatnonzero(p < 0)] for ws, p in zip(words, places, strict=True)],
+                    "n_tokens": words.sizes,
+                    "n_known": np.bincount(text, (place >= 0) & (base > 0), texts).astype(int),
+                    "base": np.bincount(text, base, texts),
+                    "score": np.bincount(text, score, texts),
+                    "rare": np.split(rare_words, np.searchsorted(text[rare], np.arange(1, texts))),
                 })
 
     numbered = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")

@@ -9,10 +9,12 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm import merkle, neural_lm, periodic_runs
+from orderlens.llm.common import BoundedCache
 
 DOCS = "doc_id long, source string, lang string, n_chars long, text string, node string, row int"
 
@@ -127,6 +129,15 @@ def test_language_model_scores(spark, monkeypatch):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.15 * sum(r.n_tokens for r in held)
 
 
+def test_the_language_model_looks_a_repeated_word_up_once():
+    looked_up = []
+    known = BoundedCache(lambda word: looked_up.append(word) or len(word), limit=0)  # so that it forgets each word at once
+    words = neural_lm.Words.of(pd.Series(["\t Often  seldom " + "often\n" * 1000, None, " ", "OFTEN\u00a0\u00c9"]))
+    assert words.places_in(known).tolist() == [5, 6, *[5] * 1000, 0, 0, 0, 9, 0]
+    assert words.sizes.tolist() == [1003, 1, 1, 2]
+    assert sorted(looked_up) == [b"", b"often", "often\u00a0\u00c9".encode(), b"seldom"]
+
+
 def test_language_model_without_documents_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     got = neural_lm.score_texts(docs, F.lit(False)).collect()
